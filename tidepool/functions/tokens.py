@@ -29,8 +29,9 @@ BLANKS_WITH_CR_LF = " \t\r\n\f\u000b"
 
 # One token of the escaped mode followed by its separator. \G anchors each match at the
 # end of the previous one, so a scan never restarts inside a token and an escaped space
-# is never taken for a separator.
-_ESCAPED_TOKEN = r"(?s)\G((?:\\.|\\\z|[^\\ ])*)(?: |\z)"
+# is never taken for a separator. Possessive quantifiers consume whole runs without
+# backtracking, which keeps very long lines from exhausting the regex engine's stack.
+_ESCAPED_TOKEN = r"(?s)\G((?:[^\\ ]++|\\.|\\\z)*+)(?: |\z)"
 
 
 def _empty() -> Column:
