@@ -58,6 +58,8 @@ def duck_rows(sql: str, folder: str) -> list[tuple]:
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else value
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, bytearray):
