@@ -13,7 +13,7 @@ from tidepool.streaming import sentences as st
 from tests.conftest import duck_rows, odd_dir, same_rows, tables_dir
 
 CASES = [
-    (sj.publish_sentences, "SELECT key, value FROM (" + sj.PUBLISH_SENTENCES_SQL + ")"),
+    (sj.publish_sentences, sj.PUBLISH_SENTENCES_SQL),
     (sj.stream_sentence_words, sj.STREAM_SENTENCE_WORDS_SQL),
     (sj.running_word_count, sj.RUNNING_WORD_COUNT_SQL),
     (sj.running_word_count_keep_empty, sj.RUNNING_WORD_COUNT_KEEP_EMPTY_SQL),

@@ -36,7 +36,7 @@ def build_key_sketch(df: DataFrame, keys: list[str], bits: int = DEFAULT_BITS, h
     positions = df.select(F.explode(key_positions([F.col(k) for k in keys], bits, hashes)).alias("pos"))
     # A zero word keeps the sketch non-empty (and self-describing) when there are no keys.
     positions = positions.unionByName(df.sparkSession.range(1).select(F.lit(None).cast("long").alias("pos")))
-    bit = F.shiftleft(F.lit(1).cast("long"), (F.col("pos") % 64).cast("int"))
+    bit = F.expr("shiftleft(1L, CAST(pos % 64 AS INT))")
     words = positions.groupBy(F.coalesce((F.col("pos") / 64).cast("int"), F.lit(0)).alias("word_index")).agg(
         F.coalesce(F.bit_or(bit), F.lit(0).cast("long")).alias("word")
     )

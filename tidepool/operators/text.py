@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import STOP_WORDS, kept_terms
+from tidepool.functions.porter import stem_column
+from tidepool.functions.text import STOP_WORDS, analyzed_words, kept_terms
 from tidepool.functions.tokens import (
     BLANKS_SPACE_TAB_FF_VT,
     decode_utf8,
@@ -157,3 +158,15 @@ def tf_idf(counts: DataFrame, total_docs: int) -> DataFrame:
     scored = totals.join(freq, "term")
     score = (F.col("n") / F.col("doc_total")) * F.log10(F.lit(float(total_docs)) / F.col("df"))
     return scored.select("term", "doc", score.alias("score"))
+
+
+def stemmed_word_count(docs: DataFrame, contents: str = "contents") -> DataFrame:
+    """``(stem, n)``: corpus counts after English analysis and Porter stemming.
+
+    Words are counted first (a partial aggregate); only the distinct vocabulary goes
+    through the stemmer, and the counts are then summed again per stem.
+    """
+    words = docs.select(F.explode(analyzed_words(decode_utf8(contents))).alias("word"))
+    vocabulary = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    stemmed = vocabulary.select(stem_column(F.col("word")).alias("stem"), "n")
+    return stemmed.groupBy("stem").agg(F.sum("n").alias("n"))

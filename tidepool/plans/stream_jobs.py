@@ -76,7 +76,9 @@ def publish_sentences(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-PUBLISH_SENTENCES_SQL = "SELECT DISTINCT topic_partition, msg_offset, category AS key, sentence AS value FROM sentences"
+PUBLISH_SENTENCES_SQL = """
+SELECT key, value FROM (SELECT DISTINCT topic_partition, msg_offset, category AS key, sentence AS value FROM sentences)
+"""
 
 
 def stream_sentence_words(spark: SparkSession, tables: str) -> DataFrame:

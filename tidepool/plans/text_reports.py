@@ -209,3 +209,8 @@ nd AS (SELECT count(*) AS total FROM corpus_files)
 SELECT tc.term, tc.doc, (tc.n / tot.doc_total) * log10(nd.total / dfreq.df) AS score
 FROM tc JOIN tot USING (doc) JOIN dfreq USING (term), nd
 """
+
+
+def stemmed_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Corpus word counts after English analysis and Porter stemming."""
+    return ops.stemmed_word_count(_corpus(spark, tables))
