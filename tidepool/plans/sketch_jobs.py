@@ -42,9 +42,7 @@ def _sketched(spark: SparkSession, tables: str, bits: int, hashes: int) -> tuple
     events = read_table(spark, tables, "dividend_events")
     path = scratch_path(spark, "dividend_sketch")
     run_build_dividend_sketch(events, path, bits, hashes)
-    bars = daily_bars(read_table(spark, tables, "quotes")).withColumn(
-        "trade_date", F.date_format("trade_date", "yyyy-MM-dd")
-    )
+    bars = daily_bars(read_table(spark, tables, "quotes"))
     return prefilter_bars(spark, bars, path), events
 
 
@@ -86,7 +84,7 @@ def run_sketch_filtered_dividend_join(spark: SparkSession, quotes_path: str, eve
     quotes = spark.read.parquet(quotes_path)
     if symbol is not None:
         quotes = quotes.where(F.col("symbol") == symbol)
-    bars = daily_bars(quotes).withColumn("trade_date", F.date_format("trade_date", "yyyy-MM-dd"))
+    bars = daily_bars(quotes)
     passed = prefilter_bars(spark, bars, sketch_path)
     exact_dividend_bars(passed, events, symbol).write.mode("overwrite").parquet(output)
     return int(false_positive_keys(passed, events).first()["n"])

@@ -22,45 +22,18 @@ from tidepool.functions.tokens import split_all_fields
 
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "adj_close"]
 
-# Column names of a raw price line, in field order.
-PRICE_LINE_FIELDS = ["exchange", "symbol", "date", "open", "high", "low", "close", "volume", "adj_close"]
-
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 
 
 def daily_bars(quotes: DataFrame) -> DataFrame:
-    """One row per (symbol, trade_date) with ``trade_date`` as a date.
+    """One row per (symbol, trade_date); ``trade_date`` stays a ``yyyy-MM-dd`` string.
 
     Rows that share symbol and date are exact copies, so any one of them represents the
     bar. The de-duplication is a hash aggregate with a map-side partial step, which
-    collapses copies before the shuffle even when one bar is copied very many times.
-    """
-    return quotes.dropDuplicates(["symbol", "trade_date"]).withColumn(
-        "trade_date", F.to_date("trade_date", "yyyy-MM-dd")
-    )
-
-
-def bars_with_repeats(quotes: DataFrame) -> DataFrame:
-    """Bars without de-duplication, for aggregates that ignore copies (max, min, exists)."""
-    return quotes.withColumn("trade_date", F.to_date("trade_date", "yyyy-MM-dd"))
-
-
-def latest_dividends(dividend_events: DataFrame) -> DataFrame:
-    """The dividend with the latest ``recorded_at`` per (symbol, trade_date).
-
-    Corrections carry a later record time; exact repeats are identical, so which copy wins
-    does not matter. ``max_by`` is computed partially on the map side.
+    collapses copies before the shuffle even when one bar is copied very many times, and
+    its hash partitioning on (symbol, trade_date) is reused by joins on the same keys.
     """
-    latest = dividend_events.groupBy("symbol", "trade_date").agg(
-        F.max_by(F.struct("exchange", "dividend", "recorded_at"), "recorded_at").alias("d")
-    )
-    return latest.select(
-        F.col("d.exchange").alias("exchange"),
-        "symbol",
-        F.to_date("trade_date", "yyyy-MM-dd").alias("trade_date"),
-        F.col("d.dividend").alias("dividend"),
-        F.col("d.recorded_at").alias("recorded_at"),
-    )
+    return quotes.dropDuplicates(["symbol", "trade_date"])
 
 
 def classify_price_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
