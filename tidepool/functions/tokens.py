@@ -29,9 +29,11 @@ BLANKS_WITH_CR_LF = " \t\r\n\f\u000b"
 
 # One token of the escaped mode followed by its separator. \G anchors each match at the
 # end of the previous one, so a scan never restarts inside a token and an escaped space
-# is never taken for a separator. Possessive quantifiers consume whole runs without
-# backtracking, which keeps very long lines from exhausting the regex engine's stack.
-_ESCAPED_TOKEN = r"(?s)\G((?:[^\\ ]++|\\.|\\\z)*+)(?: |\z)"
+# is never taken for a separator; (?!\z) stops the scan at the end of the line, so the
+# only empty tokens are those between separators. Possessive quantifiers consume whole
+# runs without backtracking, which keeps very long lines from exhausting the regex
+# engine's stack.
+_ESCAPED_TOKEN = r"(?s)\G(?!\z)((?:[^\\ ]++|\\.|\\\z)*+)(?: |\z)"
 
 
 def _empty() -> Column:
@@ -92,7 +94,10 @@ def single_space_tokens(line: Column | str) -> Column:
 
 def escaped_tokens(line: Column | str) -> Column:
     """Split at spaces not escaped by a backslash; trailing empty tokens dropped."""
-    return drop_trailing_empty(F.regexp_extract_all(_col(line), F.lit(_ESCAPED_TOKEN), 1))
+    line = _col(line)
+    found = F.regexp_extract_all(line, F.lit(_ESCAPED_TOKEN), 1)
+    # Only a line ending in a space can leave empty tokens at the end; one branch runs.
+    return F.when(line.endswith(" "), drop_trailing_empty(found)).otherwise(found)
 
 
 def keep_empty_tokens(line: Column | str) -> Column:

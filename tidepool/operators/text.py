@@ -30,15 +30,19 @@ def file_lines(files: DataFrame, contents: str = "contents", keep: list[str] | N
     return files.select(*(keep or []), F.explode(split_lines(decode_utf8(contents))).alias("line"))
 
 
-def count_tokens(lines: DataFrame, token_array: Column, needle: str | None = None) -> DataFrame:
+def count_tokens(lines: DataFrame, token_array: Column, needle: str | None = None,
+                 line: str = "line") -> DataFrame:
     """``(word, n)``: occurrences of each token; optionally only tokens containing ``needle``.
 
-    ``needle`` is a literal, case-sensitive substring, never a pattern.
+    ``needle`` is a literal, case-sensitive substring, never a pattern. Every token is a
+    piece of its line, so lines without the needle are dropped before tokenizing.
     """
-    words = lines.select(F.explode(token_array).alias("word"))
     if needle is not None:
         if needle == "":
             raise ValueError("needle must be non-empty")
+        lines = lines.where(F.col(line).contains(F.lit(needle)))
+    words = lines.select(F.explode(token_array).alias("word"))
+    if needle is not None:
         words = words.where(F.col("word").contains(F.lit(needle)))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -55,7 +59,7 @@ def single_space_word_count(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def escaped_word_count(lines: DataFrame, line: str = "line", needle: str | None = None) -> DataFrame:
     """Counts of tokens split at unescaped spaces (backslash escapes stay in tokens)."""
-    return count_tokens(lines, escaped_tokens(line), needle)
+    return count_tokens(lines, escaped_tokens(line), needle, line)
 
 
 def words_by_frequency(lines: DataFrame, line: str = "line", blanks: str = BLANKS_SPACE_TAB_FF_VT) -> DataFrame:
@@ -79,6 +83,8 @@ def search_lines(lines: DataFrame, needle: str, once: bool = False, line: str =
     """
     if needle == "":
         raise ValueError("needle must be non-empty")
+    # A token is a piece of its line: lines without the needle cannot match.
+    lines = lines.where(F.col(line).contains(F.lit(needle)))
     toks = single_space_tokens(line)
     keyed = lines.select(
         "*",
