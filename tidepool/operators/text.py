@@ -137,6 +137,19 @@ def term_counts(docs: DataFrame, doc: str = "filename", contents: str = "content
     return terms.groupBy("term", "doc").agg(F.count(F.lit(1)).alias("n"))
 
 
+def materialized_term_counts(docs: DataFrame, **options) -> DataFrame:
+    """Term counts written once to the session's shared checkpoint folder.
+
+    TF-IDF reads the counts twice (per-document totals and document frequency); the
+    reliable checkpoint keeps the corpus from being tokenized twice, cuts the lineage and
+    survives the loss of executors.
+    """
+    from tidepool.session import shared_dir
+
+    shared_dir(docs.sparkSession)
+    return term_counts(docs, **options).checkpoint(eager=True)
+
+
 def document_totals(counts: DataFrame) -> DataFrame:
     """Attach ``doc_total``, the document's number of kept term occurrences.
 
@@ -158,6 +171,8 @@ def tf_idf(counts: DataFrame, total_docs: int) -> DataFrame:
     found in every document scores 0 and is kept. Document frequency is an aggregate
     joined back by term rather than a window over terms, so a term found in most documents
     is handled by the join (and split by adaptive skew handling) instead of one task.
+    ``counts`` is used twice; pass a materialized table (see ``materialized_term_counts``)
+    so the corpus is tokenized once.
     """
     totals = document_totals(counts)
     freq = document_frequency(counts)

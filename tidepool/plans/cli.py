@@ -99,7 +99,7 @@ def tf_idf_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.corpus_dir:
         pack_files(spark, args.corpus_dir, args.packed)
     files, total_docs = read_packed(spark, args.packed)
-    scores = text_ops.tf_idf(text_ops.term_counts(files), total_docs)
+    scores = text_ops.tf_idf(text_ops.materialized_term_counts(files), total_docs)
     shown = scores.select("term", "doc", F.expr("format_number(score, '###.########')").alias("score"))
     write_lines(shown, args.output, ["term", "doc", "score"], sep=args.sep)
 

@@ -199,7 +199,7 @@ def tf_idf_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Unsmoothed TF-IDF per term and document; N counts every corpus file."""
     corpus = _corpus(spark, tables)
     total_docs = corpus.count()
-    return ops.tf_idf(ops.term_counts(corpus), total_docs)
+    return ops.tf_idf(ops.materialized_term_counts(corpus), total_docs)
 
 
 TF_IDF_SCORES_SQL = _TERMS_SQL + """,
