@@ -141,16 +141,15 @@ def number_rows(df: DataFrame, order: str, name: str = "mapkey", rows_per_range:
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         cuts = sorted(set(df.approxQuantile(order, probs, relative_error)))
-    if cuts:
-        cut_array = F.array(*[F.lit(c) for c in cuts])
-        bucket = F.size(F.filter(cut_array, lambda c: c <= F.col(order)))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_range", bucket)
+    if not cuts:
+        # One range of at most ``rows_per_range`` rows: a single ordered window suffices.
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(order)) - 1).cast("bigint"))
+    cut_array = F.array(*[F.lit(c) for c in cuts])
+    tagged = df.withColumn("_range", F.size(F.filter(cut_array, lambda c: c <= F.col(order))))
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One row per range: a bounded, broadcast-safe side.
+    # One row per range: a bounded, broadcast-safe side of an equi-join.
     joined = tagged.join(F.broadcast(offsets), "_range")
     position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(order)) - 1
     return joined.withColumn(name, position.cast("bigint")).drop("_range", "_offset")
