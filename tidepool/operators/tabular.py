@@ -32,6 +32,12 @@ def count_by_name(lines: DataFrame, sep: str = ",", line: str = "line") -> DataF
     return lines.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def sort_within_groups(df: DataFrame, key: str, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Secondary sort: all rows of a key in one partition, sorted by key and ``order``."""
+    placed = df.repartition(partitions, key) if partitions else df.repartition(key)
+    return placed.sortWithinPartitions(key, *order)
+
+
 def top_k(counts: DataFrame, k: int = 50, value: str = "n", key: str = "name") -> DataFrame:
     """The ``k`` largest counts, ties broken by key; planned as a top-k, not a full sort."""
     return counts.orderBy(F.col(value).desc(), F.col(key).asc()).limit(k)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.functions.tokens import BLANKS_SPACE_TAB_FF_VT, BLANKS_WITH_CR
 from tidepool.operators import text as ops
 from tidepool.sources.tables import read_table
+from tidepool.sources.text_files import read_small_text_files
 
 CORPUS_NEEDLE = "the"
 LOG_NEEDLE = "disk"
@@ -75,6 +76,16 @@ def small_files_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return ops.escaped_word_count(_corpus_lines(spark, tables))
 
 
+SMALL_FILE_TASK_BYTES = 50_000
+
+
+def small_files_word_count_in_directory(spark: SparkSession, directory: str,
+                                        bytes_per_task: int = SMALL_FILE_TASK_BYTES) -> DataFrame:
+    """Escaped-space token counts over a directory of many small files, read together in
+    tasks of about ``bytes_per_task`` bytes (every file counts, hidden and empty ones too)."""
+    return ops.escaped_word_count(read_small_text_files(spark, directory, bytes_per_task))
+
+
 def grep_token_count(spark: SparkSession, tables: str, needle: str = CORPUS_NEEDLE) -> DataFrame:
     """Counts of the (escaped-mode) tokens that contain ``needle``."""
     return ops.escaped_word_count(_corpus_lines(spark, tables), needle=needle)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CONTAINER = "files"
@@ -50,11 +50,18 @@ def _reader(directory: str):
 
 
 def read_directory_files(spark: SparkSession, directory: str, bytes_per_task: int = 64 << 20) -> DataFrame:
-    """Every file of ``directory`` (not recursive) as ``(filename, contents)``."""
+    """Every file of ``directory`` (not recursive) as ``(filename, contents)``.
+
+    Files are assigned, in name order, to read tasks of about ``bytes_per_task`` bytes
+    (a file larger than that gets a task of its own), so many small files are read by a
+    few tasks.
+    """
     listed = list_files(spark, directory)
-    total = listed.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    tasks = max(1, -(-int(total) // bytes_per_task))
-    spread = listed.repartitionByRange(tasks, "filename")
+    ordered = listed.select("path", "filename", "size").orderBy("filename")
+    reach = F.sum("size").over(Window.orderBy("filename").rowsBetween(Window.unboundedPreceding, -1))
+    binned = ordered.select("path", "filename", (F.coalesce(reach, F.lit(0)) / F.lit(bytes_per_task)).cast("int").alias("task"))
+    tasks = int(binned.agg(F.coalesce(F.max("task"), F.lit(0))).first()[0]) + 1
+    spread = binned.repartitionById(tasks, F.col("task"))
     return spread.mapInPandas(_reader(directory), "filename string, contents binary")
 
 
