@@ -15,18 +15,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+
+def _latest_number(target: str) -> int:
+    """Number of the newest committed snapshot (0 when there is none).
+
+    Spark publishes a partition folder only when its write job commits, so listing the
+    ``snapshot=N`` folders finds committed snapshots without reading any data.
+    """
+    from pyarrow import fs
+
+    filesystem, root = fs.FileSystem.from_uri(target)
+    info = filesystem.get_file_info(root)
+    if info.type != fs.FileType.Directory:
+        return 0
+    numbers = [
+        int(entry.base_name.split("=", 1)[1])
+        for entry in filesystem.get_file_info(fs.FileSelector(root, recursive=False))
+        if entry.type == fs.FileType.Directory and entry.base_name.startswith("snapshot=")
+    ]
+    return max(numbers, default=0)
 
 
 def _current(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
-    try:
-        table = spark.read.parquet(target)
-    except AnalysisException:
-        return None, 0
-    latest = table.agg(F.max("snapshot")).first()[0]
-    if latest is None:
+    number = _latest_number(target)
+    if number == 0:
         return None, 0
-    return table.where(F.col("snapshot") == latest).drop("snapshot"), int(latest)
+    table = spark.read.parquet(target).where(F.col("snapshot") == number).drop("snapshot")
+    return table, number
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
