@@ -11,14 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.parsing import (
-    drop_trailing_cr,
-    is_blank,
-    is_digits,
-    is_plain_decimal,
-    iso_date,
-)
-from tidepool.functions.tokens import split_all_fields
+from tidepool.functions.parsing import drop_trailing_cr, is_blank
 
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "adj_close"]
 
@@ -36,6 +29,15 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     return quotes.dropDuplicates(["symbol", "trade_date"])
 
 
+# A well-formed price line: exactly 9 comma fields; date, four plain decimals, digits
+# only for the volume and a plain decimal or nothing for adj_close. One pattern checks the
+# whole line in a single pass.
+_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+PRICE_LINE = (
+    r"^[^,]*,[^,]*,[0-9]{4}-[0-9]{2}-[0-9]{2}," + ",".join([_DECIMAL] * 4) + r",[0-9]+,(?:" + _DECIMAL + r")?\z"
+)
+
+
 def classify_price_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status`` (skipped / accepted / rejected) and the typed fields of accepted lines.
 
@@ -43,31 +45,22 @@ def classify_price_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     comma field ``exchange``) are skipped. Other lines are split at every comma and
     accepted when they have exactly 9 fields, field 2 is a valid ``yyyy-MM-dd`` date,
     open/high/low/close are plain decimals, volume is digits only and adj_close is a
-    plain decimal or empty (null).
+    plain decimal or empty (null). The shape is checked by one pattern over the line;
+    only well-formed lines are split and typed.
     """
     text = drop_trailing_cr(F.col(line_col))
-    fields = split_all_fields(text, ",")
+    fields = F.split(text, ",", -1)
 
     def field(i: int) -> Column:
         return F.get(fields, i)
 
-    trade_date = iso_date(field(2))
+    trade_date = F.try_to_date(field(2), "yyyy-MM-dd")
     volume = field(7).try_cast("bigint")
-    valid = (
-        (F.size(fields) == 9)
-        & trade_date.isNotNull()
-        & is_plain_decimal(field(3))
-        & is_plain_decimal(field(4))
-        & is_plain_decimal(field(5))
-        & is_plain_decimal(field(6))
-        & is_digits(field(7))
-        & volume.isNotNull()
-        & ((field(8) == "") | is_plain_decimal(field(8)))
-    )
+    shaped = F.coalesce(text.rlike(PRICE_LINE), F.lit(False))
     status = (
         F.when(is_blank(text), F.lit(SKIPPED))
         .when(F.substring_index(text, ",", 1) == "exchange", F.lit(SKIPPED))
-        .when(valid, F.lit(ACCEPTED))
+        .when(shaped & trade_date.isNotNull() & volume.isNotNull(), F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
     accepted = status == ACCEPTED
