@@ -151,3 +151,21 @@ def test_log_search_repeats_per_token(spark):
     once = ops.search_lines(lines, "disk", once=True).collect()
     assert len(many) == 3 and len(once) == 2
     assert {(r.day, r.level) for r in once} == {("2020-01-01", "WARN"), ("disk", None)}
+
+
+@pytest.mark.parametrize("folder", [tables_dir("sf0.01"), odd_dir()], ids=["sf0.01", "odd"])
+def test_stemmed_counts_match_python(spark, folder):
+    from tidepool.functions.porter import stem
+    from tidepool.functions.text import ENGLISH_STOP_WORDS
+
+    import regex
+
+    word = regex.compile(r"[\p{L}\p{N}]+(?:['’][\p{L}\p{N}]+)*")
+    expected = collections.Counter()
+    for f in spark.read.parquet(f"{folder}/corpus_files.parquet").collect():
+        for w in word.findall(bytes(f.contents).decode("utf-8", errors="replace")):
+            w = regex.sub(r"['’][sS]$", "", w).lower()
+            if w and w not in ENGLISH_STOP_WORDS:
+                expected[stem(w)] += 1
+    got = {r.stem: r.n for r in tr.stemmed_word_count(spark, folder).collect()}
+    assert got == dict(expected)

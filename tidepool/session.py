@@ -23,6 +23,18 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for large clusters: size shuffle partitions for roughly 200 MB each and
+# let adaptive execution coalesce small ones and split skewed join partitions; read files
+# in 256 MB splits; keep streaming state in RocksDB so it can exceed executor memory.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(200 << 20),
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def get_session(app: str = "tidepool", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Return the active session or build one with the library's defaults."""
     builder = SparkSession.builder.appName(app)
