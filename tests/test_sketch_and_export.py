@@ -99,3 +99,19 @@ def test_pack_keeps_every_file(spark):
     packed, count = read_packed(spark, out)
     assert count == len(files)
     assert {r.filename: bytes(r.contents) for r in packed.collect()} == files
+
+
+def test_large_sketches_are_applied_by_join(spark):
+    from tidepool.operators.sketch import filter_by_sketch
+
+    folder = tables_dir("sf0.01")
+    events = spark.read.parquet(f"{folder}/dividend_events.parquet")
+    quotes = spark.read.parquet(f"{folder}/quotes.parquet").dropDuplicates(["symbol", "trade_date"])
+    path = tempfile.mkdtemp(prefix="join-sketch-") + "/s"
+    save_sketch(build_key_sketch(events, ["symbol", "trade_date"], 2000, 3), path)
+    keys = ["symbol", "trade_date"]
+    embedded = filter_by_sketch(spark, quotes, keys, path).select(*keys).collect()
+    joined = filter_by_sketch(spark, quotes, keys, path, max_embedded_words=0).select(*keys).collect()
+    assert sorted(embedded) == sorted(joined)
+    exact = quotes.join(events.select(*keys), keys, "left_semi").select(*keys).collect()
+    assert set(exact) <= set(joined)

@@ -5,9 +5,12 @@ positions are folded into 64-bit words with a ``bit_or`` aggregate keyed by word
 The aggregate is partial on the map side, so each task ships at most ``bits / 64`` words
 and the saved sketch has at most that many rows, whatever the input size.
 
-Applying: the saved words are read once and embedded in the filter expression as a
-constant array whose length is fixed by ``bits``; the membership test is a JVM-side
-``forall`` over the key's positions, so filtering needs no shuffle and no Python.
+Applying: when the sketch is small enough (its size is fixed by ``bits`` and checked
+against ``MAX_EMBEDDED_WORDS``), the saved words are read once and embedded in the filter
+expression as a constant array; the membership test is then a JVM-side ``forall`` over
+the key's positions, with no shuffle and no Python. A larger sketch is applied as a join
+instead: the distinct keys' positions are joined with the saved words by word index and
+the keys whose bits are all set are semi-joined back.
 """
 
 from __future__ import annotations
@@ -79,6 +82,31 @@ def load_sketch(spark: SparkSession, path: str) -> KeySketch:
     return KeySketch(tuple(words), bits, hashes)
 
 
+def _sketch_shape(spark: SparkSession, path: str) -> tuple[int, int]:
+    shape = spark.read.parquet(path).agg(F.max("bits").alias("bits"), F.max("hashes").alias("hashes")).first()
+    if shape is None or shape["bits"] is None:
+        raise ValueError(f"empty sketch at {path}")
+    return int(shape["bits"]), int(shape["hashes"])
+
+
+def filter_by_sketch(spark: SparkSession, df: DataFrame, keys: list[str], path: str,
+                     max_embedded_words: int = MAX_EMBEDDED_WORDS) -> DataFrame:
+    """Rows of ``df`` whose key passes the saved sketch at ``path``."""
+    bits, hashes = _sketch_shape(spark, path)
+    if math.ceil(bits / 64) <= max_embedded_words:
+        sketch = load_sketch(spark, path)
+        return df.where(sketch.contains([F.col(k) for k in keys]))
+    words = spark.read.parquet(path).select("word_index", "word")
+    distinct_keys = df.select(*keys).distinct()
+    positions = distinct_keys.select(
+        *keys, F.explode(key_positions([F.col(k) for k in keys], bits, hashes)).alias("_pos")
+    )
+    probed = positions.join(words, (F.col("_pos") / 64).cast("int") == F.col("word_index"), "left")
+    is_set = F.coalesce(F.getbit(F.col("word"), (F.col("_pos") % 64).cast("int")) == 1, F.lit(False))
+    passing = probed.groupBy(*keys).agg(F.count_if(is_set).alias("_set")).where(F.col("_set") == hashes)
+    return df.join(passing.select(*keys), keys, "left_semi")
+
+
 def false_positive_rate(distinct_keys: int, bits: int, hashes: int) -> float:
     """Expected share of absent keys that pass: ``(1 - exp(-k * D / m)) ** k``."""
     return (1.0 - math.exp(-hashes * distinct_keys / bits)) ** hashes

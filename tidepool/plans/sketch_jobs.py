@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.sketch import DEFAULT_BITS, DEFAULT_HASHES, build_key_sketch, load_sketch, save_sketch
+from tidepool.operators.sketch import DEFAULT_BITS, DEFAULT_HASHES, build_key_sketch, filter_by_sketch, save_sketch
 from tidepool.session import scratch_path
 from tidepool.sources.market import daily_bars
 from tidepool.sources.tables import read_table
@@ -34,8 +34,7 @@ def build_dividend_sketch(spark: SparkSession, tables: str, bits: int = DEFAULT_
 
 def prefilter_bars(spark: SparkSession, bars: DataFrame, sketch_path: str) -> DataFrame:
     """Bars whose (symbol, trade_date) key passes the saved sketch (string date kept)."""
-    sketch = load_sketch(spark, sketch_path)
-    return bars.where(sketch.contains([F.col(k) for k in KEYS]))
+    return filter_by_sketch(spark, bars, KEYS, sketch_path)
 
 
 def _sketched(spark: SparkSession, tables: str, bits: int, hashes: int) -> tuple[DataFrame, DataFrame]:
