@@ -64,9 +64,7 @@ def test_restart_counts_nothing_twice(spark):
     sj.run_archive_sentences(spark, source, work + "/archive", work + "/cp3", records_per_file=300,
                              max_files_per_trigger=1)
 
-    from tidepool.sources.snapshots import read_snapshot
-
-    same_rows(read_snapshot(spark, work + "/table").select("word", "n").collect(),
+    same_rows(st.read_counts(spark, work + "/table").collect(),
               duck_rows(sj.STREAM_WORD_COUNT_SQL, folder))
     same_rows(spark.read.parquet(work + "/running").collect(), duck_rows(sj.RUNNING_WORD_COUNT_SQL, folder))
     archived = spark.read.text(work + "/archive")
@@ -91,9 +89,7 @@ def test_running_counts_hand_case(spark):
     got = sorted((r.word, r.n) for r in spark.read.parquet(work + "/out").collect())
     assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1)]
     sj.run_stream_word_count(spark, source, work + "/table", work + "/cp2", max_files_per_trigger=1)
-    from tidepool.sources.snapshots import read_snapshot
-
-    counts = read_snapshot(spark, work + "/table")
+    counts = st.read_counts(spark, work + "/table")
     assert sorted((r.word, r.n) for r in counts.collect()) == [("a", 3), ("b", 1), ("c", 1)]
     asked = spark.createDataFrame([("a z",), ("a a",), ("z",)], "query string")
     got = {r.query: r.total for r in st.query_totals(counts, asked).collect()}

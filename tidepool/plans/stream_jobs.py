@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import scratch_path
-from tidepool.sources.snapshots import read_snapshot
 from tidepool.streaming import sentences as st
 
 TOPIC_TABLE = "sentences.parquet"
@@ -134,7 +133,7 @@ SELECT word, unnest(range(1, total + 1)) AS n FROM c
 def _word_count_table(spark: SparkSession, tables: str) -> DataFrame:
     base = scratch_path(spark, "stream_word_counts")
     run_stream_word_count(spark, tables, base + "/table", base + "/checkpoint", name_glob=TOPIC_TABLE)
-    return read_snapshot(spark, base + "/table")
+    return st.read_counts(spark, base + "/table")
 
 
 def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.functions.tokens import BLANKS_WITH_CR_LF, keep_empty_tokens, single_space_tokens, whitespace_tokens
-from tidepool.sources.snapshots import merge_greatest
 
 MESSAGE_SCHEMA = "topic_partition int, msg_offset bigint, category string, sentence string, produced_at timestamp_ntz"
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
@@ -168,19 +167,26 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
 def counts_to_table(counts: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep a readable ``(word, n)`` table up to date once per micro-batch.
 
-    Each batch's changed totals are merged with "greatest count wins"; counts only grow,
-    so a replayed batch leaves the table unchanged.
+    Each batch appends its changed totals with the batch number; nothing is rewritten,
+    so a batch costs what it changed. Counts only grow, so the current count of a word is
+    its greatest recorded total (``read_counts``), and a batch replayed after a failure
+    only repeats rows that change no maximum.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_greatest(batch.sparkSession, table, batch, ["word"], ["n"])
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select("word", "n", F.lit(batch_id).cast("long").alias("batch")).write.mode("append").parquet(table)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The current ``(word, n)`` counts of a table kept by ``counts_to_table``."""
+    return spark.read.parquet(table).groupBy("word").agg(F.max("n").alias("n"))
+
+
 def query_totals(counts: DataFrame, queries: DataFrame, query: str = "query") -> DataFrame:
     """``(query, total)``: each query's words (single-space split, repeats included) looked
     up in the counts; words without a count add nothing and a query without any gives 0."""
