@@ -68,14 +68,15 @@ class KeySketch:
 
 
 def load_sketch(spark: SparkSession, path: str) -> KeySketch:
-    """Read a saved sketch. Its size is bounded by its ``bits`` setting, which is checked."""
-    rows = spark.read.parquet(path).collect()
-    if not rows:
-        raise ValueError(f"empty sketch at {path}")
-    bits, hashes = int(rows[0]["bits"]), int(rows[0]["hashes"])
+    """Read a saved sketch into the driver, after checking that its ``bits`` setting keeps
+    it within ``MAX_EMBEDDED_WORDS`` words."""
+    bits, hashes = _sketch_shape(spark, path)
     size = math.ceil(bits / 64)
-    if size > MAX_EMBEDDED_WORDS or len(rows) > size:
-        raise ValueError(f"sketch at {path} has {len(rows)} words for {bits} bits; too large to embed")
+    if size > MAX_EMBEDDED_WORDS:
+        raise ValueError(f"sketch at {path} has {bits} bits; too large to embed, apply it by join")
+    rows = spark.read.parquet(path).select("word_index", "word").collect()
+    if len(rows) > size:
+        raise ValueError(f"sketch at {path} has {len(rows)} words for {bits} bits")
     words = [0] * size
     for r in rows:
         words[int(r["word_index"])] = int(r["word"])
