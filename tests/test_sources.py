@@ -111,3 +111,21 @@ def test_fold_and_flat_maps(spark):
         return pd.DataFrame({"w": words.astype(str)})
 
     assert extend.python_flat_map(lines, split, "w string").count() == 3
+
+
+def test_numbered_lines_across_splits(spark):
+    src = _folder()
+    # A made-up file large enough to be read in many splits.
+    lines = [f"line {i} " + "x" * (i % 17) for i in range(3000)]
+    with open(os.path.join(src, "big.txt"), "w") as handle:
+        handle.write("\n".join(lines) + "\n")
+    with open(os.path.join(src, "small.txt"), "w") as handle:
+        handle.write("a\nb")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = text_files.read_lines_numbered(spark, src).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    big = sorted((r.line_no, r.line) for r in got if r.file_name == "big.txt")
+    assert big == [(i + 1, ln) for i, ln in enumerate(lines)]
+    assert sorted((r.line_no, r.line) for r in got if r.file_name == "small.txt") == [(1, "a"), (2, "b")]

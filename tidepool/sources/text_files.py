@@ -6,7 +6,7 @@ Schemas are always declared, never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,14 +22,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` with 1-based positions inside each file.
 
-    Each file is read whole and split into lines in the task, which gives exact line
-    numbers; suited to the many-small-files layouts of raw feeds.
+    Large files are read in many splits, so a line's position is the number of lines in
+    the file's earlier splits plus its rank inside its own split. The split counts form a
+    small table (one row per split); each rank comes from a window over one split, whose
+    size the file split size bounds. No file is ever read by a single task as a whole.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
     )
-    numbered = files.select("file_name", F.posexplode(split_lines(F.col("text"))).alias("pos", "line"))
-    return numbered.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_seq"))
+    numbered = raw.join(offsets, ["_path", "_block"]).select(
+        "file_name", (F.col("_offset") + rank).cast("bigint").alias("line_no"), "line"
+    )
+    return numbered
 
 
 def read_small_text_files(spark: SparkSession, directory: str, bytes_per_task: int = 50_000) -> DataFrame:
