@@ -1,4 +1,4 @@
-"""Text and log jobs against SQL statements and plain-Python reference counts."""
+"""Text and log jobs against SQL statements and plain-Python counts."""
 
 from __future__ import annotations
 
