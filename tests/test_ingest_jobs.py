@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidepool.plans import ingest_jobs as ij
 from tidepool.sources import keyed
-from tidepool.sources.snapshots import merge_greatest
 from tests.conftest import duck_rows, odd_dir, same_rows, tables_dir
 
 CASES = [

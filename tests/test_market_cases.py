@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import collections
 
 import pytest
 from hypothesis import HealthCheck, given, settings

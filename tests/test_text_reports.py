@@ -6,7 +6,6 @@ import collections
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.functions import tokens as tk
 from tidepool.plans import text_reports as tr

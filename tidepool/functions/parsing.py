@@ -9,30 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
-DIGITS = r"^[0-9]+\z"
 INTEGER = r"^-?[0-9]+\z"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 BLANK = r"^[ \t\n\r\f\u000b]*\z"
 
 
-def is_plain_decimal(c: Column) -> Column:
-    return F.coalesce(c.rlike(PLAIN_DECIMAL), F.lit(False))
-
-
-def is_digits(c: Column) -> Column:
-    return F.coalesce(c.rlike(DIGITS), F.lit(False))
-
-
 def is_integer(c: Column) -> Column:
     return F.coalesce(c.rlike(INTEGER), F.lit(False))
 
 
-def iso_date(c: Column) -> Column:
-    """A ``yyyy-MM-dd`` string as a date; null when malformed or not a calendar date."""
-    return F.when(F.coalesce(c.rlike(ISO_DATE), F.lit(False)), F.try_to_date(c, "yyyy-MM-dd"))
-
-
 def is_blank(c: Column) -> Column:
     return F.coalesce(c.rlike(BLANK), F.lit(True))
 

@@ -77,7 +77,3 @@ def load_table(spark: SparkSession, name: str, ddl: str, source: str, location:
     spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT * FROM {name}_incoming")
     return spark.table(name)
 
-
-def decoded(files: DataFrame, contents: str = "contents") -> DataFrame:
-    """Files with their contents decoded as UTF-8 text."""
-    return files.withColumn("text", decode_utf8(contents))
