@@ -82,3 +82,13 @@ def test_top_visitors_file(spark):
     assert cli.main(["top_visitors", "--tables", SF, "--output", out]) == 0
     rows = [tuple(ln.split("\t")) for part in _part_lines(out) for ln in part]
     assert [(n, int(c)) for n, c in rows] == duck_rows(tb.TOP_VISITORS_SQL, SF)
+
+
+def test_inverted_index_text(spark):
+    out = _out()
+    assert cli.main(["inverted_index", "--tables", SF, "--output", out]) == 0
+    lines = [ln for part in _part_lines(out) for ln in part]
+    expected = {term: ",".join(urls) for term, urls in duck_rows(tr.INVERTED_INDEX_SQL, SF)}
+    got = dict(ln.split("\t", 1) for ln in lines)
+    assert got == expected
+    assert not any(v.endswith(",") and v for v in got.values() if v != "")

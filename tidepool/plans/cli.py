@@ -24,6 +24,7 @@ from tidepool.operators import tabular as tabular_ops
 from tidepool.operators import text as text_ops
 from tidepool.plans import export_jobs, ingest_jobs, sketch_jobs, stream_jobs
 from tidepool.session import get_session
+from tidepool.sources import jdbc
 from tidepool.sources.market import daily_bars
 from tidepool.sources.packing import pack_files, read_packed
 from tidepool.sources.sinks import write_lines, write_total_order
@@ -134,6 +135,41 @@ def symbol_on_balance_volume(spark: SparkSession, args: argparse.Namespace) -> N
     write_lines(obv.coalesce(1), args.output, ["trade_date", "close", "volume", "obv"], sep=args.sep)
 
 
+def inverted_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    index = text_ops.inverted_index(text_ops.keyword_postings(_table(args, spark, "page_keyword_lines")))
+    export_jobs.write_inverted_index(index, args.output)
+
+
+def _jdbc_properties(args: argparse.Namespace) -> dict[str, str]:
+    props = {}
+    if args.user:
+        props["user"] = args.user
+    if args.password_env:
+        import os
+
+        props["password"] = os.environ[args.password_env]
+    if args.jdbc_driver:
+        props["driver"] = args.jdbc_driver
+    return props
+
+
+def department_payroll(spark: SparkSession, args: argparse.Namespace) -> None:
+    props = _jdbc_properties(args)
+    lower, upper = jdbc.id_bounds(spark, args.url, args.table, "id", props)
+    staff = jdbc.read_id_ranges(spark, args.url, args.table, ["department", "salary"], "id", lower, upper + 1,
+                                args.partitions, props)
+    tabular_ops.payroll(staff).write.mode("overwrite").parquet(args.output)
+
+
+def export_salary_rows(spark: SparkSession, args: argparse.Namespace) -> None:
+    props = _jdbc_properties(args)
+    lower, upper = jdbc.id_bounds(spark, args.url, args.table, "id", props)
+    staff = jdbc.read_id_ranges(spark, args.url, args.table, ["id", "department", "salary"], "id", lower, upper + 1,
+                                args.partitions, props)
+    rows = tabular_ops.number_rows(staff, "id").select("department", "salary", "mapkey")
+    jdbc.append_rows(rows, args.url, args.target, props)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidepool", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master URL (defaults to the environment's)")
@@ -203,6 +239,20 @@ def _parser() -> argparse.ArgumentParser:
     p = job("pack_small_files", pack_small_files)
     p.add_argument("--directory", required=True)
     p.add_argument("--output", required=True)
+    p = job("inverted_index", inverted_index, ["page_keyword_lines"])
+    p.add_argument("--output", required=True)
+    for name, fn in (("department_payroll", department_payroll), ("export_salary_rows", export_salary_rows)):
+        p = job(name, fn)
+        p.add_argument("--url", required=True, help="JDBC URL of the employee database")
+        p.add_argument("--table", default="employees")
+        p.add_argument("--partitions", type=int, default=8, help="parallel id ranges")
+        p.add_argument("--user", default=None)
+        p.add_argument("--password-env", dest="password_env", default=None, help="environment variable with the password")
+        p.add_argument("--jdbc-driver", dest="jdbc_driver", default=None)
+        if name == "department_payroll":
+            p.add_argument("--output", required=True)
+        else:
+            p.add_argument("--target", default="salary_export", help="table receiving (department, salary, mapkey)")
     p = job("symbol_on_balance_volume", symbol_on_balance_volume, ["quotes"])
     p.add_argument("--symbol", required=True)
     p.add_argument("--output", required=True)

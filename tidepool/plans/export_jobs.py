@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.operators import market as market_ops
 from tidepool.session import scratch_path
@@ -32,6 +33,12 @@ def dividend_change_routed_export(spark: SparkSession, tables: str) -> DataFrame
     return changes
 
 
+def write_inverted_index(index: DataFrame, path: str) -> None:
+    """Text lines ``term<TAB>url,url,...`` (no trailing comma), one per term."""
+    lines = index.select(F.concat(F.col("term"), F.lit("\t"), F.array_join("urls", ",")).alias("value"))
+    lines.write.mode("overwrite").text(path)
+
+
 def pack_directory(spark: SparkSession, directory: str) -> DataFrame:
     """Pack one directory of small files into a fresh container and read it back."""
     out = scratch_path(spark, "packed")
