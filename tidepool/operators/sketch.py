@@ -67,14 +67,17 @@ class KeySketch:
         )
 
 
-def load_sketch(spark: SparkSession, path: str) -> KeySketch:
-    """Read a saved sketch into the driver, after checking that its ``bits`` setting keeps
-    it within ``MAX_EMBEDDED_WORDS`` words."""
-    bits, hashes = _sketch_shape(spark, path)
+def _read_words(spark: SparkSession, path: str, cap: int) -> list:
+    """At most ``cap + 1`` rows of a saved sketch: enough to tell whether it fits ``cap``."""
+    rows = spark.read.parquet(path).limit(cap + 1).collect()
+    if not rows:
+        raise ValueError(f"empty sketch at {path}")
+    return rows
+
+
+def _embed(rows: list, path: str) -> KeySketch:
+    bits, hashes = int(rows[0]["bits"]), int(rows[0]["hashes"])
     size = math.ceil(bits / 64)
-    if size > MAX_EMBEDDED_WORDS:
-        raise ValueError(f"sketch at {path} has {bits} bits; too large to embed, apply it by join")
-    rows = spark.read.parquet(path).select("word_index", "word").collect()
     if len(rows) > size:
         raise ValueError(f"sketch at {path} has {len(rows)} words for {bits} bits")
     words = [0] * size
@@ -83,20 +86,25 @@ def load_sketch(spark: SparkSession, path: str) -> KeySketch:
     return KeySketch(tuple(words), bits, hashes)
 
 
-def _sketch_shape(spark: SparkSession, path: str) -> tuple[int, int]:
-    shape = spark.read.parquet(path).agg(F.max("bits").alias("bits"), F.max("hashes").alias("hashes")).first()
-    if shape is None or shape["bits"] is None:
-        raise ValueError(f"empty sketch at {path}")
-    return int(shape["bits"]), int(shape["hashes"])
+def load_sketch(spark: SparkSession, path: str) -> KeySketch:
+    """Read a saved sketch into the driver; at most ``MAX_EMBEDDED_WORDS`` words are read."""
+    rows = _read_words(spark, path, MAX_EMBEDDED_WORDS)
+    if len(rows) > MAX_EMBEDDED_WORDS or math.ceil(int(rows[0]["bits"]) / 64) > MAX_EMBEDDED_WORDS:
+        raise ValueError(f"sketch at {path} is too large to embed; apply it by join")
+    return _embed(rows, path)
 
 
 def filter_by_sketch(spark: SparkSession, df: DataFrame, keys: list[str], path: str,
                      max_embedded_words: int = MAX_EMBEDDED_WORDS) -> DataFrame:
-    """Rows of ``df`` whose key passes the saved sketch at ``path``."""
-    bits, hashes = _sketch_shape(spark, path)
-    if math.ceil(bits / 64) <= max_embedded_words:
-        sketch = load_sketch(spark, path)
-        return df.where(sketch.contains([F.col(k) for k in keys]))
+    """Rows of ``df`` whose key passes the saved sketch at ``path``.
+
+    At most ``max_embedded_words + 1`` sketch rows reach the driver: a sketch that fits is
+    embedded in the filter, a larger one is applied by join.
+    """
+    rows = _read_words(spark, path, max_embedded_words)
+    bits, hashes = int(rows[0]["bits"]), int(rows[0]["hashes"])
+    if len(rows) <= max_embedded_words and math.ceil(bits / 64) <= max_embedded_words:
+        return df.where(_embed(rows, path).contains([F.col(k) for k in keys]))
     words = spark.read.parquet(path).select("word_index", "word")
     distinct_keys = df.select(*keys).distinct()
     positions = distinct_keys.select(
