@@ -246,30 +246,30 @@ def closing_price_series(spark: SparkSession, tables: str) -> DataFrame:
 CLOSING_PRICE_SERIES_SQL = "SELECT DISTINCT symbol, CAST(trade_date AS DATE) AS trade_date, close FROM quotes"
 
 
+def save_line_closing_series(lines: DataFrame, series_path: str, quarantine: str) -> None:
+    """Stage one of the moving-average job over raw price lines: quarantine rejected lines,
+    keep the latest accepted line per symbol and date, save the closing series."""
+    classified = classify_price_lines(lines)
+    rejected_price_lines(classified).write.mode("overwrite").parquet(quarantine)
+    bars = latest_line_bars(accepted_price_lines(classified, keep=["file_name", "line_no"]))
+    write_closing_series(bars.withColumn("trade_date", F.date_format("trade_date", "yyyy-MM-dd")), series_path)
+
+
 def run_quote_file_moving_average(spark: SparkSession, lines_path: str, series_path: str, quarantine: str,
                                   output: str, n: int = 50) -> None:
     """The two-stage moving-average job over raw price files.
 
-    Stage one parses the lines, quarantines rejects, keeps the latest line per symbol and
-    date and saves the closing series; stage two reads the series and writes the
-    ``n``-bar trailing means.
+    Stage one saves the closing series (see ``save_line_closing_series``); stage two reads
+    it back and writes the ``n``-bar trailing means.
     """
-    lines = spark.read.parquet(lines_path)
-    classified = classify_price_lines(lines)
-    rejected_price_lines(classified).write.mode("overwrite").parquet(quarantine)
-    bars = latest_line_bars(accepted_price_lines(classified, keep=["file_name", "line_no"]))
-    write_closing_series(bars.withColumn("trade_date", F.date_format("trade_date", "yyyy-MM-dd")), series_path)
+    save_line_closing_series(spark.read.parquet(lines_path), series_path, quarantine)
     market_ops.moving_average(read_closing_series(spark, series_path), n).write.mode("overwrite").parquet(output)
 
 
 def quote_file_moving_average(spark: SparkSession, tables: str, n: int = 50) -> DataFrame:
     """50-bar trailing means computed from the raw feed through a saved closing series."""
     base = scratch_path(spark, "quote_file_moving_average")
-    lines = _quote_lines(spark, tables)
-    classified = classify_price_lines(lines)
-    rejected_price_lines(classified).write.mode("overwrite").parquet(base + "/rejects")
-    bars = latest_line_bars(accepted_price_lines(classified, keep=["file_name", "line_no"]))
-    write_closing_series(bars.withColumn("trade_date", F.date_format("trade_date", "yyyy-MM-dd")), base + "/series")
+    save_line_closing_series(_quote_lines(spark, tables), base + "/series", base + "/rejects")
     return market_ops.moving_average(read_closing_series(spark, base + "/series"), n)
 
 
