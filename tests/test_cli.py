@@ -92,3 +92,37 @@ def test_inverted_index_text(spark):
     got = dict(ln.split("\t", 1) for ln in lines)
     assert got == expected
     assert not any(v.endswith(",") and v for v in got.values() if v != "")
+
+
+def test_moving_average_from_raw_files(spark):
+    from tidepool.plans import ingest_jobs as ij
+
+    base = _out()
+    assert cli.main(["quote_file_moving_average", "--quote-lines", f"{SF}/quote_lines.parquet", "--series",
+                     base + "/series", "--quarantine", base + "/rejects", "--output", base + "/ma"]) == 0
+    got = spark.read.parquet(base + "/ma").collect()
+    assert sorted((r.symbol, str(r.end_date), r.mean) for r in got) == sorted(
+        (s, str(d), m) for s, d, m in duck_rows(ij.QUOTE_FILE_MOVING_AVERAGE_SQL, SF))
+    assert spark.read.parquet(base + "/rejects").count() == len(duck_rows(ij.QUOTE_LINE_REJECTS_SQL, SF))
+
+
+def test_sketch_join_job_reports_false_positives(spark, capsys):
+    from tidepool.plans import market_reports as mr
+
+    base = _out()
+    assert cli.main(["sketch_filtered_dividend_join", "--quotes", f"{SF}/quotes.parquet", "--dividend-events",
+                     f"{SF}/dividend_events.parquet", "--sketch", base + "/sketch", "--output", base + "/bars"]) == 0
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report["false_positive_keys"] >= 0
+    assert spark.read.parquet(base + "/bars").count() == len(duck_rows(mr.PRICES_ON_DIVIDEND_DAYS_SQL, SF))
+
+
+def test_stream_word_count_job(spark):
+    from tidepool.plans import stream_jobs as sj
+    from tidepool.streaming.sentences import read_counts
+
+    base = _out()
+    assert cli.main(["stream_word_count", "--source", SF, "--glob", "sentences.parquet", "--checkpoint",
+                     base + "/cp", "--output", base + "/counts"]) == 0
+    got = sorted(tuple(r) for r in read_counts(spark, base + "/counts").collect())
+    assert got == sorted(duck_rows(sj.STREAM_WORD_COUNT_SQL, SF))
