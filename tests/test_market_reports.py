@@ -16,6 +16,7 @@ CASES = [
     (mr.max_close_per_symbol, mr.MAX_CLOSE_PER_SYMBOL_SQL),
     (mr.moving_average_50, mr.MOVING_AVERAGE_50_SQL),
     (mr.dividend_changes, mr.DIVIDEND_CHANGES_SQL),
+    (mr.dividend_changes_exact, mr.DIVIDEND_CHANGES_EXACT_SQL),
     (mr.on_balance_volume, mr.ON_BALANCE_VOLUME_SQL),
     (mr.peak_close_window, mr.PEAK_CLOSE_WINDOW_SQL),
     (mr.money_flow, mr.MONEY_FLOW_SQL),

@@ -154,6 +154,23 @@ def dividend_changes_exact(spark: SparkSession, tables: str, eps: float = DIVIDE
     return ops.dividend_changes_exact(_events(spark, tables), eps)
 
 
+DIVIDEND_CHANGES_EXACT_SQL = """
+WITH RECURSIVE div AS (
+  SELECT symbol, trade_date, arg_max(dividend, recorded_at) AS dividend,
+         row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn
+  FROM dividend_events GROUP BY symbol, trade_date),
+walk(symbol, rn, trade_date, baseline, change, reported) AS (
+  SELECT DISTINCT symbol, CAST(0 AS BIGINT), CAST(NULL AS VARCHAR), 0.0::DOUBLE, CAST(NULL AS DOUBLE), false FROM div
+  UNION ALL
+  SELECT d.symbol, d.rn, d.trade_date,
+         CASE WHEN abs(d.dividend - w.baseline) > 1e-6 THEN d.dividend ELSE w.baseline END,
+         d.dividend - w.baseline,
+         abs(d.dividend - w.baseline) > 1e-6
+  FROM walk w JOIN div d ON d.symbol = w.symbol AND d.rn = w.rn + 1)
+SELECT symbol, CAST(trade_date AS DATE) AS trade_date, change FROM walk WHERE reported
+"""
+
+
 def on_balance_volume(spark: SparkSession, tables: str) -> DataFrame:
     """Running on-balance volume per symbol over its daily bars."""
     return ops.on_balance_volume(_bars(spark, tables)).select(
