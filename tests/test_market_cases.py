@@ -147,6 +147,8 @@ def test_symbol_on_balance_volume_in_date_order(spark):
     expected = [r for r in duck_rows(mr.ON_BALANCE_VOLUME_SQL, folder) if r[0] == symbol]
     assert [(r.trade_date, r.obv) for r in got] == sorted((r[1], r[2]) for r in expected)
     assert mr.symbol_on_balance_volume(spark, folder, "NO_SUCH").count() == 0
+    assert [tuple(r) for r in mr.symbol_on_balance_volume(spark, folder).collect()] == duck_rows(
+        mr.SYMBOL_ON_BALANCE_VOLUME_SQL, folder)
 
 
 def plan_text(df) -> str:

@@ -19,6 +19,7 @@ CASES = [
     (sj.running_word_count_keep_empty, sj.RUNNING_WORD_COUNT_KEEP_EMPTY_SQL),
     (sj.stream_word_count, sj.STREAM_WORD_COUNT_SQL),
     (sj.archive_sentence_stream, sj.ARCHIVE_SENTENCE_STREAM_SQL),
+    (sj.query_word_counts, sj.QUERY_WORD_COUNTS_SQL),
 ]
 
 

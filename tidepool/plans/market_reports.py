@@ -208,6 +208,18 @@ def symbol_on_balance_volume(spark: SparkSession, tables: str, symbol: str | Non
     ).orderBy("trade_date")
 
 
+SYMBOL_ON_BALANCE_VOLUME_SQL = """
+WITH bars AS (SELECT DISTINCT symbol, trade_date, close, volume FROM quotes
+              WHERE symbol = (SELECT min(symbol) FROM quotes)),
+st AS (SELECT trade_date, close, volume,
+              CAST(sign(close - coalesce(lag(close) OVER (ORDER BY trade_date), 0.0)) AS BIGINT) * volume AS step
+       FROM bars)
+SELECT CAST(trade_date AS DATE) AS trade_date, close, volume,
+       CAST(sum(step) OVER (ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS obv
+FROM st ORDER BY trade_date
+"""
+
+
 def peak_close_window(spark: SparkSession, tables: str, n: int = PEAK_WINDOW_ROWS) -> DataFrame:
     """Per symbol, the bar with the highest close and the bars right after it."""
     return ops.peak_window(_bars(spark, tables), n)

@@ -150,6 +150,21 @@ def query_word_counts(spark: SparkSession, tables: str, queries: list[str] | Non
     return st.query_totals(_word_count_table(spark, tables), asked)
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+QUERY_WORD_COUNTS_SQL = _UNIQUE_SENTENCES_SQL + f""",
+counts AS (SELECT word, count(*) AS n FROM (SELECT unnest(toks) AS word FROM t) GROUP BY word),
+q AS (SELECT unnest([{", ".join(_sql_text(x) for x in DEFAULT_QUERIES)}]) AS query),
+w AS (SELECT query,
+             unnest(CASE WHEN query = '' THEN [''] WHEN rtrim(query, ' ') = '' THEN []
+                         ELSE string_split(rtrim(query, ' '), ' ') END) AS word FROM q),
+hits AS (SELECT w.query, sum(c.n) AS total FROM w JOIN counts c ON c.word = w.word GROUP BY w.query)
+SELECT q.query, CAST(coalesce(hits.total, 0) AS BIGINT) AS total FROM q LEFT JOIN hits ON hits.query = q.query
+"""
+
+
 def archive_sentence_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The archive of the sentence topic, read back as ``line`` rows."""
     out, cp = _fresh(spark, "archive")
