@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONTAINER = "files"
@@ -26,14 +26,18 @@ def _filesystem(directory: str):
     return fs.FileSystem.from_uri(directory)
 
 
-def list_files(spark: SparkSession, directory: str) -> DataFrame:
-    """``(path, filename, size)`` of every regular file directly inside ``directory``."""
+def _entries(directory: str) -> list[tuple[str, str, int]]:
     from pyarrow import fs
 
     filesystem, root = _filesystem(directory)
     infos = filesystem.get_file_info(fs.FileSelector(root, recursive=False))
-    entries = [(i.path, i.base_name, int(i.size or 0)) for i in infos if i.type == fs.FileType.File]
-    return spark.createDataFrame(entries, "path string, filename string, size long")
+    return sorted(((i.path, i.base_name, int(i.size or 0)) for i in infos if i.type == fs.FileType.File),
+                  key=lambda e: e[1])
+
+
+def list_files(spark: SparkSession, directory: str) -> DataFrame:
+    """``(path, filename, size)`` of every regular file directly inside ``directory``."""
+    return spark.createDataFrame(_entries(directory), "path string, filename string, size long")
 
 
 def _reader(directory: str):
@@ -54,14 +58,15 @@ def read_directory_files(spark: SparkSession, directory: str, bytes_per_task: in
 
     Files are assigned, in name order, to read tasks of about ``bytes_per_task`` bytes
     (a file larger than that gets a task of its own), so many small files are read by a
-    few tasks.
+    few tasks. The assignment is made while listing, from names and sizes only.
     """
-    listed = list_files(spark, directory)
-    ordered = listed.select("path", "filename", "size").orderBy("filename")
-    reach = F.sum("size").over(Window.orderBy("filename").rowsBetween(Window.unboundedPreceding, -1))
-    binned = ordered.select("path", "filename", (F.coalesce(reach, F.lit(0)) / F.lit(bytes_per_task)).cast("int").alias("task"))
-    tasks = int(binned.agg(F.coalesce(F.max("task"), F.lit(0))).first()[0]) + 1
-    spread = binned.repartitionById(tasks, F.col("task"))
+    rows, reach = [], 0
+    for path, name, size in _entries(directory):
+        rows.append((path, name, size, reach // bytes_per_task))
+        reach += size
+    tasks = (rows[-1][3] + 1) if rows else 1
+    listed = spark.createDataFrame(rows, "path string, filename string, size long, task int")
+    spread = listed.repartitionById(tasks, F.col("task"))
     return spread.mapInPandas(_reader(directory), "filename string, contents binary")
 
 
