@@ -89,6 +89,3 @@ def read_sequence_pairs(spark: SparkSession, path: str) -> DataFrame:
     """A text-pair SequenceFile as a DataFrame ``(key, value)``."""
     return spark.sparkContext.sequenceFile(path).toDF(["key", "value"])
 
-
-def write_compressed_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "overwrite") -> None:
-    df.write.mode(mode).option("compression", codec).parquet(path)
