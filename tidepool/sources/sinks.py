@@ -1,5 +1,5 @@
 """Writers: delimited and formatted text, routed and sharded outputs, globally ordered
-files, binary key-value files and compressed Parquet.
+files and binary key-value files.
 
 Every writer takes its destination as an argument and writes through Spark's committer,
 so a lost executor's partial files are never published.
