@@ -97,7 +97,12 @@ def escaped_tokens(line: Column | str) -> Column:
     line = _col(line)
     found = F.regexp_extract_all(line, F.lit(_ESCAPED_TOKEN), 1)
     # Only a line ending in a space can leave empty tokens at the end; one branch runs.
-    return F.when(line.endswith(" "), drop_trailing_empty(found)).otherwise(found)
+    escaped = F.when(line.endswith(" "), drop_trailing_empty(found)).otherwise(found)
+    # Without a backslash every space separates: a plain split of the line without its
+    # trailing spaces gives the same tokens at a fraction of the cost.
+    stripped = F.rtrim(line)
+    plain = F.when(stripped == "", _empty()).otherwise(F.split(stripped, " ", -1))
+    return F.when(line.contains("\\"), escaped).otherwise(plain)
 
 
 def keep_empty_tokens(line: Column | str) -> Column:
