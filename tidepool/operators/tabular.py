@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import drop_trailing_cr, is_blank, is_integer, strip_white
@@ -105,6 +105,24 @@ def place_names(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.where(F.size(fields) >= 2).select(F.get(fields, 0).alias("state"), F.get(fields, 1).alias("name"))
 
 
+def union_sources(*sources: DataFrame) -> DataFrame:
+    """Bag union of inputs parsed each its own way, matched by column name."""
+    combined = sources[0]
+    for other in sources[1:]:
+        combined = combined.unionByName(other)
+    return combined
+
+
+def audit_counts(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Count the rows of ``df`` while a job runs over it (no extra pass).
+
+    Returns the observed DataFrame, to be used in place of ``df``, and an Observation
+    whose ``get["rows"]`` is available once an action over it has finished.
+    """
+    seen = Observation(name)
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def cogroup_values(*sources: DataFrame, key: str = "state", value: str = "name") -> DataFrame:
     """Gather, per key, the values of every source, sorted by code point, repeats kept.
 
@@ -112,9 +130,7 @@ def cogroup_values(*sources: DataFrame, key: str = "state", value: str = "name")
     cross product is formed. Repeated values are first counted, so the per-key gather
     moves one entry per distinct value.
     """
-    union = sources[0].select(key, value)
-    for other in sources[1:]:
-        union = union.unionByName(other.select(key, value))
+    union = union_sources(*[source.select(key, value) for source in sources])
     counted = union.groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
     grouped = counted.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(value, "n"))).alias("v"))
     return grouped.select(

@@ -71,14 +71,11 @@ def population_totals_ordered(spark: SparkSession, args: argparse.Namespace) ->
 
 
 def state_mean_measure(spark: SparkSession, args: argparse.Namespace) -> None:
-    from pyspark.sql import Observation
-
-    lines_seen, groups_seen = Observation("input"), Observation("output")
-    lines = _table(args, spark, "county_lines").observe(lines_seen, F.count(F.lit(1)).alias("lines"))
-    means = tabular_ops.group_mean(tabular_ops.county_measures(lines))
-    means = means.observe(groups_seen, F.count(F.lit(1)).alias("groups"))
+    lines, lines_seen = tabular_ops.audit_counts(_table(args, spark, "county_lines"), "input_lines")
+    means, groups_seen = tabular_ops.audit_counts(tabular_ops.group_mean(tabular_ops.county_measures(lines)),
+                                                  "output_groups")
     means.write.mode("overwrite").parquet(args.output)
-    _report(job="state_mean_measure", input_lines=lines_seen.get["lines"], output_groups=groups_seen.get["groups"])
+    _report(job="state_mean_measure", input_lines=lines_seen.get["rows"], output_groups=groups_seen.get["rows"])
 
 
 def state_mean_sharded(spark: SparkSession, args: argparse.Namespace) -> None:

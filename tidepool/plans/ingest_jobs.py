@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import market as market_ops
+from tidepool.operators.tabular import union_sources
 from tidepool.session import scratch_path
 from tidepool.sources import keyed
 from tidepool.sources.market import (
@@ -126,7 +127,7 @@ def union_quote_feeds(spark: SparkSession, tables: str) -> DataFrame:
         "trade_date", F.to_date("trade_date", "yyyy-MM-dd")
     )
     raw = accepted_price_lines(classify_price_lines(_quote_lines(spark, tables)), keep=["exchange"])
-    return vendor.select("exchange", *BAR_COLUMNS).unionByName(raw)
+    return union_sources(vendor.select("exchange", *BAR_COLUMNS), raw)
 
 
 UNION_QUOTE_FEEDS_SQL = _CLASSIFIED_SQL + """
