@@ -30,7 +30,6 @@ def odd_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="tidepool-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tidepool-tests")
@@ -38,10 +37,14 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the shared checkpoint folder the environment names; set a private one only when
+    # none is configured.
+    checkpoints = session.conf.get("spark.checkpoint.dir", None)
+    if not checkpoints:
+        checkpoints = tempfile.mkdtemp(prefix="tidepool-tests-")
     session.sparkContext.setCheckpointDir(checkpoints)
     yield session
 

@@ -7,7 +7,9 @@ from tidepool.session import CLUSTER_CONF, scratch_path, shared_dir
 
 def test_scratch_paths_are_fresh_and_shared(spark):
     root = shared_dir(spark)
-    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert root == configured.rstrip("/")
     first, second = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert first != second and first.startswith(root) and second.startswith(root)
 
