@@ -57,6 +57,7 @@ def test_peak_window_cases(spark, closes, n, days):
 
 
 def test_max_close_first_date(spark):
+    # Made-up closes for one symbol.
     df = spark.createDataFrame([("AAA", "2020-01-02", 90.0), ("AAA", "2020-01-30", 10.0), ("AAA", "2020-02-03", 90.0)],
                                "symbol string, trade_date string, close double")
     r = ops.max_close(df).collect()[0]
@@ -67,6 +68,7 @@ def test_latest_dividend_wins_and_semi_join_never_multiplies(spark):
     import datetime
 
     one_bar = bars(spark, [3.0])
+    # Made-up dividend record and its later correction.
     ev = spark.createDataFrame([("NXE", "AAA", "2020-01-01", 0.25, datetime.datetime(2020, 1, 1)),
                                 ("NXE", "AAA", "2020-01-01", 0.5, datetime.datetime(2020, 1, 2))], EVENT)
     assert [r.dividend for r in ops.dividend_day_prices(one_bar, ev).collect()] == [0.5]

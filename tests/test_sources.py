@@ -74,6 +74,7 @@ def test_total_order_files(spark):
 def test_load_table_overwrites(spark):
     src = _folder()
     with open(os.path.join(src, "p.csv"), "w") as handle:
+        # Made-up price rows.
         handle.write("NXE,AAA,2020-01-02,1.5\nNXE,BBB,2020-01-03,2.5\n")
     table = text_files.load_table(spark, "prices_loaded", "exchange STRING, symbol STRING, day STRING, close DOUBLE",
                                   src, _folder() + "/tbl")

@@ -145,6 +145,7 @@ def test_inverted_index_hand_case(spark):
 def test_log_search_repeats_per_token(spark):
     from tidepool.operators import text as ops
 
+    # A made-up log line.
     lines = spark.createDataFrame([("2020-01-01 00:00:00 WARN disk disk0",), ("disk",)], "line string")
     many = ops.search_lines(lines, "disk").collect()
     once = ops.search_lines(lines, "disk", once=True).collect()
