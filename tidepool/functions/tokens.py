@@ -14,7 +14,7 @@ Modes
                 character it escapes stay in the token; trailing empty tokens dropped, so an
                 empty line gives none
 ``keep_empty``  split at every single space and keep every empty token
-``terms``       ASCII letter/digit/underscore runs, lower-cased, filtered (see ``terms``)
+``terms``       ASCII letter/digit/underscore runs, lower-cased, filtered (``tidepool.functions.text``)
 """
 
 from __future__ import annotations
