@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -55,3 +57,18 @@ def test_split_lines_matches_python(spark, texts):
     df = spark.createDataFrame([(t.encode("utf-8"),) for t in texts], "contents binary")
     got = [r.lines for r in df.select(tk.split_lines(tk.decode_utf8("contents")).alias("lines")).collect()]
     assert got == [py_lines(t.encode("utf-8")) for t in texts]
+
+
+def test_mode_names(spark):
+    df = spark.createDataFrame([(" a\\ b  c ",)], "line string")
+    got = {mode: df.select(tk.tokens("line", mode).alias("t")).first().t
+           for mode in ("space", "whitespace", "single", "escaped", "keep_empty")}
+    assert got == {
+        "space": ["a\\", "b", "c"],
+        "whitespace": ["a\\", "b", "c"],
+        "single": ["", "a\\", "b", "", "c"],
+        "escaped": ["", "a\\ b", "", "c"],
+        "keep_empty": ["", "a\\", "b", "", "c", ""],
+    }
+    with pytest.raises(ValueError):
+        tk.tokens("line", "nope")
