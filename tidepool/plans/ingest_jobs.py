@@ -71,12 +71,11 @@ def run_ingest_quote_files(spark: SparkSession, lines_path: str, target: str, qu
     rejected lines; returns the counts of lines read, skipped, accepted and rejected,
     gathered while writing (no extra pass over the data).
     """
-    classified, seen = _line_counts(classify_price_lines(spark.read.parquet(lines_path)))
-    accepted_price_lines(classified).write.mode("overwrite").parquet(target)
+    classified = classify_price_lines(spark.read.parquet(lines_path))
+    observed, seen = _line_counts(classified)
+    accepted_price_lines(observed).write.mode("overwrite").parquet(target)
     metrics = seen.get
-    rejected_price_lines(classify_price_lines(spark.read.parquet(lines_path))).write.mode("overwrite").parquet(
-        quarantine
-    )
+    rejected_price_lines(classified).write.mode("overwrite").parquet(quarantine)
     return LoadCounts(metrics["read"], metrics["skipped"], metrics["accepted"], metrics["rejected"])
 
 
