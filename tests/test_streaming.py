@@ -92,6 +92,9 @@ def test_running_counts_hand_case(spark):
     sj.run_stream_word_count(spark, source, work + "/table", work + "/cp2", max_files_per_trigger=1)
     counts = st.read_counts(spark, work + "/table")
     assert sorted((r.word, r.n) for r in counts.collect()) == [("a", 3), ("b", 1), ("c", 1)]
+    compacted = st.compact_counts(spark, work + "/table", work + "/compacted")
+    assert sorted((r.word, r.n) for r in compacted.collect()) == [("a", 3), ("b", 1), ("c", 1)]
+    assert spark.read.parquet(work + "/compacted").count() == 3
     # Made-up word-list queries.
     asked = spark.createDataFrame([("a z",), ("a a",), ("z",)], "query string")
     got = {r.query: r.total for r in st.query_totals(counts, asked).collect()}

@@ -187,6 +187,17 @@ def read_counts(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).groupBy("word").agg(F.max("n").alias("n"))
 
 
+def compact_counts(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """Write the current counts of ``table`` to ``out`` as one row per word.
+
+    The result is itself a valid counts table (batch -1), so a long-running stream can
+    switch readers to a compacted copy plus the batches appended after it.
+    """
+    current = read_counts(spark, table).select("word", "n", F.lit(-1).cast("long").alias("batch"))
+    current.write.mode("overwrite").parquet(out)
+    return read_counts(spark, out)
+
+
 def query_totals(counts: DataFrame, queries: DataFrame, query: str = "query") -> DataFrame:
     """``(query, total)``: each query's words (single-space split, repeats included) looked
     up in the counts; words without a count add nothing and a query without any gives 0."""
