@@ -126,3 +126,34 @@ def test_stream_word_count_job(spark):
                      base + "/cp", "--output", base + "/counts"]) == 0
     got = sorted(tuple(r) for r in read_counts(spark, base + "/counts").collect())
     assert got == sorted(duck_rows(sj.STREAM_WORD_COUNT_SQL, SF))
+
+
+def test_state_means_in_five_sorted_outputs(spark):
+    out = _out()
+    assert cli.main(["state_mean_sharded", "--tables", SF, "--output", out]) == 0
+    expected = {(s, m, sh) for s, m, sh in duck_rows(tb.STATE_MEAN_SHARDED_SQL, SF)}
+    seen = set()
+    for folder in sorted(os.listdir(out)):
+        if not folder.startswith("shard="):
+            continue
+        shard = int(folder.split("=")[1])
+        parts = _part_lines(os.path.join(out, folder))
+        assert len(parts) == 1
+        states = [ln.split("\t")[0] for ln in parts[0]]
+        assert states == sorted(states)
+        seen |= {(ln.split("\t")[0], float(ln.split("\t")[1]), shard) for ln in parts[0]}
+    assert seen == expected
+
+
+def test_pack_and_routed_export_jobs(spark, capsys):
+    src = tempfile.mkdtemp(prefix="pack-cli-")
+    # Made-up small files.
+    for name, text in {"a": "x", "_b": "", ".c": "y\n"}.items():
+        with open(os.path.join(src, name), "w") as handle:
+            handle.write(text)
+    out = _out()
+    assert cli.main(["pack_small_files", "--directory", src, "--output", out]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["files"] == 3
+    routed = _out()
+    assert cli.main(["dividend_change_routed_export", "--tables", SF, "--output", routed]) == 0
+    assert {name for name in os.listdir(routed) if not name.startswith(("_", "."))} <= {"route=pos", "route=neg"}

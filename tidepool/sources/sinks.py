@@ -55,7 +55,9 @@ def write_sharded_sorted(df: DataFrame, path: str, shard: str, shards: int, orde
     created: a folder exists only for values that occur.
     """
     parts = [route, shard] if route else [shard]
-    placed = df.repartitionById(shards, F.col(shard)).sortWithinPartitions(*order)
+    # Sorting by the folder columns first lets the partitioned writer keep this order
+    # instead of re-sorting rows by folder (which would not preserve ``order``).
+    placed = df.repartitionById(shards, F.col(shard)).sortWithinPartitions(*parts, *order)
     if as_text_lines:
         write_lines(placed, path, cols or order, sep=sep, partition_by=parts)
     else:
