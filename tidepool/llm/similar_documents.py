@@ -8,11 +8,11 @@ compared. The number of bands follows from the recall wanted at the threshold.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +55,8 @@ def _signer(n: int, bands: int, rows: int):
             grams = ngram_hashes(text, n)
             keys = []
             if len(grams):
-                least = np.array([(grams * seed).min() for seed in seeds]).reshape(bands, rows)
+                parts = [(grams[i : i + 1024, None] * seeds).min(0) for i in range(0, len(grams), 1024)]
+                least = np.min(parts, 0).reshape(bands, rows)
                 keys = mixed((mixed(least, 3) * places).sum(1), 7).view(np.int64)
             out.append((_digest(grams), len(grams), keys))
         return pd.DataFrame(out, columns=["digest", "n_ngrams", "bands"])
@@ -66,9 +67,10 @@ def _signer(n: int, bands: int, rows: int):
 def _verifier(similarity: float):
     """Compares all n-gram sets of one bucket, or of two blocks of a large one."""
 
-    def verify(pdf: pd.DataFrame) -> pd.DataFrame:
-        m = len(pdf)
-        grams = [np.frombuffer(g, np.uint64) for g in pdf["ngrams"]]
+    def verify(group: pa.Table) -> pa.Table:
+        m = len(group)
+        grams = [np.frombuffer(g, np.uint64) for g in group["ngrams"].to_pylist()]
+        band, low, high = (group[name][0].as_py() for name in ("band", "low", "high"))
         sizes = np.array([len(g) for g in grams])
         values, column = np.unique(np.concatenate(grams), return_inverse=True)
         order = np.argsort(column, kind="stable")
@@ -81,11 +83,11 @@ def _verifier(similarity: float):
             shared += part @ part.T
         links = shared + 1e-3 >= similarity * (sizes[:, None] + sizes[None, :] - shared)
         np.fill_diagonal(links, False)
-        bands = np.array(pdf["bands"].tolist())
-        for earlier in range(pdf["band"].iloc[0]):  # pairs that met in an earlier band count there
+        bands = np.array(group["bands"].to_pylist())
+        for earlier in range(band):  # pairs that met in an earlier band count there
             links &= bands[:, None, earlier] != bands[None, :, earlier]
-        block = pdf["block"].to_numpy()
-        if pdf["low"].iloc[0] != pdf["high"].iloc[0]:
+        if low != high:
+            block = group["block"].to_numpy()
             links &= block[:, None] != block[None, :]
         root = np.arange(m)
         while True:
@@ -93,11 +95,11 @@ def _verifier(similarity: float):
             if (least == root).all():
                 break
             root = least
-        linked = links.any(1)
-        digests = pdf["digest"].to_numpy()
-        return pd.DataFrame({
-            "digest": digests[linked], "root": digests[root][linked],
-            "n_links": (links @ pdf["n_copies"].to_numpy())[linked],
+        linked = np.flatnonzero(links.any(1))
+        digests = group["digest"]
+        return pa.table({
+            "digest": digests.take(linked), "root": digests.take(root[linked]),
+            "n_links": (links @ group["n_copies"].to_numpy())[linked],
         })
 
     return verify
@@ -136,18 +138,19 @@ def similar_documents(
         .groupBy("digest").agg(F.collect_list(F.struct("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block")).alias("visits"))
     )
 
-    def sets(s: pd.Series) -> pd.DataFrame:
-        grams = [ngram_hashes(t, n) for t in s]
-        return pd.DataFrame({"digest": [_digest(g) for g in grams], "ngrams": [g.tobytes() for g in grams]})
+    def sets(text: pd.Series, digest: pd.Series) -> pd.Series:
+        # The digest tells rows apart that share a doc_id; it also keeps this step after the join.
+        grams = (ngram_hashes(t, n) for t in text)
+        return pd.Series([g.tobytes() if _digest(g) == d else None for g, d in zip(grams, digest, strict=True)], dtype=object)
 
     met = (
         texts.join(classes.join(visits, "digest"), "doc_id")
-        .withColumn("set", F.pandas_udf(sets, "digest binary, ngrams binary")("text"))
-        .where("set.digest = digest").dropDuplicates(["digest"])
-        .select("digest", "n_copies", "bands", "set.ngrams", F.explode("visits").alias("v")).select("*", "v.*").drop("v")
+        .withColumn("ngrams", F.pandas_udf(sets, "binary")("text", "digest"))
+        .where("ngrams is not null").dropDuplicates(["digest"])
+        .select("digest", "n_copies", "bands", "ngrams", F.explode("visits").alias("v")).select("*", "v.*").drop("v")
     )
     links = stored(
-        met.groupBy("band", "key", "low", "high").applyInPandas(_verifier(similarity), "digest binary, root binary, n_links long"),
+        met.groupBy("band", "key", "low", "high").applyInArrow(_verifier(similarity), "digest binary, root binary, n_links long"),
         "similar-links",
     )
     roots = connected_groups(links.select(F.col("digest").alias("a"), F.col("root").alias("b")))
