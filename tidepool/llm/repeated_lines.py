@@ -47,6 +47,21 @@ def edit_similarity(a: list[str], b: list[str]) -> float:
     return 1 - distance / max(len(a), len(b))
 
 
+def _bit_counts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each line, how many of its word hashes have each of the 64 bits set.
+
+    Eight bits at a time are spread over the bytes of an integer, which count up to 255
+    words side by side; longer lines are counted in parts.
+    """
+    ends = np.cumsum(sizes)
+    parts = -(-sizes // 255)
+    first = np.cumsum(parts) - parts
+    cuts = np.repeat(ends - sizes - 255 * first, parts) + 255 * np.arange(parts.sum())
+    spread = (values[:, None] >> np.arange(8, dtype=np.uint64)) & np.uint64(0x0101010101010101)
+    counts = np.add.reduceat(spread, cuts, axis=0).view(np.uint8)
+    return np.add.reduceat(counts, first, axis=0, dtype=np.int32)
+
+
 def _fingerprints(least_words: int):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -58,13 +73,11 @@ def _fingerprints(least_words: int):
                 # Short words are mostly function words, which make all lines of a language alike.
                 kept = [[x for x in w if len(x) >= LONG_WORD] or w for _, w in found]
                 values = hashed([x for w in kept for x in w])
-                bits = np.unpackbits(np.stack([mixed(values, lane) for lane in range(LANES)], 1).view(np.uint8), axis=1)
-                starts = np.cumsum([0] + [len(w) for w in kept[:-1]])
-                ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
                 sizes = np.array([len(w) for w in kept])
+                ones = np.hstack([_bit_counts(mixed(values, lane), sizes) for lane in range(LANES)])
                 blocks = np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int32)
                 out += [
-                    (doc_id, no, blake2b(" ".join(w).encode("utf-8", "replace"), digest_size=16).digest(), b)
+                    (doc_id, no, int.from_bytes(blake2b(" ".join(w).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True), b)
                     for (no, w), b in zip(found, blocks, strict=True)
                 ]
             yield pd.DataFrame(out, columns=["doc_id", "line_no", "line", "blocks"])
@@ -76,12 +89,12 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     """``doc_id`` and ``line_no`` (from 0) of every line that repeats an earlier one.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Lines of fewer than
-    ``least_words`` words are never compared. Within a block's bucket each line is compared
+    ``least_words`` words are never compared. Lines are told apart by 64-bit hashes. Within a block's bucket each line is compared
     with the bucket's first and last line, so a bucket of any size costs two comparisons a
     line. Rows that repeat a ``doc_id`` are taken for one document.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
-    lines = stored(texts.mapInPandas(_fingerprints(least_words), "doc_id long, line_no int, line binary, blocks array<int>"), "lines")
+    lines = stored(texts.mapInPandas(_fingerprints(least_words), "doc_id long, line_no int, line long, blocks array<int>"), "lines")
     place = F.struct("doc_id", "line_no")
     distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("blocks").alias("blocks")), "distinct-lines")
 
@@ -89,7 +102,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     ends = stored(
         blocks.groupBy("block", "bits").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high"), "buckets")
     pairs = stored(
-        blocks.join(ends, ["block", "bits"]).select(F.col("line").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+        blocks.join(ends.hint("shuffle_hash"), ["block", "bits"]).select(F.col("line").alias("a"), F.explode(F.array("low", "high")).alias("b"))
         .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
     wanted = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted"))
