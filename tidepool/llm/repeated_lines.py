@@ -9,7 +9,6 @@ group of similar lines, the first occurrence stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.groups import connected_groups
-from tidepool.llm.words import hashed, mixed, words
+from tidepool.llm.words import mixed, sequence_hashes, word_hashes, words
 from tidepool.session import stored
 
 LANES = 4
@@ -48,7 +47,7 @@ def edit_similarity(a: list[str], b: list[str]) -> float:
 
 
 def _bit_counts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each line, how many of its word hashes have each of the 64 bits set.
+    """For each line, how many of its words have each bit of their hashes (a row a word) set.
 
     Eight bits at a time are spread over the bytes of an integer, which count up to 255
     words side by side; longer lines are counted in parts.
@@ -57,30 +56,37 @@ def _bit_counts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     parts = -(-sizes // 255)
     first = np.cumsum(parts) - parts
     cuts = np.repeat(ends - sizes - 255 * first, parts) + 255 * np.arange(parts.sum())
-    spread = (values[:, None] >> np.arange(8, dtype=np.uint64)) & np.uint64(0x0101010101010101)
-    counts = np.add.reduceat(spread, cuts, axis=0).view(np.uint8)
+    spread = (values[:, :, None] >> np.arange(8, dtype=np.uint64)) & np.uint64(0x0101010101010101)
+    counts = np.add.reduceat(spread.reshape(len(values), -1), cuts, axis=0).view(np.uint8)
     return np.add.reduceat(counts, first, axis=0, dtype=np.int32)
 
 
+def _line_fingerprints(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, key and fingerprint blocks of every line with enough words."""
+    values, lengths, lines = word_hashes(text)
+    enough = np.bincount(lines) >= least_words if len(lines) else np.zeros(0, bool)
+    kept = enough[lines]
+    values, lengths, lines = values[kept], lengths[kept], lines[kept]
+    numbers, sizes = np.unique(lines, return_counts=True)
+    keys = sequence_hashes(values, sizes).view(np.int64)
+    if not len(numbers):
+        return numbers, keys, np.zeros((0, BLOCKS), np.int32)
+    # Short words are mostly function words, which make all lines of a language alike.
+    telling = lengths >= LONG_WORD
+    telling |= ~np.isin(lines, lines[telling])
+    _, sizes = np.unique(lines[telling], return_counts=True)
+    ones = _bit_counts(np.stack([mixed(values[telling], lane) for lane in range(LANES)], 1), sizes)
+    return numbers, keys, np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int32)
+
+
 def _fingerprints(least_words: int):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = [(no, w) for no, line in enumerate((text or "").split("\n")) if len(w := words(line)) >= least_words]
-                if not found:
-                    continue
-                # Short words are mostly function words, which make all lines of a language alike.
-                kept = [[x for x in w if len(x) >= LONG_WORD] or w for _, w in found]
-                values = hashed([x for w in kept for x in w])
-                sizes = np.array([len(w) for w in kept])
-                ones = np.hstack([_bit_counts(mixed(values, lane), sizes) for lane in range(LANES)])
-                blocks = np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int32)
-                out += [
-                    (doc_id, no, int.from_bytes(blake2b(" ".join(w).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True), b)
-                    for (no, w), b in zip(found, blocks, strict=True)
-                ]
-            yield pd.DataFrame(out, columns=["doc_id", "line_no", "line", "blocks"])
+            found = [_line_fingerprints(text or "", least_words) for text in batch["text"]]
+            if found:
+                numbers, keys, blocks = map(np.concatenate, zip(*found, strict=True))
+                owners = np.repeat(batch["doc_id"].to_numpy(), [len(n) for n, _, _ in found])
+                yield pd.DataFrame({"doc_id": owners, "line_no": numbers, "line": keys, "blocks": list(blocks)})
 
     return lines
 

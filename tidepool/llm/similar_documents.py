@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.groups import connected_groups
-from tidepool.llm.words import hashed, mixed, words
+from tidepool.llm.words import mixed, word_hashes
 from tidepool.session import stored
 
 BLOCK_DOCUMENTS = 256
@@ -31,7 +31,7 @@ def band_count(similarity: float, rows: int, recall: float) -> int:
 
 def ngram_hashes(text: str | None, n: int) -> np.ndarray:
     """Sorted distinct hashes of a text's word n-grams; a shorter text is one n-gram, no words are none."""
-    values = hashed(words(text or ""))
+    values, _, _ = word_hashes(text or "")
     if not len(values):
         return values
     size = max(len(values) - n + 1, 1)

@@ -1,41 +1,48 @@
-"""Words of a text as 64-bit hashes, the same in every process."""
+"""Words of a text as 64-bit hashes, the same in every process.
+
+A word is a run of ASCII letters, digits, underscores and characters beyond ASCII, in lower
+case. Hashes are computed for a whole text at once, without a string for each word.
+"""
 
 from __future__ import annotations
 
 import re
-from hashlib import blake2b
 
 import numpy as np
 
-_WORD = re.compile(r"\w+")
-_KEPT = 500_000
-
-
-class _Hashes(dict):
-    """Remembers the hashes of words seen by this process, up to a fixed number."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _KEPT:
-            self.clear()
-        value = self[word] = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
-        return value
-
-
-_hashes = _Hashes()
+_WORD = re.compile("[0-9a-z_\x80-\U0010ffff]+")
+_IN_WORD = np.array([chr(b).isalnum() or b == 95 or b > 127 for b in range(256)])
+_CODES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words(text: str) -> list[str]:
-    """Lower-case words: runs of letters, digits and underscores."""
     return _WORD.findall(text.lower())
 
 
-def hashed(tokens: list[str]) -> np.ndarray:
-    return np.fromiter(map(_hashes.__getitem__, tokens), np.uint64, len(tokens))
-
-
 def mixed(values: np.ndarray, seed: int) -> np.ndarray:
     """Another hash of each hash (the finalizer of splitmix64)."""
     x = values + np.uint64((seed * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def sequence_hashes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash for each run of values, which depends on their order; no run may be empty."""
+    if not len(sizes):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    powers = np.multiply.accumulate(np.full(sizes.max(), _BASE))
+    places = np.arange(len(values)) - np.repeat(first, sizes)
+    return mixed(np.add.reduceat(values * powers[places], first), 1)
+
+
+def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, length in bytes and line number of every word, in order."""
+    codes = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+    inside = _IN_WORD[codes]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    lines = np.searchsorted(np.flatnonzero(codes == 10), starts)
+    return sequence_hashes(_CODES[codes[inside]], sizes), sizes, lines
