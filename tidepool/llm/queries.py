@@ -12,8 +12,9 @@ from tidepool.llm.labelled import is_held_out, with_labels
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.packing import pack_documents
 from tidepool.llm.personal_data import find_personal_data
+from tidepool.llm.piece_encoding import decode_pieces, encode_documents
 from tidepool.llm.quality import fit_quality, quality_score, text_statistics
-from tidepool.llm.quality_rules import first_failed_rule, order_rules, repeated_lines_count, repeated_words, symbol_count, text_words
+from tidepool.llm.quality_rules import RULES, first_failed_rule, order_rules, repeated_lines_count, repeated_words, symbol_count, text_words
 from tidepool.llm.repeated_lines import without_repeated_lines
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import token_count
@@ -83,7 +84,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and whether the quality rules keep it."""
     documents = read_table(spark, folder, "documents")
-    order = order_rules(documents)
+    # The basic verdict below already covers these two.
+    rest = {name: rule for name, rule in RULES.items() if name not in ("too few words", "repeated phrases")}
+    order = order_rules(documents, rest)
     counted = documents.select(
         "doc_id", "text", bound(text_words(F.col("text")), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
@@ -93,7 +96,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select(
         "doc_id", "w.n_words", "w.word_chars", symbol_count(F.col("text")).cast("long").alias("n_symbols"),
         repeated_lines_count(F.col("text")).cast("long").alias("n_dup_lines"), "w.n_repeat_words", failed.alias("base_failed"),
-        F.when(failed, False).otherwise(first_failed_rule(F.col("text"), order).isNull()).alias("kept"),
+        F.when(failed, False).otherwise(first_failed_rule(F.col("text"), order, rest).isNull()).alias("kept"),
     )
 
 
@@ -106,3 +109,11 @@ def document_token_counts(spark: SparkSession, folder: str, model_file: str | No
     """Number of tokens of every document under the piece model."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return read_table(spark, folder, "documents").select("doc_id", token_count(F.col("text"), model_file).alias("n_tokens"))
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives back its text."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_documents(read_table(spark, folder, "documents"), model_file)
+    restored = decode_pieces(F.col("ids"), model_file) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "ids", restored.alias("restored"))
