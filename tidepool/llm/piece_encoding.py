@@ -18,7 +18,7 @@ from tidepool.llm.columns import bound
 from tidepool.llm.pieces import SPACE, PieceModel, load_pieces
 from tidepool.llm.token_counts import WORD
 
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 8_000_000
 CUT, JOINED = "\x01", "\x00"
 
 
@@ -112,7 +112,7 @@ def _assembled(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``text`` and the piece ``ids`` of every row; null and empty texts have none.
 
-    Documents are dealt by a hash of their id into blocks of some 32 million characters. The
+    Documents are dealt by a hash of their id into blocks of some 8 million characters. The
     block is the only thing shuffled: its words, their lattices and its documents stay in
     one task, which holds one block at a time.
     """

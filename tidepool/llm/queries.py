@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.columns import bound
+from tidepool.llm.columns import bound, in_small_batches
 from tidepool.llm.labelled import is_held_out, with_labels
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.packing import pack_documents
@@ -23,12 +23,16 @@ from tidepool.session import stored
 from tidepool.sources.tables import read_table
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return in_small_batches(read_table(spark, folder, "documents"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document: a score from 0 to 1, and 1 where it reaches 0.3.
 
     Texts that are null or empty are scored by the statistics of an empty text.
     """
-    documents = read_table(spark, folder, "documents")
+    documents = _documents(spark, folder)
     described = stored(documents.select("doc_id", text_statistics(F.col("text")).alias("statistics")), "text-statistics")
     model = fit_quality(stored(with_labels(described, read_table(spark, folder, "labels"), "quality"), "quality-sample"))
     return described.select(
@@ -41,7 +45,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     ``passages`` lists the toxic passages by word position. Empty and null texts have none.
     """
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    documents = _documents(spark, folder).select("doc_id", "text")
     model = fit_toxicity(stored(with_labels(documents, read_table(spark, folder, "labels"), "toxic"), "toxicity-sample"))
     return documents.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), find_toxicity(model, F.col("text")).alias("found"),
@@ -50,24 +54,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class, number of similar documents and number of copies of every document."""
-    return similar_documents(read_table(spark, folder, "documents"))
+    return similar_documents(_documents(spark, folder))
 
 
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the lines removed that stand, exactly or nearly, in an earlier place."""
-    return without_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return without_repeated_lines(_documents(spark, folder).select("doc_id", "text"))
 
 
 def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, one row per piece with its checksum."""
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = pack_documents(read_table(spark, folder, "documents"), ranks_file)
+    pieces = pack_documents(_documents(spark, folder), ranks_file)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the four basic kinds, and all spans."""
-    found = read_table(spark, folder, "documents").select("doc_id", find_personal_data(F.col("text")).alias("found"))
+    found = _documents(spark, folder).select("doc_id", find_personal_data(F.col("text")).alias("found"))
     basic = ("email", "ip", "card", "phone")
 
     def listed(spans: Column) -> Column:
@@ -83,7 +87,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and whether the quality rules keep it."""
-    documents = read_table(spark, folder, "documents")
+    documents = _documents(spark, folder)
     # The basic verdict below already covers these two.
     rest = {name: rule for name, rule in RULES.items() if name not in ("too few words", "repeated phrases")}
     order = order_rules(documents, rest)
@@ -108,12 +112,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Number of tokens of every document under the piece model."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return read_table(spark, folder, "documents").select("doc_id", token_count(F.col("text"), model_file).alias("n_tokens"))
+    return _documents(spark, folder).select("doc_id", token_count(F.col("text"), model_file).alias("n_tokens"))
 
 
 def piece_encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives back its text."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_documents(read_table(spark, folder, "documents"), model_file)
+    encoded = encode_documents(_documents(spark, folder), model_file)
     restored = decode_pieces(F.col("ids"), model_file) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "ids", restored.alias("restored"))

@@ -86,7 +86,7 @@ def _fingerprints(least_words: int):
             if found:
                 numbers, keys, blocks = map(np.concatenate, zip(*found, strict=True))
                 owners = np.repeat(batch["doc_id"].to_numpy(), [len(n) for n, _, _ in found])
-                yield pd.DataFrame({"doc_id": owners, "line_no": numbers, "line": keys, "blocks": list(blocks)})
+                yield pd.DataFrame({"doc_id": owners, "line_no": numbers, "line": keys, "blocks": pd.Series(list(blocks), dtype=object)})
 
     return lines
 
@@ -97,7 +97,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     Earlier means a smaller ``doc_id``, then a smaller line number. Lines of fewer than
     ``least_words`` words are never compared. Lines are told apart by 64-bit hashes. Within a block's bucket each line is compared
     with the bucket's first and last line, so a bucket of any size costs two comparisons a
-    line. Rows that repeat a ``doc_id`` are taken for one document.
+    line. Equal lines and lines that differ in short words are always found; of lines that
+    differ in one of sixty longer words, about seven in ten. Rows that repeat a ``doc_id`` are taken for one document.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     lines = stored(texts.mapInPandas(_fingerprints(least_words), "doc_id long, line_no int, line long, blocks array<int>"), "lines")
