@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.columns import in_small_batches
 from tidepool.llm.labelled import with_labels
 from tidepool.llm.packing import pack_documents
 from tidepool.llm.personal_data import redact_personal_data
@@ -32,6 +33,7 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier scores below 0.3."""
     statistics = text_statistics(F.col("text"))
+    docs = in_small_batches(docs)
     described = docs.select("doc_id", statistics.alias("statistics"))
     model = fit_quality(stored(with_labels(described, read_table(spark, sf_dir, "labels"), "quality"), "quality-sample"))
     return docs.where(quality_score(model, statistics) >= LEAST_QUALITY)
@@ -39,12 +41,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that stand in an earlier place, and documents made of nothing else."""
-    return _with_text(without_repeated_lines(docs, keep_emptied=False), F.col("text"))
+    return _with_text(without_repeated_lines(in_small_batches(docs), keep_emptied=False), F.col("text"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    kept = similar_documents(docs).where("doc_id = class_id").select("doc_id").distinct()
+    kept = similar_documents(in_small_batches(docs)).where("doc_id = class_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
 
@@ -55,7 +57,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token sequences for training, one row per piece of a document."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(in_small_batches(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
