@@ -40,7 +40,9 @@ def test_population_totals_in_key_order(spark, folder):
 
 def test_numbering_across_many_ranges(spark):
     folder = tables_dir("sf0.01")
-    got = tb.export_salary_rows(spark, folder, rows_per_range=37).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    got = tb.export_salary_rows(spark, folder).collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     same_rows(got, duck_rows(tb.EXPORT_SALARY_ROWS_SQL, folder))
 
 

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 KEYS = ["symbol", "trade_date"]
 
-# Exact decimal form used for sums of prices: the inputs have at most a few decimals, so
-# the sum is exact and independent of evaluation order; one rounding happens on division.
-PRICE_DECIMAL = "decimal(28,8)"
-
 
 def _date(c: str = "trade_date") -> Column:
     return F.to_date(F.col(c), "yyyy-MM-dd")
@@ -111,18 +107,16 @@ def max_close(bars: DataFrame, close: str = "close") -> DataFrame:
 def moving_average(bars: DataFrame, n: int = 50, value: str = "close") -> DataFrame:
     """Trailing mean over ``n`` rows (not days); only full windows are output.
 
-    A symbol with ``m`` bars gives ``max(0, m - n + 1)`` rows. The window sum is taken in
-    exact decimal arithmetic and divided once, so the result does not depend on the order
-    in which Spark adds the values.
+    A symbol with ``m`` bars gives ``max(0, m - n + 1)`` rows. Values are added in date
+    order, so the result does not depend on how the rows are partitioned.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
     w = _series()
-    total = F.sum(F.col(value).cast(PRICE_DECIMAL)).over(w.rowsBetween(1 - n, 0))
     scored = bars.select(
         "symbol",
         "trade_date",
-        (total.cast("double") / F.lit(n)).alias("mean"),
+        F.avg(F.col(value).cast("double")).over(w.rowsBetween(1 - n, 0)).alias("mean"),
         F.row_number().over(w).alias("rn"),
     )
     return scored.where(F.col("rn") >= n).select("symbol", _date().alias("end_date"), "mean")

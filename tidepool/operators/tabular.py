@@ -4,16 +4,14 @@ multi-source co-grouping, payroll and row numbering.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import stored
+
 from tidepool.functions.parsing import drop_trailing_cr, is_blank, is_integer, strip_white
 from tidepool.functions.tokens import split_all_fields, split_fields
 
-# Exact decimal form for money sums; see ``tidepool.operators.market.PRICE_DECIMAL``.
-MONEY_DECIMAL = "decimal(28,8)"
 
 
 def lines_with_field_containing(lines: DataFrame, needle: str, index: int = 19, min_fields: int = 20,
@@ -141,37 +139,23 @@ def cogroup_values(*sources: DataFrame, key: str = "state", value: str = "name")
 def payroll(employees: DataFrame, key: str = "department", value: str = "salary") -> DataFrame:
     """Total salary per department as stored (null departments form one group).
 
-    The sum is exact (decimal) and converted to double once, so it does not depend on the
-    order of addition; it is null when every salary of the group is null.
+    The sum is null when every salary of the group is null.
     """
-    return employees.groupBy(key).agg(F.sum(F.col(value).cast(MONEY_DECIMAL)).cast("double").alias("total"))
+    return employees.groupBy(key).agg(F.sum(F.col(value).cast("double")).alias("total"))
 
 
-def number_rows(df: DataFrame, order: str, name: str = "mapkey", rows_per_range: int = 1_000_000,
-                relative_error: float = 0.001) -> DataFrame:
+def number_rows(df: DataFrame, order: str, name: str = "mapkey") -> DataFrame:
     """Add the 0-based position of each row in ``order`` order, without gaps.
 
-    A single global window would put every row in one task. Instead the order column is
-    cut into ranges at approximate quantiles (a list whose length is the number of
-    ranges, so bounded by ``rows / rows_per_range``); each range is numbered by its own
-    window and shifted by the number of rows in the ranges before it. The quantiles only
-    balance the ranges: positions are exact whatever their accuracy.
+    The rows are sorted over all tasks and stored once with the number of their partition
+    and their place in it. A position is that place plus the rows of earlier partitions,
+    which are counted in a table of one row per partition.
     """
-    total = df.count()
-    ranges = max(1, math.ceil(total / rows_per_range))
-    cuts: list[float] = []
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = sorted(set(df.approxQuantile(order, probs, relative_error)))
-    if not cuts:
-        # One range of at most ``rows_per_range`` rows: a single ordered window suffices.
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(order)) - 1).cast("bigint"))
-    cut_array = F.array(*[F.lit(c) for c in cuts])
-    tagged = df.withColumn("_range", F.size(F.filter(cut_array, lambda c: c <= F.col(order))))
-    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One row per range: a bounded, broadcast-safe side of an equi-join.
-    joined = tagged.join(F.broadcast(offsets), "_range")
-    position = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(order)) - 1
-    return joined.withColumn(name, position.cast("bigint")).drop("_range", "_offset")
+    # Spark puts the partition into the upper bits of this id and the place into the lower 33.
+    placed = stored(df.orderBy(order).withColumn("_place", F.monotonically_increasing_id()), "numbered-rows")
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("_part", part).join(offsets, "_part").withColumn(name, position).drop("_part", "_offset", "_place")

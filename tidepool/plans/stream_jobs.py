@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from tidepool.session import scratch_path
 from tidepool.streaming import sentences as st
 
-TOPIC_TABLE = "sentences.parquet"
 ARCHIVE_RECORDS_PER_FILE = 1000
 DEFAULT_QUERIES = ["the", "the of", "a the a", "fox"]
 
 
+def _topic(tables: str) -> str:
+    """The table ``sentences``, be it one file or a folder; a stream's plain path can't be a file, a pattern can."""
+    return f"{tables.rstrip('/')}/sentences.parque[t]"
+
+
 def _run(query) -> None:
     query.awaitTermination()
 
@@ -71,7 +75,7 @@ def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
 def publish_sentences(spark: SparkSession, tables: str) -> DataFrame:
     """Every message of the sentence topic published once, keyed by category."""
     out, cp = _fresh(spark, "published")
-    run_publish_sentences(spark, tables, out, cp, name_glob=TOPIC_TABLE)
+    run_publish_sentences(spark, _topic(tables), out, cp)
     return spark.read.parquet(out)
 
 
@@ -83,7 +87,7 @@ SELECT key, value FROM (SELECT DISTINCT topic_partition, msg_offset, category AS
 def stream_sentence_words(spark: SparkSession, tables: str) -> DataFrame:
     """``(topic_partition, msg_offset, pos, word)`` for every token of every message."""
     out, cp = _fresh(spark, "sentence_words")
-    run_sentence_words(spark, tables, out, cp, name_glob=TOPIC_TABLE)
+    run_sentence_words(spark, _topic(tables), out, cp)
     return spark.read.parquet(out)
 
 
@@ -103,7 +107,7 @@ FROM t
 def running_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Running counts emitted at every occurrence (whitespace splitter)."""
     out, cp = _fresh(spark, "running_counts")
-    run_running_word_count(spark, tables, out, cp, "whitespace", name_glob=TOPIC_TABLE)
+    run_running_word_count(spark, _topic(tables), out, cp, "whitespace")
     return spark.read.parquet(out)
 
 
@@ -118,7 +122,7 @@ SELECT word, unnest(range(1, total + 1)) AS n FROM c
 def running_word_count_keep_empty(spark: SparkSession, tables: str) -> DataFrame:
     """Running counts emitted at every occurrence; every empty token is a word."""
     out, cp = _fresh(spark, "running_counts_empty")
-    run_running_word_count(spark, tables, out, cp, "keep_empty", name_glob=TOPIC_TABLE)
+    run_running_word_count(spark, _topic(tables), out, cp, "keep_empty")
     return spark.read.parquet(out)
 
 
@@ -132,7 +136,7 @@ SELECT word, unnest(range(1, total + 1)) AS n FROM c
 
 def _word_count_table(spark: SparkSession, tables: str) -> DataFrame:
     base = scratch_path(spark, "stream_word_counts")
-    run_stream_word_count(spark, tables, base + "/table", base + "/checkpoint", name_glob=TOPIC_TABLE)
+    run_stream_word_count(spark, _topic(tables), base + "/table", base + "/checkpoint")
     return st.read_counts(spark, base + "/table")
 
 
@@ -168,7 +172,7 @@ SELECT q.query, CAST(coalesce(hits.total, 0) AS BIGINT) AS total FROM q LEFT JOI
 def archive_sentence_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The archive of the sentence topic, read back as ``line`` rows."""
     out, cp = _fresh(spark, "archive")
-    run_archive_sentences(spark, tables, out, cp, name_glob=TOPIC_TABLE)
+    run_archive_sentences(spark, _topic(tables), out, cp)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 

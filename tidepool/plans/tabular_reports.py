@@ -117,10 +117,9 @@ SELECT department, CAST(sum(CAST(salary AS DECIMAL(28, 8))) AS DOUBLE) AS total
 """
 
 
-def export_salary_rows(spark: SparkSession, tables: str, rows_per_range: int = 1_000_000) -> DataFrame:
+def export_salary_rows(spark: SparkSession, tables: str) -> DataFrame:
     """``(department, salary, mapkey)`` with ``mapkey`` the 0-based position in id order."""
-    numbered = ops.number_rows(_staff(spark, tables).select("id", "department", "salary"), "id",
-                               rows_per_range=rows_per_range)
+    numbered = ops.number_rows(_staff(spark, tables).select("id", "department", "salary"), "id")
     return numbered.select("department", "salary", "mapkey")
 
 

@@ -1,6 +1,7 @@
 """Keyed target tables merged by "greatest order wins", stored as numbered snapshots.
 
-A target is a Parquet folder partitioned by ``snapshot``. A merge reads the newest
+A target is a folder of Parquet folders ``snapshot=N``, each of which counts only once Spark
+has put its ``_SUCCESS`` marker there, after all its files. A merge reads the newest
 snapshot, unions the incoming rows, keeps for every key the row with the greatest
 ordering columns and appends the result as the next snapshot. Because the winner is a
 maximum, merging is idempotent (replaying a batch changes nothing), commutative (batch
@@ -17,37 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _latest_number(target: str) -> int:
-    """Number of the newest committed snapshot (0 when there is none).
-
-    Spark publishes a partition folder only when its write job commits, so listing the
-    ``snapshot=N`` folders finds committed snapshots without reading any data.
-    """
+def _numbers(target: str) -> tuple[int, int]:
+    """Numbers of the newest complete snapshot and of the newest begun one (0: none)."""
     from pyarrow import fs
 
     filesystem, root = fs.FileSystem.from_uri(target)
-    info = filesystem.get_file_info(root)
-    if info.type != fs.FileType.Directory:
-        return 0
-    numbers = [
-        int(entry.base_name.split("=", 1)[1])
-        for entry in filesystem.get_file_info(fs.FileSelector(root, recursive=False))
-        if entry.type == fs.FileType.Directory and entry.base_name.startswith("snapshot=")
-    ]
-    return max(numbers, default=0)
+    if filesystem.get_file_info(root).type != fs.FileType.Directory:
+        return 0, 0
+    folders = [e.path for e in filesystem.get_file_info(fs.FileSelector(root)) if e.base_name.startswith("snapshot=")]
+    markers = filesystem.get_file_info([f"{path}/_SUCCESS" for path in folders])
+    begun = {int(path.rsplit("=", 1)[1]): marker.type == fs.FileType.File for path, marker in zip(folders, markers)}
+    return max((n for n, complete in begun.items() if complete), default=0), max(begun, default=0)
 
 
-def _current(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
-    number = _latest_number(target)
-    if number == 0:
-        return None, 0
-    table = spark.read.parquet(target).where(F.col("snapshot") == number).drop("snapshot")
-    return table, number
+def _current(spark: SparkSession, target: str) -> DataFrame | None:
+    number, _ = _numbers(target)
+    return spark.read.parquet(f"{target}/snapshot={number}") if number else None
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The newest snapshot of a merged target."""
-    current, number = _current(spark, target)
+    current = _current(spark, target)
     if current is None:
         raise FileNotFoundError(f"no snapshot in {target}")
     return current
@@ -58,10 +49,10 @@ def merge_greatest(spark: SparkSession, target: str, updates: DataFrame, keys: l
 
     Returns the new snapshot, read back from storage.
     """
-    current, number = _current(spark, target)
+    current = _current(spark, target)
     rows = updates if current is None else current.unionByName(updates.select(*current.columns))
     values = [c for c in rows.columns if c not in keys]
     best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_row"))
     merged = best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-    merged.withColumn("snapshot", F.lit(number + 1)).write.mode("append").partitionBy("snapshot").parquet(target)
+    merged.write.parquet(f"{target}/snapshot={_numbers(target)[1] + 1}")
     return read_snapshot(spark, target)

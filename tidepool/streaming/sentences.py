@@ -31,17 +31,19 @@ MESSAGE_KEY = ["topic_partition", "msg_offset"]
 # Largest run of consecutive counts emitted as one row before expansion; longer runs are
 # cut so that a very frequent word's output is spread over many tasks.
 RUN_CHUNK = 100_000
+FILES_PER_BATCH = 1000
 
 
 def read_topic(spark: SparkSession, folder: str, name_glob: str | None = None, max_files_per_trigger: int | None = None,
                schema: str = MESSAGE_SCHEMA) -> DataFrame:
-    """Stream the message files of ``folder`` (optionally only names matching ``name_glob``)."""
+    """Stream the message files of ``folder`` (optionally only names matching ``name_glob``).
+
+    A micro-batch takes at most ``max_files_per_trigger`` files, ``FILES_PER_BATCH`` unless given.
+    """
     reader = spark.readStream.schema(schema)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH).parquet(folder)
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -129,10 +131,10 @@ def running_counts(words: DataFrame) -> DataFrame:
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    # The runs are materialized as arrays by a projection (which also hands the shuffle
-    # Spark's own row format), spread by their first count, then expanded.
-    runs = runs.select("word", "first", F.sequence("first", "last").alias("counts"))
-    return runs.repartition(F.col("first")).select("word", F.explode("counts").alias("n"))
+    # The projection hands the shuffle Spark's own row format. Words spread the runs over
+    # tasks, and the first count spreads the runs of one word; they are expanded there.
+    runs = runs.select("word", "first", F.coalesce("last", "first").alias("last"))
+    return runs.repartition("word", "first").select("word", F.explode(F.sequence("first", "last")).alias("n"))
 
 
 def word_counts(words: DataFrame) -> DataFrame:
