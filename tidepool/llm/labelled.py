@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +35,8 @@ def isotonic(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     Without any training row the curve is the constant one half.
     """
+    from pyspark.ml.regression import IsotonicRegression  # large, and of no use to Python workers
+
     rows = scored.select(F.col("raw").cast("double"), "label")
     if rows.isEmpty():
         return np.array([0.0]), np.array([0.5])

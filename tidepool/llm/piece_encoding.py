@@ -121,7 +121,9 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     blocks = max(1, round(total / BLOCK_CHARS))
     dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")).repartition(blocks, "block")
     marked = F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))
-    found = F.regexp_extract_all(F.when(F.length("text") > 0, marked), F.lit(WORD.pattern), F.lit(0))
+    # Reading doc_id here too makes both uses of the shuffle alike, so that it runs once.
+    written = F.length(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")) > 0
+    found = F.regexp_extract_all(F.when(written, marked), F.lit(WORD.pattern), F.lit(0))
     words = encode_words(dealt.select(F.col("block").alias("words_of"), F.explode(found).alias("word")).distinct(), model)
     return dealt.groupBy("block").cogroup(words.groupBy("words_of")).applyInPandas(_assembled, "doc_id long, text string, ids array<int>")
 
