@@ -98,7 +98,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     ``least_words`` words are never compared. Lines are told apart by 64-bit hashes. Within a block's bucket each line is compared
     with the bucket's first and last line, so a bucket of any size costs two comparisons a
     line. Equal lines and lines that differ in short words are always found; of lines that
-    differ in one of sixty longer words, about seven in ten. Rows that repeat a ``doc_id`` are taken for one document.
+    differ in one of sixty longer words, an expected seven in ten. Rows that repeat a ``doc_id``
+    are taken for one document.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     lines = stored(texts.mapInPandas(_fingerprints(least_words), "doc_id long, line_no int, line long, blocks array<int>"), "lines")
