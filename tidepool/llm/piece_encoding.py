@@ -11,7 +11,7 @@ import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.columns import bound
@@ -19,6 +19,7 @@ from tidepool.llm.pieces import SPACE, PieceModel, load_pieces
 from tidepool.llm.token_counts import WORD
 
 BLOCK_CHARS = 8_000_000
+WORDS_IN_MEMORY = 300_000
 CUT, JOINED = "\x01", "\x00"
 
 
@@ -30,27 +31,43 @@ def _is_cut(cuts: Column, at: Column) -> Column:
     return F.substring(cuts, at + 1, 1) == F.lit(CUT).cast("binary")
 
 
+def _start(edge: Column) -> Column:
+    return F.shiftright(edge, 8).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+
+
+def _size(edge: Column) -> Column:
+    return edge.bitwiseAND(F.lit(0xFF)).cast("int")
+
+
+def _rank(edge: Column) -> Column:
+    return F.shiftright(edge, 40).cast("int")
+
+
+def _table(values: list, kind: str) -> Column:
+    """A constant array, parsed once when the query is planned."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
 def _merged(edges: Column, size: Column) -> Column:
     """Cuts of a merge model: edges join, best score first, where both ends are still cuts."""
-    ranked = F.array_sort(F.transform(F.filter(edges, lambda e: e["size"] > 1), lambda e: F.struct(
-        (-e["score"]).alias("rank"), e["start"].alias("start"), e["size"].alias("size"))))
+    ranked = F.sort_array(F.filter(edges, lambda e: _size(e) > 1))
 
     def join(cuts: Column, e: Column) -> Column:
-        inner = e["size"] - 1
-        return F.when(_is_cut(cuts, e["start"]) & _is_cut(cuts, e["start"] + e["size"]), F.overlay(
-            cuts, _flags(JOINED, inner), e["start"] + 2, inner)).otherwise(cuts)
+        inner = _size(e) - 1
+        return F.when(_is_cut(cuts, _start(e)) & _is_cut(cuts, _start(e) + _size(e)), F.overlay(
+            cuts, _flags(JOINED, inner), _start(e) + 2, inner)).otherwise(cuts)
 
     return F.aggregate(ranked, _flags(CUT, size + 1), join)
 
 
-def _viterbi(edges: Column, size: Column) -> Column:
+def _viterbi(edges: Column, size: Column, scores: Column) -> Column:
     """Cuts of a unigram model: the path through the lattice with the largest sum of scores.
 
     Edges come ordered by their ends, so the best way to each position is settled before an
     edge leaves it. The way back from the end then marks the cuts.
     """
     ordered = F.array_sort(F.transform(edges, lambda e: F.struct(
-        (e["start"] + e["size"]).alias("end"), e["start"].alias("start"), e["score"].alias("score"))))
+        (_start(e) + _size(e)).alias("end"), _start(e).alias("start"), F.get(scores, _rank(e)).alias("score"))))
     way = "array<struct<score:double,start:int>>"
 
     def step(best: Column, e: Column) -> Column:
@@ -71,32 +88,46 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``words`` with ``ids``, the piece ids of each distinct row's ``word`` (spaces written as ``▁``).
 
     The piece table is as large as the vocabulary, so it is broadcast, and the lattice edges
-    of a word are never shuffled if ``words`` is partitioned by some of its columns.
+    of a word are never shuffled if ``words`` is partitioned by some of its columns. An edge
+    is one number: its piece's rank by score (equal scores: by id), its start and its size.
     """
-    spark = words.sparkSession
-    pieces = spark.createDataFrame(
-        pd.DataFrame({"piece": list(model.ids), "id": list(model.ids.values()), "score": [model.scores[p] for p in model.ids]}),
-        "piece string, id int, score double")
+    if model.longest > 0xFF:
+        raise ValueError("pieces of more than 255 characters are not supported")
+    ranked = sorted(model.ids, key=lambda piece: (-model.scores[piece], model.ids[piece]))
+    unknown = len(ranked)
+    pieces = words.sparkSession.createDataFrame(
+        pd.DataFrame({"piece": ranked, "rank": range(unknown)}), "piece string, rank long")
     keys = [F.col(c) for c in words.columns]
     n = F.length("word")
     spans = words.select(*keys, F.explode(F.sequence(F.lit(0), n - 1)).alias("start")).select(
         *keys, "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), n - F.col("start")))).alias("size"))
+    edge = F.shiftleft(F.coalesce("rank", F.lit(unknown).cast("long")), 40) + F.shiftleft(F.col("start").cast("long"), 8) + F.col("size")
     edges = (
         spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
-        .join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
-        .groupBy(*keys).agg(F.collect_list(F.struct("start", "size", "id", F.coalesce("score", F.lit(model.unknown_score)).alias("score"))).alias("edges"))
+        .join(F.broadcast(pieces), "piece", "left").where("rank is not null or size = 1")
+        .select(*keys, edge.alias("edge")).groupBy(*keys).agg(F.collect_list("edge").alias("edges"))
     )
-    cuts = (_viterbi if model.unigram else _merged)(F.col("edges"), n)
-    inner = lambda e: F.substring(F.col("cuts"), e["start"] + 2, e["size"]) == F.concat(_flags(JOINED, e["size"] - 1), F.lit(CUT).cast("binary"))
-    chosen = F.array_sort(F.filter("edges", lambda e: _is_cut(F.col("cuts"), e["start"]) & inner(e)))
-    first = F.lit(model.byte_ids[0])
+    if model.unigram:
+        cuts = _viterbi(F.col("edges"), n, _table([model.scores[p] for p in ranked] + [model.unknown_score], "double"))
+    else:
+        cuts = _merged(F.col("edges"), n)
+
+    def is_piece(cuts: Column, e: Column) -> Column:
+        span = F.substring(cuts, _start(e) + 1, _size(e) + 1)
+        return span == F.concat(F.lit(CUT).cast("binary"), _flags(JOINED, _size(e) - 1), F.lit(CUT).cast("binary"))
+
+    # In the order of their starts: the start in front, the rank behind it.
+    chosen = bound(cuts, lambda c: F.sort_array(F.transform(
+        F.filter("edges", lambda e: is_piece(c, e)), lambda e: F.shiftleft(_start(e).cast("long"), 31) + _rank(e))))
+    numbers, first = _table([model.ids[p] for p in ranked], "int"), F.lit(model.byte_ids[0])
 
     def ids(e: Column) -> Column:
-        char = F.encode(F.substring(F.col("word"), e["start"] + 1, F.lit(1)), "UTF-8")
+        start, rank = F.shiftright(e, 31).cast("int"), e.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+        char = F.encode(F.substring(F.col("word"), start + 1, F.lit(1)), "UTF-8")
         raw = F.transform(F.sequence(F.lit(1), F.octet_length(char)), lambda i: F.conv(F.hex(F.substring(char, i, F.lit(1))), 16, 10).cast("int") + first)
-        return F.when(e["id"].isNull(), raw).otherwise(F.array(e["id"]))
+        return F.when(rank == unknown, raw).otherwise(F.array(F.get(numbers, rank)))
 
-    return edges.withColumn("cuts", cuts).select(*keys, F.flatten(F.transform(chosen, ids)).alias("ids"))
+    return edges.select(*keys, F.flatten(F.transform(chosen, ids)).alias("ids"))
 
 
 def _assembled(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
@@ -109,6 +140,17 @@ def _assembled(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
     return documents[["doc_id", "text"]].assign(ids=pd.Series(out, dtype=object))
 
 
+def encoding_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application that groups the edges of a block's words in memory.
+
+    Spark sorts, and spills, a grouping into lists from 128 keys on. Here it does so from
+    300,000 words on, whose edges take some 150 MB; other sessions keep their setting.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", WORDS_IN_MEMORY)
+    return session
+
+
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, ``text`` and the piece ``ids`` of every row; null and empty texts have none.
 

@@ -12,7 +12,7 @@ from tidepool.llm.labelled import is_held_out, with_labels
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.packing import pack_documents
 from tidepool.llm.personal_data import find_personal_data
-from tidepool.llm.piece_encoding import decode_pieces, encode_documents
+from tidepool.llm.piece_encoding import decode_pieces, encode_documents, encoding_session
 from tidepool.llm.quality import fit_quality, quality_score, text_statistics
 from tidepool.llm.quality_rules import RULES, first_failed_rule, order_rules, repeated_lines_count, repeated_words, symbol_count, text_words
 from tidepool.llm.repeated_lines import without_repeated_lines
@@ -118,6 +118,6 @@ def document_token_counts(spark: SparkSession, folder: str, model_file: str | No
 def piece_encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives back its text."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_documents(_documents(spark, folder), model_file)
+    encoded = encode_documents(_documents(encoding_session(spark), folder), model_file)
     restored = decode_pieces(F.col("ids"), model_file) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "ids", restored.alias("restored"))
