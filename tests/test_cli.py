@@ -156,4 +156,11 @@ def test_pack_and_routed_export_jobs(spark, capsys):
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["files"] == 3
     routed = _out()
     assert cli.main(["dividend_change_routed_export", "--tables", SF, "--output", routed]) == 0
-    assert {name for name in os.listdir(routed) if not name.startswith(("_", "."))} <= {"route=pos", "route=neg"}
+    assert {name for name in os.listdir(routed) if not name.startswith(("_", "."))} <= {"pos", "neg"}
+
+
+def test_visitor_report_is_written_in_order(spark):
+    out = _out()
+    assert cli.main(["visitor_report", "--tables", SF, "--output", out]) == 0
+    expected = [r.line for r in tb.visitor_report(spark, SF).orderBy("position").collect()]
+    assert expected and _part_lines(out) == [expected]

@@ -182,3 +182,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     same_rows(few, mr.moving_average_50(spark, folder).collect())
+
+
+def test_yield_looks_back_to_the_last_bar(spark):
+    bars = spark.createDataFrame(
+        [("A", "2020-01-03", 20.0), ("A", "2020-01-06", 25.0), ("A", "2020-01-07", 0.0)], "symbol string, trade_date string, close double")
+    paid = [("A", "2020-01-02", 0.1, 1), ("A", "2020-01-05", 0.4, 1), ("A", "2020-01-05", 0.5, 2), ("A", "2020-01-06", 0.5, 1),
+            ("A", "2020-01-08", 0.5, 1), ("B", "2020-01-06", 0.0, 1)]
+    events = spark.createDataFrame(paid, "symbol string, trade_date string, dividend double, recorded_at int")
+    got = {(r.symbol, str(r.trade_date)): (r.dividend, r.close, r.dividend_yield) for r in ops.dividend_yields(bars, events).collect()}
+    assert got == {
+        ("A", "2020-01-02"): (0.1, None, None), ("A", "2020-01-05"): (0.5, 20.0, 0.025), ("A", "2020-01-06"): (0.5, 25.0, 0.02),
+        ("A", "2020-01-08"): (0.5, 0.0, None), ("B", "2020-01-06"): (0.0, None, None)}

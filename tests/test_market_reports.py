@@ -20,6 +20,8 @@ CASES = [
     (mr.on_balance_volume, mr.ON_BALANCE_VOLUME_SQL),
     (mr.peak_close_window, mr.PEAK_CLOSE_WINDOW_SQL),
     (mr.money_flow, mr.MONEY_FLOW_SQL),
+    (mr.monthly_price_bars, mr.MONTHLY_PRICE_BARS_SQL),
+    (mr.dividend_yields, mr.DIVIDEND_YIELDS_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import market as ops
 from tidepool.operators import text as text_ops
-from tidepool.operators.sketch import build_key_sketch, filter_by_sketch, save_sketch
+from tidepool.operators.sketch import build_key_sketch, filter_by_sketch, key_positions, save_sketch
 from tests.test_market_cases import exact_changes_by_loop
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -30,8 +30,9 @@ def test_sketch_keeps_every_member(spark, members, probes, bits, hashes):
     save_sketch(build_key_sketch(member_df, ["symbol", "trade_date"], bits, hashes), path)
     passed = {tuple(r) for r in filter_by_sketch(spark, probe_df, ["symbol", "trade_date"], path).collect()}
     assert {(s, f"2020-01-{d:02d}") for s, d in members} <= passed
-    joined = {tuple(r) for r in filter_by_sketch(spark, probe_df, ["symbol", "trade_date"], path, 0).collect()}
-    assert joined == passed
+    added = member_df.select(F.explode(key_positions([F.col("symbol"), F.col("trade_date")], bits, hashes))).collect()
+    asked = probe_df.select("*", key_positions([F.col("symbol"), F.col("trade_date")], bits, hashes).alias("at")).collect()
+    assert passed == {(r.symbol, r.trade_date) for r in asked if {(p,) for p in r["at"]} <= {tuple(a) for a in added}}
 
 
 @SETTINGS

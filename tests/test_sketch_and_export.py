@@ -7,9 +7,8 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
-from tidepool.operators.sketch import build_key_sketch, false_positive_rate, load_sketch, save_sketch
+from tidepool.operators.sketch import build_key_sketch, false_positive_rate, filter_by_sketch, save_sketch
 from tidepool.plans import export_jobs as ex
 from tidepool.plans import market_reports as mr
 from tidepool.plans import sketch_jobs as sk
@@ -55,9 +54,8 @@ def test_sketch_of_nothing_passes_nothing(spark):
     empty = spark.createDataFrame([], "symbol string, trade_date string")
     path = tempfile.mkdtemp(prefix="empty-sketch-") + "/s"
     save_sketch(build_key_sketch(empty, ["symbol", "trade_date"], 640, 3), path)
-    sketch = load_sketch(spark, path)
     probe = spark.createDataFrame([("A", "2020-01-01")], "symbol string, trade_date string")
-    assert probe.where(sketch.contains([F.col("symbol"), F.col("trade_date")])).count() == 0
+    assert filter_by_sketch(spark, probe, ["symbol", "trade_date"], path).count() == 0
 
 
 def test_routed_export_layout(spark):
@@ -69,9 +67,10 @@ def test_routed_export_layout(spark):
     rows = {(r.symbol, r.trade_date, r.change): (r.route, r.shard) for r in changes.collect()}
     seen = 0
     for route in os.listdir(out):
-        if not route.startswith("route="):
-            continue
+        assert route in ("pos", "neg")
         for shard in os.listdir(os.path.join(out, route)):
+            if not shard.startswith("shard="):
+                continue
             texts = [n for n in os.listdir(os.path.join(out, route, shard)) if n.startswith("part-")]
             assert len(texts) == 1
             lines = open(os.path.join(out, route, shard, texts[0])).read().splitlines()
@@ -80,7 +79,7 @@ def test_routed_export_layout(spark):
             for ln in lines:
                 sym, day, change = ln.split("\t")
                 match = [v for k, v in rows.items() if k[0] == sym and str(k[1]) == day]
-                assert match and match[0] == (route.split("=")[1], int(shard.split("=")[1]))
+                assert match and match[0] == (route, int(shard.split("=")[1]))
                 seen += 1
     assert seen == len(rows)
     assert all((c > 0) == (r == "pos") for (_, _, c), (r, _) in rows.items())
@@ -101,17 +100,17 @@ def test_pack_keeps_every_file(spark):
     assert {r.filename: bytes(r.contents) for r in packed.collect()} == files
 
 
-def test_large_sketches_are_applied_by_join(spark):
-    from tidepool.operators.sketch import filter_by_sketch
-
+@pytest.mark.parametrize("bits", [2000, 50_000_000])
+def test_sketches_of_any_size_keep_every_key(spark, bits):
     folder = tables_dir("sf0.01")
     events = spark.read.parquet(f"{folder}/dividend_events.parquet")
     quotes = spark.read.parquet(f"{folder}/quotes.parquet").dropDuplicates(["symbol", "trade_date"])
     path = tempfile.mkdtemp(prefix="join-sketch-") + "/s"
-    save_sketch(build_key_sketch(events, ["symbol", "trade_date"], 2000, 3), path)
+    save_sketch(build_key_sketch(events, ["symbol", "trade_date"], bits, 3), path)
     keys = ["symbol", "trade_date"]
-    embedded = filter_by_sketch(spark, quotes, keys, path).select(*keys).collect()
-    joined = filter_by_sketch(spark, quotes, keys, path, max_embedded_words=0).select(*keys).collect()
-    assert sorted(embedded) == sorted(joined)
+    passed = filter_by_sketch(spark, quotes, keys, path).select(*keys).collect()
     exact = quotes.join(events.select(*keys), keys, "left_semi").select(*keys).collect()
-    assert set(exact) <= set(joined)
+    assert set(exact) <= set(passed)
+    assert len(passed) == len(set(passed))
+    if bits > 2000:
+        assert len(passed) <= len(exact) + 2

@@ -17,6 +17,8 @@ CASES = [
     (tb.state_cogroup, tb.STATE_COGROUP_SQL),
     (tb.department_payroll, tb.DEPARTMENT_PAYROLL_SQL),
     (tb.export_salary_rows, tb.EXPORT_SALARY_ROWS_SQL),
+    (tb.state_name_counts, tb.STATE_NAME_COUNTS_SQL),
+    (tb.visitor_report, tb.VISITOR_REPORT_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tidepool.functions import tokens as tk
+from tidepool.operators import text as ops
 from tidepool.plans import text_reports as tr
 from tests.conftest import duck_rows, odd_dir, same_rows, tables_dir
 
@@ -24,6 +25,8 @@ CASES = [
     (tr.document_term_totals, tr.DOCUMENT_TERM_TOTALS_SQL),
     (tr.document_frequency, tr.DOCUMENT_FREQUENCY_SQL),
     (tr.tf_idf_scores, tr.TF_IDF_SCORES_SQL),
+    (tr.document_keywords, tr.DOCUMENT_KEYWORDS_SQL),
+    (tr.log_error_records, tr.LOG_ERROR_RECORDS_SQL),
 ]
 
 
@@ -124,8 +127,6 @@ def test_tf_idf_hand_case(spark):
     docs = spark.createDataFrame(
         [("d1", b"I see the fox"), ("d2", b"fox 9x a_b"), ("d3", b"the")], "filename string, contents binary"
     )
-    from tidepool.operators import text as ops
-
     scores = {(r.term, r.doc): r.score for r in ops.tf_idf(ops.term_counts(docs), 3).collect()}
     assert round(scores[("i", "d1")], 8) == 0.15904042
     assert round(scores[("see", "d1")], 8) == 0.15904042
@@ -135,16 +136,12 @@ def test_tf_idf_hand_case(spark):
 
 
 def test_inverted_index_hand_case(spark):
-    from tidepool.operators import text as ops
-
     lines = spark.createDataFrame([("u1,x,y",), ("u1,x",), ("u2",)], "line string")
     got = {r.term: r.urls for r in ops.inverted_index(ops.keyword_postings(lines)).collect()}
     assert got == {"x": ["u1", "u1"], "y": ["u1"]}
 
 
 def test_log_search_repeats_per_token(spark):
-    from tidepool.operators import text as ops
-
     # A made-up log line.
     lines = spark.createDataFrame([("2020-01-01 00:00:00 WARN disk disk0",), ("disk",)], "line string")
     many = ops.search_lines(lines, "disk").collect()
@@ -169,3 +166,13 @@ def test_stemmed_counts_match_python(spark, folder):
                 expected[stem(w)] += 1
     got = {r.stem: r.n for r in tr.stemmed_word_count(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_log_records_join_their_lines(spark):
+    # Made-up log lines: a banner, a trace, a time that does not exist and a repeated line.
+    lines = ["banner", "2026-02-02 10:00:00,001 ERROR a.B:  lost", "x.Lost: gone", "\tat a.B", "", "2026-02-02 25:00:00,001 INFO no start",
+             "2026-02-02 09:00:00,000 INFO a.B: fine", "tail", "2026-02-02 10:00:01,000 FATAL a.B: end"]
+    rows = [("h", "f", i, line) for i, line in enumerate(lines, 1)]
+    df = spark.createDataFrame(rows + rows[2:3], "host string, file_name string, line_no long, line string")
+    got = sorted((r.line_no, r.level, r.message, r.exception, r.more_lines) for r in ops.log_records(df).collect())
+    assert got == [(2, "ERROR", "a.B:  lost", "x.Lost: gone", 4), (9, "FATAL", "a.B: end", None, 0)]

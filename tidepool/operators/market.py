@@ -54,7 +54,7 @@ def prices_on_dividend_days(bars: DataFrame, dividend_events: DataFrame, symbol:
     if symbol is not None:
         bars = bars.where(F.col("symbol") == symbol)
         dividend_events = dividend_events.where(F.col("symbol") == symbol)
-    kept = bars.join(dividend_events.select(*KEYS), KEYS, "left_semi")
+    kept = bars.join(dividend_events.select(*KEYS).distinct(), KEYS, "left_semi")
     return kept.select("symbol", _date().alias("trade_date"), "close")
 
 
@@ -67,16 +67,15 @@ def prices_with_dividends(bars: DataFrame, dividend_events: DataFrame) -> DataFr
 
 
 def _bars_with_dividend(bars: DataFrame, dividend_events: DataFrame) -> DataFrame:
-    return bars.select("symbol", "trade_date", "high", "low").join(
-        _dividends_by_key(dividend_events), KEYS, "left"
-    )
+    """One row per symbol and date, however often a bar is repeated, with its dividend or null."""
+    days = bars.groupBy(*KEYS).agg(F.max("high").alias("high"), F.min("low").alias("low"))
+    return days.join(_dividends_by_key(dividend_events), KEYS, "left")
 
 
 def yearly_stock_summary(bars: DataFrame, dividend_events: DataFrame) -> DataFrame:
     """Per symbol and calendar year: highest high, lowest low, largest dividend (0.0 if none).
 
-    Max and min ignore repeated bars, so ``bars`` need not be de-duplicated; the aggregate
-    is partial on the map side.
+    ``bars`` need not be de-duplicated: repeated ones are merged before the join.
     """
     joined = _bars_with_dividend(bars, dividend_events)
     return joined.groupBy("symbol", F.year(_date()).cast("int").alias("year")).agg(
@@ -156,6 +155,39 @@ def peak_window(bars: DataFrame, n: int = 4) -> DataFrame:
     )
 
 
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """Open, high, low, close, volume and number of bars per symbol and calendar month.
+
+    Open and close are those of the first and the last bar, even where they are null.
+    """
+    return bars.groupBy("symbol", F.trunc(_date(), "month").alias("month")).agg(
+        F.min_by("open", "trade_date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "trade_date").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+
+
+def dividend_yields(bars: DataFrame, dividend_events: DataFrame) -> DataFrame:
+    """Each (latest) dividend with the last close known on its date, and their ratio.
+
+    Bars and dividends form one series per symbol, in which a dividend looks back to the
+    nearest bar, so no pairs of dates are formed. Without an earlier bar the close is null.
+    """
+    bar = F.struct(F.col("trade_date").alias("bar_date"), "close")
+    series = bars.select(*KEYS, F.lit(None).cast("double").alias("dividend"), bar.alias("bar")).unionByName(
+        _dividends_by_key(dividend_events).withColumn("is_dividend", F.lit(True)), allowMissingColumns=True)
+    # Nulls come first, so a bar stands before the dividend of its own day.
+    so_far = Window.partitionBy("symbol").orderBy("trade_date", "is_dividend").rowsBetween(Window.unboundedPreceding, 0)
+    known = series.withColumn("bar", F.last("bar", ignorenulls=True).over(so_far)).where("is_dividend")
+    return known.select(
+        "symbol", _date().alias("trade_date"), "dividend", _date("bar.bar_date").alias("bar_date"), "bar.close",
+        (F.col("dividend") / F.nullif(F.col("bar.close"), F.lit(0.0))).alias("dividend_yield"),
+    )
+
+
 def dividend_changes(dividend_events: DataFrame, eps: float = 1e-6) -> DataFrame:
     """Change of each (latest) dividend from the previous dividend date of its symbol.
 

@@ -5,26 +5,20 @@ positions are folded into 64-bit words with a ``bit_or`` aggregate keyed by word
 The aggregate is partial on the map side, so each task ships at most ``bits / 64`` words
 and the saved sketch has at most that many rows, whatever the input size.
 
-Applying: when the sketch is small enough (its size is fixed by ``bits`` and checked
-against ``MAX_EMBEDDED_WORDS``), the saved words are read once and embedded in the filter
-expression as a constant array; the membership test is then a JVM-side ``forall`` over
-the key's positions, with no shuffle and no Python. A larger sketch is applied as a join
-instead: the distinct keys' positions are joined with the saved words by word index and
-the keys whose bits are all set are semi-joined back.
+Applying: for each hash function, rows are semi-joined with the saved words on the word
+index, where the row's bit must be set. Spark broadcasts the words while they are small
+and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BITS = 10000
 DEFAULT_HASHES = 2
-# Largest sketch (in 64-bit words) embedded in a filter expression: 4 Mbit.
-MAX_EMBEDDED_WORDS = 1 << 16
 
 
 def key_positions(keys: list[Column], bits: int, hashes: int) -> Column:
@@ -51,69 +45,19 @@ def save_sketch(sketch: DataFrame, path: str) -> None:
     sketch.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-@dataclass(frozen=True)
-class KeySketch:
-    words: tuple[int, ...]
-    bits: int
-    hashes: int
-
-    def contains(self, keys: list[Column]) -> Column:
-        """Column test: true for every key that was added, and for some others."""
-        table = F.array(*[F.lit(w).cast("long") for w in self.words])
-        positions = key_positions(keys, self.bits, self.hashes)
-        return F.forall(
-            positions,
-            lambda p: F.getbit(F.element_at(table, (p / 64).cast("int") + 1), (p % 64).cast("int")) == 1,
-        )
-
-
-def _read_words(spark: SparkSession, path: str, cap: int) -> list:
-    """At most ``cap + 1`` rows of a saved sketch: enough to tell whether it fits ``cap``."""
-    rows = spark.read.parquet(path).limit(cap + 1).collect()
-    if not rows:
+def filter_by_sketch(spark: SparkSession, df: DataFrame, keys: list[str], path: str) -> DataFrame:
+    """Rows of ``df`` whose key passes the saved sketch at ``path``: every added key, and some others."""
+    sketch = spark.read.parquet(path)
+    made = sketch.select("bits", "hashes").first()
+    if made is None:
         raise ValueError(f"empty sketch at {path}")
-    return rows
-
-
-def _embed(rows: list, path: str) -> KeySketch:
-    bits, hashes = int(rows[0]["bits"]), int(rows[0]["hashes"])
-    size = math.ceil(bits / 64)
-    if len(rows) > size:
-        raise ValueError(f"sketch at {path} has {len(rows)} words for {bits} bits")
-    words = [0] * size
-    for r in rows:
-        words[int(r["word_index"])] = int(r["word"])
-    return KeySketch(tuple(words), bits, hashes)
-
-
-def load_sketch(spark: SparkSession, path: str) -> KeySketch:
-    """Read a saved sketch into the driver; at most ``MAX_EMBEDDED_WORDS`` words are read."""
-    rows = _read_words(spark, path, MAX_EMBEDDED_WORDS)
-    if len(rows) > MAX_EMBEDDED_WORDS or math.ceil(int(rows[0]["bits"]) / 64) > MAX_EMBEDDED_WORDS:
-        raise ValueError(f"sketch at {path} is too large to embed; apply it by join")
-    return _embed(rows, path)
-
-
-def filter_by_sketch(spark: SparkSession, df: DataFrame, keys: list[str], path: str,
-                     max_embedded_words: int = MAX_EMBEDDED_WORDS) -> DataFrame:
-    """Rows of ``df`` whose key passes the saved sketch at ``path``.
-
-    At most ``max_embedded_words + 1`` sketch rows reach the driver: a sketch that fits is
-    embedded in the filter, a larger one is applied by join.
-    """
-    rows = _read_words(spark, path, max_embedded_words)
-    bits, hashes = int(rows[0]["bits"]), int(rows[0]["hashes"])
-    if len(rows) <= max_embedded_words and math.ceil(bits / 64) <= max_embedded_words:
-        return df.where(_embed(rows, path).contains([F.col(k) for k in keys]))
-    words = spark.read.parquet(path).select("word_index", "word")
-    distinct_keys = df.select(*keys).distinct()
-    positions = distinct_keys.select(
-        *keys, F.explode(key_positions([F.col(k) for k in keys], bits, hashes)).alias("_pos")
-    )
-    probed = positions.join(words, (F.col("_pos") / 64).cast("int") == F.col("word_index"), "left")
-    is_set = F.coalesce(F.getbit(F.col("word"), (F.col("_pos") % 64).cast("int")) == 1, F.lit(False))
-    passing = probed.groupBy(*keys).agg(F.count_if(is_set).alias("_set")).where(F.col("_set") == hashes)
-    return df.join(passing.select(*keys), keys, "left_semi")
+    words = sketch.select(F.col("word_index").alias("_index"), F.col("word").alias("_word"))
+    positions = key_positions([F.col(k) for k in keys], made["bits"], made["hashes"])
+    for i in range(made["hashes"]):
+        at = F.get(positions, i)
+        is_set = F.getbit("_word", (at % 64).cast("int")) == 1
+        df = df.join(words, ((at / 64).cast("int") == F.col("_index")) & is_set, "left_semi")
+    return df
 
 
 def false_positive_rate(distinct_keys: int, bits: int, hashes: int) -> float:

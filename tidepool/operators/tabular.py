@@ -159,3 +159,20 @@ def number_rows(df: DataFrame, order: str, name: str = "mapkey") -> DataFrame:
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
     return placed.withColumn("_part", part).join(offsets, "_part").withColumn(name, position).drop("_part", "_offset", "_place")
+
+
+def value_counts(*sources: DataFrame, key: str = "state", value: str = "name") -> DataFrame:
+    """``(key, value, n)``: in how many rows of all sources together each pair occurs."""
+    union = union_sources(*[source.select(key, value) for source in sources])
+    return union.groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
+
+
+def report_lines(top: DataFrame, width: int = 35) -> DataFrame:
+    """``(position, line)`` of a short list of names and counts, most first, ties by name.
+
+    Each name is filled up with spaces to ``width`` characters, never cut, and followed by
+    its count. ``top`` holds a few rows only, as ``top_k`` returns them.
+    """
+    position = F.row_number().over(Window.orderBy(F.col("n").desc(), "name"))
+    filled = F.concat("name", F.repeat(F.lit(" "), F.lit(width) - F.length("name")), F.col("n").cast("string"))
+    return top.select(position.alias("position"), filled.alias("line"))

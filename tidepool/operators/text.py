@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.porter import stem_column
 from tidepool.functions.text import STOP_WORDS, analyzed_words, kept_terms
+from tidepool.session import stored
 from tidepool.functions.tokens import (
     BLANKS_SPACE_TAB_FF_VT,
     decode_utf8,
@@ -169,18 +170,50 @@ def tf_idf(counts: DataFrame, total_docs: int) -> DataFrame:
 
     ``total_docs`` (N) counts every document, including those with no kept term. A term
     found in every document scores 0 and is kept. Document frequency is an aggregate
-    joined back by term rather than a window over terms, so a term found in most documents
-    is handled by the join (and split by adaptive skew handling) instead of one task.
+    stored and joined back by term. Adaptive execution splits a term found in most documents
+    over several tasks, which it could not do next to an aggregate.
     ``counts`` is used twice; pass a materialized table (see ``materialized_term_counts``)
     so the corpus is tokenized once.
     """
     totals = document_totals(counts)
-    freq = document_frequency(counts)
+    freq = stored(document_frequency(counts), "document_frequency")
     scored = totals.join(freq, "term")
     score = (F.col("n") / F.col("doc_total")) * F.log10(F.lit(float(total_docs)) / F.col("df"))
     return scored.select("term", "doc", score.alias("score"))
 
 
+def document_keywords(scores: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` terms of each document with the largest scores, rounded to eight decimals, ties by term."""
+    rounded = scores.select("doc", "term", F.round("score", 8).alias("score"))
+    position = F.row_number().over(Window.partitionBy("doc").orderBy(F.col("score").desc(), "term"))
+    return rounded.select("doc", position.alias("position"), "term", "score").where(F.col("position") <= k)
+
+
+RECORD_START = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} [A-Z]+ "
+
+
+def log_records(lines: DataFrame, levels: tuple[str, ...] = ("ERROR", "FATAL")) -> DataFrame:
+    """Records of these levels, put together from the physical lines of each log file.
+
+    A record starts at a line with a valid time and a level; the lines up to the next start
+    belong to it. ``exception`` is its second line and ``more_lines`` counts those after the
+    first. Lines before a file's first start, and repeated lines, are left out.
+    """
+    time = F.replace(F.substring("line", 1, 23), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
+    starts = F.col("line").rlike(RECORD_START) & time.isNotNull()
+    so_far = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    placed = lines.dropDuplicates(["file_name", "line_no"]).select(
+        "host", "file_name", "line_no", "line", F.max(F.when(starts, F.col("line_no"))).over(so_far).alias("first_no"))
+    later = F.when(F.col("line_no") > F.col("first_no"), F.col("line_no"))
+    records = placed.where("first_no is not null").groupBy("file_name", "first_no").agg(
+        F.min_by("host", "line_no").alias("host"), F.min_by("line", "line_no").alias("line"),
+        F.min_by("line", later).alias("exception"), F.count(later).alias("more_lines"))
+    level = F.regexp_extract("line", "^.{24}([A-Z]+) ", 1)
+    return records.withColumn("level", level).where(F.col("level").isin(*levels)).select(
+        "host", "file_name", F.col("first_no").alias("line_no"), time.alias("logged_at"), "level",
+        F.substr("line", F.length("level") + 26).alias("message"), "exception", "more_lines")
+
+
 def stemmed_word_count(docs: DataFrame, contents: str = "contents") -> DataFrame:
     """``(stem, n)``: corpus counts after English analysis and Porter stemming.
 

@@ -93,6 +93,12 @@ def top_visitors(spark: SparkSession, args: argparse.Namespace) -> None:
     write_lines(top.coalesce(1), args.output, ["name", "n"], sep=args.sep)
 
 
+def visitor_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    matching = tabular_ops.lines_with_field_containing(_table(args, spark, "visit_lines"), args.needle)
+    top = tabular_ops.top_k(tabular_ops.count_by_name(matching), args.k)
+    write_lines(tabular_ops.report_lines(top).orderBy("position").coalesce(1), args.output, ["line"])
+
+
 def tf_idf_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.corpus_dir:
         pack_files(spark, args.corpus_dir, args.packed)
@@ -206,6 +212,10 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--needle", default="POTUS")
     p.add_argument("--k", type=int, default=50)
     p.add_argument("--output", required=True)
+    p = job("visitor_report", visitor_report, ["visit_lines"])
+    p.add_argument("--needle", default="POTUS")
+    p.add_argument("--k", type=int, default=50)
+    p.add_argument("--output", required=True)
     p = job("tf_idf_scores", tf_idf_scores)
     p.add_argument("--corpus-dir", dest="corpus_dir", help="directory of small files to pack first")
     p.add_argument("--packed", required=True, help="packed corpus (written when --corpus-dir is given)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import market as market_ops
-from tidepool.session import scratch_path
+from tidepool.session import scratch_path, stored
 from tidepool.sources.packing import pack_files, read_packed
 from tidepool.sources.sinks import write_sharded_sorted
 from tidepool.sources.tables import read_table
@@ -20,15 +20,18 @@ def routed_dividend_changes(events: DataFrame, shards: int = CHANGE_SHARDS) -> D
 
 
 def write_routed_changes(changes: DataFrame, path: str, shards: int = CHANGE_SHARDS, sep: str = "\t") -> None:
-    """Text lines ``symbol, date, change`` under ``route=pos`` / ``route=neg``, one sorted
-    output per shard; no folder is created for a route without rows."""
-    write_sharded_sorted(changes, path, shard="shard", shards=shards, order=["symbol", "trade_date"],
-                         cols=["symbol", "trade_date", "change"], route="route", sep=sep)
+    """Text lines ``symbol, date, change`` under ``pos`` and ``neg``, one sorted output per
+    shard; no folder is created for a route without rows."""
+    for route in ("pos", "neg"):
+        routed = changes.where(F.col("route") == route)
+        if not routed.isEmpty():
+            write_sharded_sorted(routed, f"{path}/{route}", shard="shard", shards=shards, order=["symbol", "trade_date"],
+                                 cols=["symbol", "trade_date", "change"], sep=sep)
 
 
 def dividend_change_routed_export(spark: SparkSession, tables: str) -> DataFrame:
     """Routed dividend changes, written as text to a fresh folder and returned."""
-    changes = routed_dividend_changes(read_table(spark, tables, "dividend_events"))
+    changes = stored(routed_dividend_changes(read_table(spark, tables, "dividend_events")), "routed_changes")
     write_routed_changes(changes, scratch_path(spark, "dividend_changes"))
     return changes
 

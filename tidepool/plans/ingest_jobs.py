@@ -142,10 +142,11 @@ def run_merge_quote_lines(spark: SparkSession, lines: DataFrame, target: str, qu
 
     Among accepted lines with one key, the greatest (file_name, line_no) wins, in this
     batch and across earlier merges, so merging the same files again or in another order
-    gives the same table. Rejected lines are appended to ``quarantine``.
+    gives the same table. Rejected lines are merged into ``quarantine`` by file and line
+    number, so a replay adds none again.
     """
     classified = classify_price_lines(lines)
-    rejected_price_lines(classified).write.mode("append").parquet(quarantine)
+    merge_greatest(spark, quarantine, rejected_price_lines(classified), ["file_name", "line_no"], ["line"])
     accepted = accepted_price_lines(classified, keep=["file_name", "line_no"])
     return merge_greatest(spark, target, accepted, ["symbol", "trade_date"], ["file_name", "line_no"])
 
@@ -193,7 +194,11 @@ def _line_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quote_file_yearly_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """The yearly stock summary over the raw CSV feed (latest line per symbol and date)."""
+    """The yearly stock summary over the raw CSV feed (latest line per symbol and date).
+
+    Rejected lines are quarantined below the shared folder.
+    """
+    quote_line_rejects(spark, tables).write.parquet(scratch_path(spark, "yearly_summary_rejects"))
     bars = _line_bars(spark, tables).withColumn("trade_date", F.date_format("trade_date", "yyyy-MM-dd"))
     return market_ops.yearly_stock_summary(bars, read_table(spark, tables, "dividend_events"))
 

@@ -262,3 +262,31 @@ def money_flow_limited(spark: SparkSession, tables: str, limit: int = MONEY_FLOW
         bars=_bars(spark, tables),
         limit=int(limit),
     )
+
+
+def monthly_price_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly open, high, low, close and volume of every symbol."""
+    return ops.monthly_bars(daily_bars(read_table(spark, tables, "quotes")))
+
+
+MONTHLY_PRICE_BARS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM quotes)
+SELECT symbol, CAST(date_trunc('month', CAST(trade_date AS DATE)) AS DATE) AS month,
+       first(open ORDER BY trade_date) AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY trade_date) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM b GROUP BY 1, 2
+"""
+
+
+def dividend_yields(spark: SparkSession, tables: str) -> DataFrame:
+    """Each dividend with the last closing price known on its date and its yield."""
+    return ops.dividend_yields(daily_bars(read_table(spark, tables, "quotes")), read_table(spark, tables, "dividend_events"))
+
+
+DIVIDEND_YIELDS_SQL = """
+WITH b AS (SELECT DISTINCT symbol, CAST(trade_date AS DATE) AS bar_date, close FROM quotes),
+d AS (SELECT symbol, CAST(trade_date AS DATE) AS trade_date, arg_max(dividend, recorded_at) AS dividend
+      FROM dividend_events GROUP BY 1, 2)
+SELECT d.symbol, d.trade_date, d.dividend, b.bar_date, b.close, d.dividend / nullif(b.close, 0) AS dividend_yield
+FROM d ASOF LEFT JOIN b ON d.symbol = b.symbol AND d.trade_date >= b.bar_date
+"""

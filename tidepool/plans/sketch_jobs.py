@@ -54,7 +54,7 @@ def bloom_prefiltered_prices(spark: SparkSession, tables: str, bits: int = DEFAU
 
 def false_positive_keys(passed: DataFrame, events: DataFrame) -> DataFrame:
     """``(n)``: distinct keys that passed the filter but have no dividend record."""
-    extra = passed.select(*KEYS).join(events.select(*KEYS), KEYS, "left_anti")
+    extra = passed.select(*KEYS).join(events.select(*KEYS).distinct(), KEYS, "left_anti")
     return extra.agg(F.count_distinct(*[F.col(k) for k in KEYS]).alias("n"))
 
 
@@ -70,7 +70,7 @@ def exact_dividend_bars(passed: DataFrame, events: DataFrame, symbol: str | None
     if symbol is not None:
         passed = passed.where(F.col("symbol") == symbol)
         events = events.where(F.col("symbol") == symbol)
-    kept = passed.join(events.select(*KEYS), KEYS, "left_semi")
+    kept = passed.join(events.select(*KEYS).distinct(), KEYS, "left_semi")
     return kept.select("symbol", F.to_date("trade_date", "yyyy-MM-dd").alias("trade_date"), "close")
 
 
@@ -90,7 +90,13 @@ def run_sketch_filtered_dividend_join(spark: SparkSession, quotes_path: str, eve
 
 
 def sketch_filtered_dividend_join(spark: SparkSession, tables: str, symbol: str | None = None,
-                                  bits: int = DEFAULT_BITS, hashes: int = DEFAULT_HASHES) -> DataFrame:
-    """Dividend-day bars found through the saved sketch and the exact semi join."""
+                                  bits: int | None = None, hashes: int = DEFAULT_HASHES) -> DataFrame:
+    """Dividend-day bars found through the saved sketch and the exact semi join.
+
+    Unless ``bits`` is given, the sketch has sixteen bits for every dividend key.
+    """
+    if bits is None:
+        key_count = F.approx_count_distinct(F.struct(*KEYS))
+        bits = max(DEFAULT_BITS, 16 * read_table(spark, tables, "dividend_events").agg(key_count).first()[0])
     passed, events = _sketched(spark, tables, bits, hashes)
     return exact_dividend_bars(passed, events, symbol)

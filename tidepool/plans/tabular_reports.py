@@ -126,3 +126,33 @@ def export_salary_rows(spark: SparkSession, tables: str) -> DataFrame:
 EXPORT_SALARY_ROWS_SQL = """
 SELECT department, salary, row_number() OVER (ORDER BY id) - 1 AS mapkey FROM staff
 """
+
+
+def state_name_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each county or place name occurs in each state."""
+    counties = ops.county_names(read_table(spark, tables, "county_lines"))
+    places = ops.place_names(read_table(spark, tables, "population_lines"))
+    return ops.value_counts(counties, places)
+
+
+STATE_NAME_COUNTS_SQL = """
+WITH c AS (SELECT string_split(line, ',') AS f FROM county_lines),
+p AS (SELECT string_split(regexp_replace(line, '\r$', ''), '\t') AS f FROM population_lines),
+kv AS (SELECT trim(f[2], ' \t\n\r\f\v') AS state, f[1] AS name FROM c WHERE len(f) >= 2 AND f[1] <> 'county'
+       UNION ALL
+       SELECT f[1], f[2] FROM p WHERE len(f) >= 2)
+SELECT state, name, count(*) AS n FROM kv GROUP BY state, name
+"""
+
+
+def visitor_report(spark: SparkSession, tables: str, needle: str = VISITEE_NEEDLE, k: int = TOP_VISITORS) -> DataFrame:
+    """The ``k`` most frequent visitors as numbered report lines."""
+    return ops.report_lines(top_visitors(spark, tables, needle, k))
+
+
+VISITOR_REPORT_SQL = _VISITS_SQL + """,
+t AS (SELECT fields[1] || ', ' || fields[2] AS name, count(*) AS n FROM m GROUP BY 1 ORDER BY n DESC, name LIMIT 50)
+SELECT row_number() OVER (ORDER BY n DESC, name) AS position,
+       name || repeat(' ', greatest(35 - length(name), 0)) || n AS line
+FROM t
+"""

@@ -225,3 +225,35 @@ FROM tc JOIN tot USING (doc) JOIN dfreq USING (term), nd
 def stemmed_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Corpus word counts after English analysis and Porter stemming."""
     return ops.stemmed_word_count(_corpus(spark, tables))
+
+
+def document_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ten terms that characterize each document best, by TF-IDF weight."""
+    return ops.document_keywords(tf_idf_scores(spark, tables), k)
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH s AS (SELECT doc, term, round(score, 8) AS score FROM ({TF_IDF_SCORES_SQL})),
+r AS (SELECT doc, row_number() OVER (PARTITION BY doc ORDER BY score DESC, term) AS position, term, score FROM s)
+SELECT * FROM r WHERE position <= 10
+"""
+
+
+def log_error_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Every error in the logs with its exception line and the length of its trace."""
+    return ops.log_records(_log_lines(spark, tables))
+
+
+LOG_ERROR_RECORDS_SQL = f"""
+WITH l AS (SELECT any_value(host) AS host, file_name, line_no, any_value(line) AS line
+           FROM log_lines GROUP BY file_name, line_no),
+s AS (SELECT *, TRY_CAST(replace(line[1:23], ',', '.') AS TIMESTAMP) AS logged_at,
+             regexp_matches(line, '{ops.RECORD_START}') AS shaped FROM l),
+r AS (SELECT *, max(CASE WHEN shaped AND logged_at IS NOT NULL THEN line_no END)
+                OVER (PARTITION BY file_name ORDER BY line_no) AS first_no FROM s),
+n AS (SELECT *, lead(line) OVER w AS next_line, count(*) OVER (PARTITION BY file_name, first_no) - 1 AS more_lines
+      FROM r WINDOW w AS (PARTITION BY file_name, first_no ORDER BY line_no)),
+h AS (SELECT *, split_part(line, ' ', 3) AS level FROM n WHERE line_no = first_no)
+SELECT host, file_name, line_no, logged_at, level, line[26 + length(level):] AS message, next_line, more_lines
+FROM h WHERE level IN ('ERROR', 'FATAL')
+"""

@@ -89,5 +89,5 @@ def write_sequence_pairs(df: DataFrame, path: str, key: str, value_cols: list[st
 
 def read_sequence_pairs(spark: SparkSession, path: str) -> DataFrame:
     """A text-pair SequenceFile as a DataFrame ``(key, value)``."""
-    return spark.sparkContext.sequenceFile(path).toDF(["key", "value"])
+    return spark.createDataFrame(spark.sparkContext.sequenceFile(path), "key string, value string")
 
