@@ -88,6 +88,12 @@ def test_repeated_lines_keep_the_first_place(spark):
     assert without_repeated_lines(clash).columns == clash.columns
 
 
+def test_documents_in_any_script_outlive_a_repeated_line(spark):
+    own = ["Жили старик со старухой", "Μια φορά κι έναν καιρό", "كان يا ما كان", "很久很久以前"]
+    kept = without_repeated_lines(documents(spark, [BASE, *[f"{BASE}\n{t}" for t in own], f"{BASE}\n—"]), keep_emptied=False).collect()
+    assert {r.doc_id: r.text for r in kept} == {0: BASE, **dict(enumerate(own, 1))}
+
+
 def test_packing_holds_every_token_once(spark):
     texts = [*TEXTS, "the end " * 2000]
     pieces = pack_documents(documents(spark, texts), RANKS, length=64).toPandas()

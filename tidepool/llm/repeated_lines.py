@@ -146,5 +146,5 @@ def without_repeated_lines(
     joined = rows.join(gone.withColumnRenamed("doc_id", "id"), "id", "left").select(
         "row", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left).alias("left"), "gone")
     if not keep_emptied:
-        joined = joined.where(F.col("gone").isNull() | F.col("left").rlike(r"\w"))
+        joined = joined.where(F.col("gone").isNull() | F.col("left").rlike(r"[\p{L}\p{N}]"))
     return joined.select(*[F.col("left" if c == "text" else f"row.`{c}`").alias(c) for c in documents.columns])
