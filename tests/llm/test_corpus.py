@@ -119,6 +119,18 @@ def test_personal_data_spans_and_redaction(spark):
     assert [r.f for r in rows[1:]] == [[]] * 4 and [r.r for r in rows[1:3]] == [None, ""]
 
 
+def test_redaction_covers_every_finding(spark):
+    # Invented numbers and addresses.
+    texts = {
+        "123-45-6789 is my SSN": "[SSN] is my SSN",
+        "SSN: 123-45-6789, 234-56-7891": "SSN: [SSN], [SSN]",
+        "to anna+4915112345678@mail.de.": "to [EMAIL].",
+        "123-45-6789 parts": "123-45-6789 parts",
+    }
+    rows = documents(spark, list(texts)).select("text", redact_personal_data(F.col("text")).alias("r")).collect()
+    assert {r.text: r.r for r in rows} == texts
+
+
 def test_quality_rules(spark):
     docs = documents(spark, ["a b c d a b c", "a a a a", "a b", None, BASE])
     assert [r[0] for r in docs.select(repeated_words(text_words(F.col("text")))).collect()] == [6, 4, 0, 0, 0]

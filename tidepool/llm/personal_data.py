@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,8 +83,9 @@ def _scanned(text: Column, kind: Kind) -> Column:
     return F.when(text.rlike(kind.trigger), pieces)
 
 
-def _score(kind: Kind, before: Column, after: Column) -> Column:
-    near = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+def _score(kind: Kind, text: Column, start: Column, end: Column) -> Column:
+    before = F.substr(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
+    near = F.concat_ws(" ", before, F.substr(text, end + 1, F.lit(CONTEXT_CHARS)))
     return F.lit(kind.score) + F.when(F.lower(near).rlike(rf"\b(?:{kind.context})"), 0.3).otherwise(0.0)
 
 
@@ -100,7 +100,7 @@ def find_personal_data(text: Column) -> Column:
         def step(state: Column, piece: Column) -> Column:
             start = state.at + F.length(piece.gap)
             end = start + F.coalesce(F.length(piece.match), F.lit(0))
-            score = _score(kind, piece.gap, F.substr(text, end + 1, F.lit(CONTEXT_CHARS)))
+            score = _score(kind, text, start, end)
             span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
             good = F.when(piece.match.isNotNull(), kind.valid(piece.match)).otherwise(False)
             return F.struct(end.alias("at"), F.when(good, F.array_append(state.found, span)).otherwise(state.found).alias("found"))
@@ -112,22 +112,31 @@ def find_personal_data(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
+def _merged(spans: Column) -> Column:
+    """Spans by position; those that overlap become one, of the longest one's kind."""
+
+    def step(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longest = F.when(span.width > last.width, span).otherwise(last)
+        both = F.struct(last.start.alias("start"), F.greatest(last.end, span.end).alias("end"), longest.width.alias("width"), longest.kind.alias("kind"))
+        return F.when(span.start < last.end, F.array_append(F.slice(done, 1, F.size(done) - 1), both)).otherwise(F.array_append(done, span))
+
+    placed = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), (s.end - s.start).alias("width"), s.kind.alias("kind"))))
+    return F.aggregate(placed, F.array().cast("array<struct<start:int,end:int,width:int,kind:string>>"), step)
+
+
 def redact_personal_data(text: Column) -> Column:
     """The text with each finding replaced by its kind, such as ``[EMAIL]``; null stays null.
 
-    Kinds are replaced one after another, phone and card numbers before the addresses that
-    may be part of them.
+    Findings that overlap are replaced together, by the kind of the longest.
     """
 
-    def without(text: Column, kind: Kind) -> Column:
-        def piece(p: Column) -> Column:
-            good = kind.valid(p.match)
-            if kind.score < LEAST_SCORE:
-                good &= _score(kind, p.gap, F.lit("")) >= LEAST_SCORE
-            return F.concat(p.gap, F.when(p.match.isNull(), "").when(good, f"[{kind.name.upper()}]").otherwise(p.match))
+    def without(spans: Column) -> Column:
+        def piece(span: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(spans, i - 1).end).otherwise(0)
+            return F.concat(F.substr(text, done + 1, span.start - done), F.lit("["), F.upper(span.kind), F.lit("]"))
 
-        return F.coalesce(F.array_join(F.transform(_scanned(text, kind), piece), ""), text)
+        rest = F.substr(text, F.get(spans, F.size(spans) - 1).end + 1)
+        return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(F.transform(spans, piece), ""), rest))
 
-    order = ("phone", "card", "iban", "ssn", "email", "ip")
-    kinds = sorted(KINDS, key=lambda k: order.index(k.name))
-    return reduce(lambda done, kind: bound(done, lambda t: without(t, kind)), kinds, text)
+    return bound(_merged(find_personal_data(text)), without)
