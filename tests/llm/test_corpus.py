@@ -21,7 +21,7 @@ from tidepool.llm.personal_data import find_personal_data, redact_personal_data
 from tidepool.llm.piece_encoding import decode_pieces, encode_documents, encode_words
 from tidepool.llm.pieces import PieceModel
 from tidepool.llm.quality_rules import first_failed_rule, order_rules, repeated_words, text_words
-from tidepool.llm.repeated_lines import edit_similarity, without_repeated_lines
+from tidepool.llm.repeated_lines import _filed_lines, edit_similarity, without_repeated_lines
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import WordCounter, token_count
 
@@ -88,6 +88,23 @@ def test_repeated_lines_keep_the_first_place(spark):
     assert without_repeated_lines(clash).columns == clash.columns
 
 
+@pytest.mark.parametrize("size", [5, 10, 20, 60])
+@pytest.mark.parametrize("similarity", [0.8, 0.9, 0.95])
+def test_similar_lines_meet(size, similarity):
+    random = np.random.default_rng(size)
+    edits = int((1 - similarity) * size + 1e-9)
+    met = 0
+    for _ in range(300):
+        line = [f"w{i}" for i in random.integers(0, 10**6, size)]
+        other = list(line)
+        for i in random.choice(size, edits, replace=False):
+            other[i] = "new"
+        assert edit_similarity(line, other) >= similarity - 1e-9
+        _, found = _filed_lines([" ".join(line), " ".join(other)], 0.8, 5)
+        met += found["line"].nunique() == 1 or bool(set(found["runs"][0]) & set(found["runs"][1]))
+    assert met >= 0.98 * 300
+
+
 def test_documents_in_any_script_outlive_a_repeated_line(spark):
     own = ["Жили старик со старухой", "Μια φορά κι έναν καιρό", "كان يا ما كان", "很久很久以前"]
     kept = without_repeated_lines(documents(spark, [BASE, *[f"{BASE}\n{t}" for t in own], f"{BASE}\n—"]), keep_emptied=False).collect()

@@ -1,14 +1,16 @@
 """Removal of lines that stand, exactly or nearly, elsewhere in the corpus.
 
-Lines are normalised to their lower-case words and fingerprinted with SimHash. Two lines
-whose fingerprints differ in fewer bits than there are blocks must agree on a whole block
-(the pigeonhole principle), so lines are compared only where blocks agree. Of each connected
-group of similar lines, the first occurrence stays.
+Lines are normalised to their lower-case words. Two lines that differ in few words have runs
+of words in common, and the fewest such runs follow from the similarity. Each line is filed
+under a sample of its runs, large enough for similar lines to meet, and compared with all lines
+it meets. Of each connected group of similar lines, the first occurrence stays.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,9 +21,11 @@ from tidepool.llm.groups import connected_groups
 from tidepool.llm.words import mixed, sequence_hashes, word_hashes, words
 from tidepool.session import stored
 
-LANES = 4
-BLOCKS = 2 * LANES
-LONG_WORD = 4
+RUN_WORDS = 3
+RECALL = 0.99
+BLOCK_LINES = 256
+PART_CHARS = 1_000_000
+BITS = [f"bits{i}" for i in range(4)]
 
 
 def edit_similarity(a: list[str], b: list[str]) -> float:
@@ -46,90 +50,214 @@ def edit_similarity(a: list[str], b: list[str]) -> float:
     return 1 - distance / max(len(a), len(b))
 
 
-def _bit_counts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each line, how many of its words have each bit of their hashes (a row a word) set.
+def _edits(size, similarity: float):
+    """The most edits between similar lines of which the longer has ``size`` words."""
+    return np.floor((1 - similarity) * size + 1e-9).astype(int)
 
-    Eight bits at a time are spread over the bytes of an integer, which count up to 255
-    words side by side; longer lines are counted in parts.
+
+@lru_cache(maxsize=4096)
+def run_rates(size: int, similarity: float) -> dict[int, float]:
+    """Share of its runs, by their number of words, that a line of ``size`` words is filed under.
+
+    ``e`` edits leave at least ``size - e`` words in at most ``e + 1`` stretches. The rates let
+    a line meet any similar line that is as long or longer with a probability of ``RECALL``.
     """
-    ends = np.cumsum(sizes)
-    parts = -(-sizes // 255)
-    first = np.cumsum(parts) - parts
-    cuts = np.repeat(ends - sizes - 255 * first, parts) + 255 * np.arange(parts.sum())
-    spread = (values[:, :, None] >> np.arange(8, dtype=np.uint64)) & np.uint64(0x0101010101010101)
-    counts = np.add.reduceat(spread.reshape(len(values), -1), cuts, axis=0).view(np.uint8)
-    return np.add.reduceat(counts, first, axis=0, dtype=np.int32)
-
-
-def _line_fingerprints(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number, key and fingerprint blocks of every line with enough words."""
-    values, lengths, lines = word_hashes(text)
-    enough = np.bincount(lines) >= least_words if len(lines) else np.zeros(0, bool)
+    rates: dict[int, float] = {}
+    for longer in itertools.count(size):
+        edits = int(_edits(longer, similarity))
+        if longer - edits > size:
+            return rates
+        if edits:
+            equal, stretches = longer - edits, edits + 1
+            run = min(RUN_WORDS, -(-equal // stretches))
+            shared = equal - (run - 1) * stretches
+            rates[run] = max(rates.get(run, 0), 1 if shared <= 3 else 1 - (1 - RECALL) ** (1 / shared))
+
+
+def _told_apart(runs: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """``runs`` with another hash for each further copy of a run in its line."""
+    order = np.lexsort((runs, owners))
+    new = np.ones(len(runs), bool)
+    new[1:] = (np.diff(runs[order]) != 0) | (np.diff(owners[order]) != 0)
+    if new.all():
+        return runs
+    places = np.arange(len(runs))
+    copy = (places - np.maximum.accumulate(np.where(new, places, 0))).astype(np.uint64)
+    runs = runs.copy()
+    runs[order] = np.where(new, runs[order], mixed(runs[order] + copy, 11))
+    return runs
+
+
+def _filed_lines(texts: list[str], similarity: float, least_words: int) -> tuple[np.ndarray, pd.DataFrame]:
+    """Every line that is long enough: its text's place, and number, hash, size, word bits and runs."""
+    joined = "\n".join(texts)
+    values, _, lines = word_hashes(joined)
+    counts = np.bincount(lines)
+    enough = counts >= least_words
     kept = enough[lines]
-    values, lengths, lines = values[kept], lengths[kept], lines[kept]
-    numbers, sizes = np.unique(lines, return_counts=True)
-    keys = sequence_hashes(values, sizes).view(np.int64)
-    if not len(numbers):
-        return numbers, keys, np.zeros((0, BLOCKS), np.int32)
-    # Short words are mostly function words, which make all lines of a language alike.
-    telling = lengths >= LONG_WORD
-    telling |= ~np.isin(lines, lines[telling])
-    _, sizes = np.unique(lines[telling], return_counts=True)
-    ones = _bit_counts(np.stack([mixed(values[telling], lane) for lane in range(LANES)], 1), sizes)
-    return numbers, keys, np.packbits(2 * ones > sizes[:, None], axis=1).view(np.int32)
-
-
-def _fingerprints(least_words: int):
+    values, lines = values[kept], lines[kept]
+    numbers, owners, sizes = np.unique(lines, return_inverse=True, return_counts=True)
+    starts = np.cumsum(sizes) - sizes
+    # A word flips one of 256 bits, so an edit changes two bits at most.
+    flips = np.zeros((len(values), len(BITS)), np.uint64)
+    flips[np.arange(len(values)), (values >> np.uint64(6) & np.uint64(3)).astype(int)] = np.uint64(1) << (values & np.uint64(63))
+    bits = np.bitwise_xor.reduceat(flips, starts, axis=0) if len(sizes) else flips
+
+    known, which = np.unique(sizes, return_inverse=True)
+    rates = [run_rates(int(n), similarity) for n in known]
+    runs, holders = [np.zeros(0, np.uint64)], [np.zeros(0, int)]
+    for length in sorted(set().union(*rates)):
+        first = np.arange(len(values) - length + 1)
+        first = first[owners[first] == owners[first + length - 1]]
+        run = np.zeros(len(first), np.uint64)
+        for i in range(length):
+            run = mixed(run ^ values[first + i], i + 1)
+        holder = owners[first]
+        run = _told_apart(run, holder)
+        taken = (run >> np.uint64(11)) * 2.0**-53 < np.array([r.get(length, 0) for r in rates])[which][holder]
+        runs.append(mixed(run[taken], 13))
+        holders.append(holder[taken])
+    holder = np.concatenate(holders)
+    order = np.argsort(holder, kind="stable")
+    # Half of a hash is enough here: lines that meet by chance are compared and found unlike.
+    run = np.concatenate(runs)[order].astype(np.uint32).view(np.int32)
+    ends = np.cumsum(np.bincount(holder, minlength=len(numbers)))
+    first_lines = np.cumsum([0, *[t.count("\n") + 1 for t in texts]])
+    text = np.searchsorted(first_lines, numbers, side="right") - 1
+    return text, pd.DataFrame({
+        "line_no": numbers - first_lines[text], "line": sequence_hashes(values, sizes).view(np.int64), "size": sizes,
+        **dict(zip(BITS, bits.view(np.int64).T, strict=True)), "runs": pd.Series([run[a:b] for a, b in zip([0, *ends], ends)], dtype=object),
+    })
+
+
+def _lines(similarity: float, least_words: int):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_line_fingerprints(text or "", least_words) for text in batch["text"]]
-            if found:
-                numbers, keys, blocks = map(np.concatenate, zip(*found, strict=True))
-                owners = np.repeat(batch["doc_id"].to_numpy(), [len(n) for n, _, _ in found])
-                yield pd.DataFrame({"doc_id": owners, "line_no": numbers, "line": keys, "blocks": pd.Series(list(blocks), dtype=object)})
+            texts = batch["text"].fillna("")
+            for _, part in texts.groupby(texts.str.len().cumsum() // PART_CHARS):
+                text, found = _filed_lines(part.tolist(), similarity, least_words)
+                places = part.index.to_numpy()[text]
+                yield found.assign(id=batch["id"].to_numpy()[places], row=batch["row"].to_numpy()[places])
 
     return lines
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows, which come sorted by ``group``, in frames that never split a group."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if len(rows):
+            last = (rows["group"] == rows["group"].iloc[-1]).to_numpy()
+            yield rows[~last]
+            rest = rows[last]
+    if rest is not None:
+        yield rest
+
+
+def _close_pairs(rows: pd.DataFrame, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs within a group that their sizes and word bits allow to be similar."""
+    group, side, size = (rows[c].to_numpy() for c in ("group", "side", "size"))
+    bits = rows[BITS].to_numpy()
+    a = np.arange(len(rows))
+    for step in itertools.count(1):
+        a = a[a + step < len(rows)]
+        a = a[group[a] == group[a + step]]
+        if not len(a):
+            return
+        b = a + step
+        most = 2 * _edits(np.maximum(size[a], size[b]), similarity) - np.abs(size[a] - size[b])
+        near = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=int) <= most
+        near &= (side[a] == 0) | (side[a] != side[b])
+        yield a[near], b[near]
+
+
+def _with_close_lines(similarity: float):
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches):
+            found = np.zeros(len(rows), bool)
+            for a, b in _close_pairs(rows, similarity):
+                found[a] = found[b] = True
+            yield rows.loc[found, ["line", "run", "group", "side"]]
+
+    return close
+
+
+def _links(similarity: float):
+    """Compares the lines of each group; gives one link for each line that joins others."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches):
+            line, run = rows["line"].tolist(), rows["run"].tolist()
+            texts, runs = [words(t) for t in rows["written"]], [set(r) for r in rows["runs"]]
+            root = {x: x for x in line}
+
+            def top(x: int) -> int:
+                while root[x] != x:
+                    root[x] = x = root[root[x]]
+                return x
+
+            for near in _close_pairs(rows, similarity):
+                for a, b in zip(*(n.tolist() for n in near), strict=True):
+                    x, y = top(line[a]), top(line[b])
+                    # Lines that meet under several runs are compared under the least.
+                    if x != y and min(runs[a] & runs[b]) == run[a] and edit_similarity(texts[a], texts[b]) >= similarity:
+                        root[max(x, y)] = min(x, y)
+            joined = [x for x in root if root[x] != x]
+            yield pd.DataFrame({"a": joined, "b": [top(x) for x in joined]}, dtype="int64")
+
+    return links
+
+
+def _by_group(rows: DataFrame) -> DataFrame:
+    return rows.repartition("group").sortWithinPartitions("group")
+
+
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
-    """``doc_id`` and ``line_no`` (from 0) of every line that repeats an earlier one.
-
-    Earlier means a smaller ``doc_id``, then a smaller line number. Lines of fewer than
-    ``least_words`` words are never compared. Lines are told apart by 64-bit hashes. Within a block's bucket each line is compared
-    with the bucket's first and last line, so a bucket of any size costs two comparisons a
-    line. Equal lines and lines that differ in short words are always found; of lines that
-    differ in one of sixty longer words, an expected seven in ten. Rows that repeat a ``doc_id``
-    are taken for one document.
+    """``row`` and ``line_no`` (from 0) of every line that repeats an earlier one.
+
+    ``documents`` has a ``row`` number that no other row has, ``doc_id`` and ``text``. Earlier
+    means a smaller ``doc_id`` (null comes last), then a smaller ``row``, then a smaller line
+    number. Lines are told apart by 64-bit hashes.
+
+    Lines of fewer than ``least_words`` words are left alone. Equal lines are always found. Of two similar lines, those of up to
+    eleven words are always found at the default similarity, longer ones at least 99 times in
+    100. Many lines with a run of words in common are compared in pairs of blocks of bounded
+    size on many tasks; that work grows with the square of their number.
     """
-    texts = documents.select("doc_id", "text").where("doc_id is not null")
-    lines = stored(texts.mapInPandas(_fingerprints(least_words), "doc_id long, line_no int, line long, blocks array<int>"), "lines")
-    place = F.struct("doc_id", "line_no")
-    distinct = stored(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("blocks").alias("blocks")), "distinct-lines")
-
-    blocks = distinct.select("line", F.posexplode("blocks").alias("block", "bits"))
-    ends = stored(
-        blocks.groupBy("block", "bits").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high"), "buckets")
-    pairs = stored(
-        blocks.join(ends.hint("shuffle_hash"), ["block", "bits"]).select(F.col("line").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-        .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(distinct, "line")
-    wanted = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted"))
-    written = stored(
-        texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-        .select("w.line", F.get("lines", F.col("w.line_no")).alias("written")), "candidate-lines")
-
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([edit_similarity(words(x), words(y)) >= similarity for x, y in zip(a, b, strict=True)], dtype=bool)
-
-    links = (
-        pairs.join(written.toDF("a", "x"), "a").join(written.toDF("b", "y"), "b")
-        .where(F.pandas_udf(alike, "boolean")("x", "y")).select("a", "b")
+    texts = documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "row", "text")
+    line = ["line", "size", *BITS, "runs"]
+    schema = f"id long, row long, line_no int, line long, size int, {', '.join(f'{b} long' for b in BITS)}, runs array<int>"
+    lines = stored(texts.mapInPandas(_lines(similarity, least_words), schema), "lines")
+    place = F.struct("id", "row", "line_no")
+    distinct = stored(
+        lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first(F.struct(*line[1:])).alias("l"))
+        .select("line", "first", "n", "l.*"), "distinct-lines")
+
+    members = distinct.select("line", F.explode("runs").alias("run"))
+    blocks = F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks")
+    buckets = members.groupBy("run").agg(F.count("*").alias("m"), blocks).where("m > 1").drop("m")
+    block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    visits = (
+        members.join(buckets, "run").select("line", "run", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("line", "run", F.xxhash64("run", low, high).alias("group"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
+    )
+    close = stored(
+        _by_group(visits.join(distinct.select("line", "size", *BITS), "line"))
+        .mapInPandas(_with_close_lines(similarity), "line long, run int, group long, side int"), "close-lines")
+    wanted = distinct.join(close.select("line").distinct(), "line").groupBy(F.col("first.row").alias("row"))
+    wanted = wanted.agg(F.collect_list(F.struct("first.line_no", *line)).alias("wanted"))
+    written = (
+        texts.join(wanted, "row").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+        .select("w.*", F.get("lines", F.col("w.line_no")).alias("written"))
     )
+    links = _by_group(close.join(written, "line")).mapInPandas(_links(similarity), "a long, b long")
     roots = connected_groups(links).withColumnRenamed("node", "line")
     grouped = distinct.join(roots, "line", "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
     keepers = grouped.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total")).where("total > 1")
     repeated = stored(grouped.join(keepers, "root").select("line", "keeper"), "repeated-lines")
-    return lines.join(repeated, "line").where(place != F.col("keeper")).select("doc_id", "line_no")
+    return lines.join(repeated, "line").where(place != F.col("keeper")).select("row", "line_no")
 
 
 def without_repeated_lines(
@@ -138,13 +266,15 @@ def without_repeated_lines(
     """``documents`` with the lines of :func:`repeated_lines` taken out of ``text``.
 
     All columns stay as they are, and so do all rows, unless ``keep_emptied`` is false: then
-    documents whose every word stood in a repeated line go too. Null texts stay null.
+    documents whose every word stood in a repeated line go too. Null texts stay null. Rows
+    without a ``doc_id`` or with a repeated one are documents like any others.
     """
-    gone = repeated_lines(documents, similarity, least_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
-    joined = rows.join(gone.withColumnRenamed("doc_id", "id"), "id", "left").select(
-        "row", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left).alias("left"), "gone")
+    rows = stored(documents.select(F.struct("*").alias("source"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    gone = repeated_lines(rows.select("row", "source.doc_id", "source.text"), similarity, least_words)
+    gone = gone.groupBy("row").agg(F.collect_set("line_no").alias("gone"))
+    left = F.array_join(F.filter(F.split("source.text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    joined = rows.join(gone, "row", "left").select(
+        "source", F.when(F.col("gone").isNull(), F.col("source.text")).otherwise(left).alias("left"), "gone")
     if not keep_emptied:
         joined = joined.where(F.col("gone").isNull() | F.col("left").rlike(r"[\p{L}\p{N}]"))
-    return joined.select(*[F.col("left" if c == "text" else f"row.`{c}`").alias(c) for c in documents.columns])
+    return joined.select(*[F.col("left" if c == "text" else f"source.`{c}`").alias(c) for c in documents.columns])
