@@ -105,6 +105,19 @@ def test_similar_lines_meet(size, similarity):
     assert met >= 0.98 * 300
 
 
+def test_similar_lines_equal_brute_force(spark):
+    # Invented lines of few different words, so that many have much in common.
+    random = np.random.default_rng(3)
+    lines = [" ".join(random.choice(["he", "she", "is", "in", "the", "house"], random.integers(5, 9))) for _ in range(400)]
+    group = list(range(len(lines)))
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        if group[a] != group[b] and edit_similarity(lines[a].split(), lines[b].split()) >= 0.8:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    kept = {r.doc_id for r in without_repeated_lines(documents(spark, lines)).collect() if r.text}
+    assert kept == set(group)
+
+
 def test_documents_in_any_script_outlive_a_repeated_line(spark):
     own = ["Жили старик со старухой", "Μια φορά κι έναν καιρό", "كان يا ما كان", "很久很久以前"]
     kept = without_repeated_lines(documents(spark, [BASE, *[f"{BASE}\n{t}" for t in own], f"{BASE}\n—"]), keep_emptied=False).collect()
