@@ -118,6 +118,11 @@ def test_similar_lines_equal_brute_force(spark):
     assert kept == set(group)
 
 
+def test_exact_copies_of_lines_with_few_words(spark):
+    texts = ["版权所有未经许可不得转载\nAll rights reserved.\none", "版权所有未经许可不得转载\nAll rights reserved.\ntwo"]
+    assert {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()} == {0: texts[0], 1: "two"}
+
+
 def test_documents_in_any_script_outlive_a_repeated_line(spark):
     own = ["Жили старик со старухой", "Μια φορά κι έναν καιρό", "كان يا ما كان", "很久很久以前"]
     kept = without_repeated_lines(documents(spark, [BASE, *[f"{BASE}\n{t}" for t in own], f"{BASE}\n—"]), keep_emptied=False).collect()

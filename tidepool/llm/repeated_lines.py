@@ -23,6 +23,7 @@ from tidepool.session import stored
 
 RUN_WORDS = 3
 RECALL = 0.99
+LEAST_CHARS = 8
 BLOCK_LINES = 256
 PART_CHARS = 1_000_000
 BITS = [f"bits{i}" for i in range(4)]
@@ -94,6 +95,10 @@ def _filed_lines(texts: list[str], similarity: float, least_words: int) -> tuple
     values, _, lines = word_hashes(joined)
     counts = np.bincount(lines)
     enough = counts >= least_words
+    short = np.flatnonzero(~enough & (counts > 0))
+    if len(short):
+        written = joined.split("\n")
+        enough[short] = [sum(map(len, words(written[i]))) >= LEAST_CHARS for i in short]
     kept = enough[lines]
     values, lines = values[kept], lines[kept]
     numbers, owners, sizes = np.unique(lines, return_inverse=True, return_counts=True)
@@ -220,7 +225,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     means a smaller ``doc_id`` (null comes last), then a smaller ``row``, then a smaller line
     number. Lines are told apart by 64-bit hashes.
 
-    Lines of fewer than ``least_words`` words are left alone. Equal lines are always found. Of two similar lines, those of up to
+    Lines of fewer than ``least_words`` words are left alone if they also have fewer than eight
+    letters and digits. Equal lines are always found. Of two similar lines, those of up to
     eleven words are always found at the default similarity, longer ones at least 99 times in
     100. Many lines with a run of words in common are compared in pairs of blocks of bounded
     size on many tasks; that work grows with the square of their number.
