@@ -45,9 +45,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = similar_documents(in_small_batches(docs)).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by a number of their own, since ids may be missing or repeated.
+    """
+    rows = stored(in_small_batches(docs).select(F.struct("*").alias("source"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    classes = similar_documents(rows.select(F.col("row").alias("doc_id"), "source.text")).select(F.col("doc_id").alias("row"), "class_id")
+    ids = rows.select("row", F.col("source.doc_id").isNull().alias("no_id"), "source.doc_id")
+    kept = classes.join(ids, "row").groupBy("class_id").agg(F.min(F.struct("no_id", "doc_id", "row")).alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("source.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

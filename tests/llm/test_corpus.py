@@ -123,6 +123,12 @@ def test_exact_copies_of_lines_with_few_words(spark):
     assert {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()} == {0: texts[0], 1: "two"}
 
 
+def test_lines_of_rows_that_share_an_id(spark):
+    rows = [(1, BASE), (2, f"{BASE}\nsome"), (2, "a line that stands only here\nother"), (None, f"{BASE}\nnone")]
+    kept = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([BASE, "some", rows[2][1], "none"])
+
+
 def test_documents_in_any_script_outlive_a_repeated_line(spark):
     own = ["Жили старик со старухой", "Μια φορά κι έναν καιρό", "كان يا ما كان", "很久很久以前"]
     kept = without_repeated_lines(documents(spark, [BASE, *[f"{BASE}\n{t}" for t in own], f"{BASE}\n—"]), keep_emptied=False).collect()

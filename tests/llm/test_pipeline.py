@@ -20,3 +20,11 @@ def test_run(spark):
     folder = tables_dir("sf0.001")
     pieces = corpus_pipeline.run(spark, folder).toPandas()
     assert pieces.groupby("sequence_id")["length"].sum().max() <= 1024
+
+
+def test_near_duplicates_among_missing_and_repeated_ids(spark):
+    rows = [(None, "the first text of its own"), (None, "a copy that has an id elsewhere"), (3, "a copy that has an id elsewhere"),
+            (4, "the same text under one id"), (4, "the same text under one id"), (4, "another text under that id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert {tuple(r) for r in kept} == {rows[0], rows[2], rows[3], rows[5]} and len(kept) == 4
