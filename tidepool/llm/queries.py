@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.columns import bound, in_small_batches
+from tidepool.llm.integer_vectors import decimal_list
 from tidepool.llm.labelled import is_held_out, with_labels
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.packing import pack_documents
@@ -19,6 +21,8 @@ from tidepool.llm.repeated_lines import without_repeated_lines
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import token_count
 from tidepool.llm.toxicity import find_toxicity, fit_toxicity
+from tidepool.llm.vector_clusters import cluster_vectors
+from tidepool.llm.vector_codes import compress_vectors
 from tidepool.session import stored
 from tidepool.sources.tables import read_table
 
@@ -121,3 +125,36 @@ def piece_encoded_documents(spark: SparkSession, folder: str, model_file: str |
     encoded = encode_documents(_documents(encoding_session(spark), folder), model_file)
     restored = decode_pieces(F.col("ids"), model_file) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "ids", restored.alias("restored"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector as four codebook entries in hex, with its error and that of its label.
+
+    ``codebooks_sha256`` is the checksum of all codebook numbers in decimal, joined by commas.
+    """
+    codes, codebooks = compress_vectors(read_table(spark, folder, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    # Stored, so that adaptive execution may split a frequent label in the join.
+    by_label = stored(codes.groupBy(F.col("source.label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return codes.join(by_label, codes["source.label"].eqNullSafe(by_label["of_label"])).select(
+        "source.vec_id", F.lower(F.array_join(F.transform("code", lambda e: F.lpad(F.hex(e), 2, "0")), "")).alias("code"),
+        "error", "label_error", F.lit(hashlib.sha256(decimal_list(codebooks.ravel())).hexdigest()).alias("codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, its distance, and distances summed by cluster and in all.
+
+    Clusters start at the vectors whose ids have the smallest checksums, so the start is spread evenly
+    and the same in each run.
+    """
+    spread = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    clustered, centroids = cluster_vectors(read_table(spark, folder, "embeddings"), spread)
+    clustered = stored(clustered, "vector-clusters")
+    inertia = [0] * max(len(centroids), 1)
+    for r in clustered.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect():
+        inertia[r.cluster] = r.inertia
+    digests = [hashlib.sha256(decimal_list(c)).hexdigest() for c in centroids] or [""]
+    of_cluster = lambda values: F.get(F.array(*map(F.lit, values)), F.col("cluster"))
+    return clustered.select(
+        "source.vec_id", "cluster", "distance", of_cluster(inertia).cast("long").alias("cluster_inertia"),
+        F.lit(sum(inertia)).cast("long").alias("inertia"), of_cluster(digests).alias("centroid_sha256"))
