@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -136,10 +138,9 @@ def test_documents_in_any_script_outlive_a_repeated_line(spark):
 
 
 def test_packing_holds_every_token_once(spark):
-    texts = [*TEXTS, "the end " * 2000]
+    texts = [*TEXTS, "the end " * 2000, "a <|endoftext|> b", "<|endoftext|>\n  <|endoftext|><|endoftext", " \u200b<|endoftext|>x"]
     pieces = pack_documents(documents(spark, texts), RANKS, length=64).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.concatenate([np.frombuffer(x, "<u4") for x in own["ids"]])
         assert ids.tolist() == [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0]
@@ -180,6 +181,30 @@ def test_quality_rules(spark):
     assert failed[4] is None and all(failed[:4])
 
 
+def counted_by_hand(text):
+    """Words, characters in them, symbols, repeated lines and words in repeated windows of a text."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    found = Counter(windows)
+    repeated = {i + k for i, w in enumerate(windows) if found[w] > 1 for k in range(3)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_quality_counts_equal_plain_python(spark, tmp_path):
+    chance = random.Random(5)
+    signs = ["a", "b", " ", " ", "\n", "\t", "#", "|", "\x0b", "\u00a0", "é", "a b a", "line\n"]
+    texts = [*TEXTS, *("".join(chance.choices(signs, k=chance.randrange(200))) for _ in range(300)), "a b c " * 5000]
+    for name, rows in (("texts", texts), ("blank", ["", " \n", None]), ("none", [])):
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        found = queries.quality_rule_verdicts(spark, f"{tmp_path}/{name}").collect()
+        assert len(found) == len(rows)
+        for r in found:
+            n_words, _, _, _, n_repeated = want = counted_by_hand(rows[r.doc_id])
+            assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
+            assert r.base_failed == (n_words < 50 or 2 * n_repeated > n_words) and not (r.base_failed and r.kept)
+
+
 def test_token_counts_and_pieces_equal_the_library(spark):
     docs = documents(spark)
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The marker that the vocabulary holds besides its ranks, and its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SHARD_DOCUMENTS = 1024
 K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -26,15 +28,19 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 def _encoding(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_ids(text: Column, ranks_file: str, end_id: int) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, closed by ``end_id`` (null: empty text)."""
+    """Token ids as little-endian unsigned 32-bit integers, closed by ``end_id`` (null: empty text).
+
+    The text of a special token becomes that token.
+    """
 
     def encode(texts: pd.Series) -> pd.Series:
-        tokenize = _encoding(ranks_file).encode_ordinary
-        return pd.Series([np.array([*tokenize(t or ""), end_id], "<u4").tobytes() for t in texts], dtype=object)
+        encoding = _encoding(ranks_file)
+        ids = (encoding.encode(t or "", allowed_special="all") for t in texts)
+        return pd.Series([np.array([*i, end_id], "<u4").tobytes() for i in ids], dtype=object)
 
     return F.pandas_udf(encode, "binary")(text)
 

@@ -57,7 +57,7 @@ def _count(text: Column, pattern: str) -> Column:
 # Each rule is true for texts that it rejects.
 RULES: dict[str, Callable[[Column], Column]] = {
     "too few words": lambda t: _count(t, r"[^\x20\x09-\x0D]++") < 50,
-    "odd word length": lambda t: ~(F.length(F.regexp_replace(t, SPACE, "")) / _count(t, r"[^\x20\x09-\x0D]++")).between(2.5, 14),
+    "odd word length": lambda t: ~F.try_divide(F.length(F.regexp_replace(t, SPACE, "")), _count(t, r"[^\x20\x09-\x0D]++")).between(2.5, 14),
     "many symbols": lambda t: symbol_count(t) > 0.1 * _count(t, r"[^\x20\x09-\x0D]++"),
     "mostly capitals": lambda t: _count(t, r"\p{Lu}") > 0.5 * _count(t, r"\p{L}"),
     "few letters": lambda t: _count(t, r"\p{L}") < 0.6 * F.length(F.regexp_replace(t, SPACE, "")),
