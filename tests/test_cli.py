@@ -10,7 +10,7 @@ import tempfile
 from tidepool.plans import cli
 from tidepool.plans import tabular_reports as tb
 from tidepool.plans import text_reports as tr
-from tests.conftest import duck_rows, tables_dir
+from tests.conftest import duck_rows, same_rows, tables_dir
 
 SF = tables_dir("sf0.01")
 
@@ -100,9 +100,7 @@ def test_moving_average_from_raw_files(spark):
     base = _out()
     assert cli.main(["quote_file_moving_average", "--quote-lines", f"{SF}/quote_lines.parquet", "--series",
                      base + "/series", "--quarantine", base + "/rejects", "--output", base + "/ma"]) == 0
-    got = spark.read.parquet(base + "/ma").collect()
-    assert sorted((r.symbol, str(r.end_date), r.mean) for r in got) == sorted(
-        (s, str(d), m) for s, d, m in duck_rows(ij.QUOTE_FILE_MOVING_AVERAGE_SQL, SF))
+    same_rows(spark.read.parquet(base + "/ma").collect(), duck_rows(ij.QUOTE_FILE_MOVING_AVERAGE_SQL, SF))
     assert spark.read.parquet(base + "/rejects").count() == len(duck_rows(ij.QUOTE_LINE_REJECTS_SQL, SF))
 
 
