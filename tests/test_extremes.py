@@ -1,16 +1,13 @@
-"""Very large, very small and unfinished inputs."""
+"""Very large and very small inputs."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from tests.conftest import tables_dir
 from tidepool.functions.porter import _consonant
 from tidepool.operators import market, tabular
 from tidepool.plans import stream_jobs
-from tidepool.sources.snapshots import merge_greatest, read_snapshot
 
 
 def test_sums_keep_tiny_and_huge_values(spark):
@@ -33,14 +30,3 @@ def test_streams_read_a_folder_of_files(spark, tmp_path, job):
     spark.read.parquet(f"{single}/sentences.parquet").repartition(3).write.parquet(f"{tmp_path}/sentences.parquet")
     want = sorted(map(tuple, job(spark, single).collect()), key=repr)
     assert sorted(map(tuple, job(spark, str(tmp_path)).collect()), key=repr) == want and want
-
-
-def test_unfinished_snapshot_is_not_read(spark, tmp_path):
-    target = f"{tmp_path}/table"
-    rows = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "k int, v int, x string")
-    merge_greatest(spark, target, rows, ["k"], ["v"])
-    os.makedirs(f"{target}/snapshot=2")
-    assert read_snapshot(spark, target).count() == 2
-    merged = merge_greatest(spark, target, rows, ["k"], ["v"])
-    assert sorted(map(tuple, merged.select("k", "v", "x").collect())) == [(1, 1, "a"), (2, 1, "b")]
-    assert os.path.exists(f"{target}/snapshot=3/_SUCCESS")

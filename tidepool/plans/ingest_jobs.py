@@ -31,12 +31,13 @@ from tidepool.sources.market import (
     rejected_price_lines,
 )
 from tidepool.sources.sinks import read_sequence_pairs, write_sequence_pairs
-from tidepool.sources.snapshots import merge_greatest
+from tidepool.sources.snapshots import merge_greatest, month_of
 from tidepool.sources.tables import read_table
 
 PRICE_FAMILY = "p"
 PRICE_FIELDS = ["high", "low", "close", "vol"]
 PEAK_FAMILY = "info"
+QUARANTINE_BUCKETS = 64
 
 
 # ---------------------------------------------------------------- raw price files
@@ -143,12 +144,13 @@ def run_merge_quote_lines(spark: SparkSession, lines: DataFrame, target: str, qu
     Among accepted lines with one key, the greatest (file_name, line_no) wins, in this
     batch and across earlier merges, so merging the same files again or in another order
     gives the same table. Rejected lines are merged into ``quarantine`` by file and line
-    number, so a replay adds none again.
+    number, so a replay adds none again. Only months with new lines are rewritten.
     """
     classified = classify_price_lines(lines)
-    merge_greatest(spark, quarantine, rejected_price_lines(classified), ["file_name", "line_no"], ["line"])
+    of_file = F.pmod(F.xxhash64("file_name"), F.lit(QUARANTINE_BUCKETS))
+    merge_greatest(spark, quarantine, rejected_price_lines(classified), ["file_name", "line_no"], ["line"], of_file)
     accepted = accepted_price_lines(classified, keep=["file_name", "line_no"])
-    return merge_greatest(spark, target, accepted, ["symbol", "trade_date"], ["file_name", "line_no"])
+    return merge_greatest(spark, target, accepted, ["symbol", "trade_date"], ["file_name", "line_no"], month_of(F.col("trade_date")))
 
 
 def merge_quote_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -171,7 +173,7 @@ def run_merge_dividend_events(spark: SparkSession, events: DataFrame, target: st
     rows = events.select(
         "exchange", "symbol", F.to_date("trade_date", "yyyy-MM-dd").alias("trade_date"), "dividend", "recorded_at"
     )
-    return merge_greatest(spark, target, rows, ["symbol", "trade_date"], ["recorded_at"])
+    return merge_greatest(spark, target, rows, ["symbol", "trade_date"], ["recorded_at"], month_of(F.col("trade_date")))
 
 
 def merge_dividend_events(spark: SparkSession, tables: str) -> DataFrame:
