@@ -117,15 +117,25 @@ def test_sketch_join_job_reports_false_positives(spark, capsys):
 
 def test_stream_word_count_job(spark):
     from tidepool.plans import stream_jobs as sj
-    from tidepool.streaming.sentences import read_counts
 
     base = _out()
     assert cli.main(["stream_word_count", "--source", SF, "--glob", "sentences.parquet", "--checkpoint",
                      base + "/cp", "--output", base + "/counts"]) == 0
-    got = sorted(tuple(r) for r in read_counts(spark, base + "/counts").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(base + "/counts").collect())
     assert got == sorted(duck_rows(sj.STREAM_WORD_COUNT_SQL, SF))
 
 
+def test_hourly_top_words_job(spark):
+    from tidepool.plans import stream_jobs as sj
+    from tidepool.sources.snapshots import read_snapshot
+
+    base = _out()
+    assert cli.main(["hourly_top_words", "--source", SF, "--glob", "sentences.parquet", "--checkpoint", base + "/cp",
+                     "--output", base + "/top", "--k", "3"]) == 0
+    want = [r for r in duck_rows(sj.HOURLY_TOP_WORDS_SQL, SF) if r[1] <= 3]
+    same_rows(read_snapshot(spark, base + "/top").collect(), want)
+
+
 def test_state_means_in_five_sorted_outputs(spark):
     out = _out()
     assert cli.main(["state_mean_sharded", "--tables", SF, "--output", out]) == 0

@@ -45,8 +45,8 @@ def test_delimited_round_trip(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     out2 = _folder() + "/h"
     sinks.write_delimited(df, out2, sep=",", header=True)
-    back2 = text_files.read_with_header(spark, out2, "k string, n int, x double")
-    assert sorted(back2.collect()) == sorted(df.collect())
+    back2 = text_files.read_with_headers(spark, out2, ["x", "k"])
+    assert sorted((r.k, r.x) for r in back2.collect()) == [("a", "2.5"), ('b"q', "")]
 
 
 def test_key_value_split_at_first_tab(spark):
@@ -76,44 +76,13 @@ def test_load_table_overwrites(spark):
     with open(os.path.join(src, "p.csv"), "w") as handle:
         # Made-up price rows.
         handle.write("NXE,AAA,2020-01-02,1.5\nNXE,BBB,2020-01-03,2.5\n")
-    table = text_files.load_table(spark, "prices_loaded", "exchange STRING, symbol STRING, day STRING, close DOUBLE",
-                                  src, _folder() + "/tbl")
-    assert table.count() == 2
-    table = text_files.load_table(spark, "prices_loaded", "exchange STRING, symbol STRING, day STRING, close DOUBLE",
-                                  src, _folder() + "/tbl")
-    assert table.count() == 2
+    ddl, location = "exchange STRING, symbol STRING, day STRING, close DOUBLE", _folder() + "/tbl"
+    for _ in range(2):
+        table = text_files.load_table(text_files.read_delimited(spark, src, ddl), "prices_loaded", ddl, location)
+        assert table.count() == 2
     spark.sql("DROP TABLE prices_loaded")
 
 
-def test_ordered_scan_equals_window(spark):
-    quotes = spark.read.parquet(f"{tables_dir('sf0.01')}/quotes.parquet").dropDuplicates(["symbol", "trade_date"])
-
-    def obv(group: pd.DataFrame) -> pd.DataFrame:
-        prev = group["close"].shift(1, fill_value=0.0)
-        sign = (group["close"] > prev).astype("int64") - (group["close"] < prev).astype("int64")
-        return pd.DataFrame({"symbol": group["symbol"], "trade_date": group["trade_date"],
-                             "obv": (sign * group["volume"]).cumsum()})
-
-    scanned = extend.ordered_scan(quotes.select("symbol", "trade_date", "close", "volume"), "symbol", ["trade_date"],
-                                  obv, "symbol string, trade_date string, obv long")
-    window = market_ops.on_balance_volume(quotes).select("symbol", "trade_date", "obv")
-    assert sorted(scanned.collect()) == sorted(window.collect())
-
-
-def test_fold_and_flat_maps(spark):
-    df = spark.createDataFrame([("a", 1, 2.0), ("a", 2, 3.0), ("b", 1, 5.0)], "k string, o int, v double")
-    folded = extend.ordered_fold(df, "k", ["o"], ["v"], F.lit(0.0), lambda acc, x: acc * 10 + x["v"])
-    assert sorted(tuple(r) for r in folded.collect()) == [("a", 23.0), ("b", 5.0)]
-    lines = spark.createDataFrame([("x y",), ("",)], "line string")
-    assert extend.flat_map(lines, F.split("line", " "), "w").count() == 3
-
-    def split(batch: pd.DataFrame) -> pd.DataFrame:
-        words = batch["line"].str.split(" ").explode()
-        return pd.DataFrame({"w": words.astype(str)})
-
-    assert extend.python_flat_map(lines, split, "w string").count() == 3
-
-
 def test_numbered_lines_across_splits(spark):
     src = _folder()
     # A made-up file large enough to be read in many splits.

@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis.strategies import integers, lists
 from pyspark.sql import functions as F
 
 from tidepool.plans import stream_jobs as sj
+from tidepool.sources.snapshots import read_snapshot
 from tidepool.streaming import sentences as st
 from tests.conftest import duck_rows, odd_dir, same_rows, tables_dir
 
@@ -20,6 +24,7 @@ CASES = [
     (sj.stream_word_count, sj.STREAM_WORD_COUNT_SQL),
     (sj.archive_sentence_stream, sj.ARCHIVE_SENTENCE_STREAM_SQL),
     (sj.query_word_counts, sj.QUERY_WORD_COUNTS_SQL),
+    (sj.hourly_top_words, sj.HOURLY_TOP_WORDS_SQL),
 ]
 
 
@@ -51,50 +56,90 @@ def test_restart_counts_nothing_twice(spark):
             if name.endswith(".parquet"):
                 os.link(os.path.join(topic, f"tmp{i}", name), os.path.join(source, f"part{i}-{name}"))
 
+    def run_all() -> None:
+        one = {"max_files_per_trigger": 1}
+        sj.run_stream_word_count(spark, source, work + "/cp", **one)
+        sj.run_running_word_count(spark, source, work + "/running", work + "/cp2", **one)
+        sj.run_archive_sentences(spark, source, work + "/archive", work + "/cp3", records_per_file=300, **one)
+        sj.run_hourly_top_words(spark, source, work + "/top", work + "/cp4", **one)
+
     copy(0)
     copy(1)
-    sj.run_stream_word_count(spark, source, work + "/table", work + "/cp", max_files_per_trigger=1)
-    sj.run_running_word_count(spark, source, work + "/running", work + "/cp2", max_files_per_trigger=1)
-    sj.run_archive_sentences(spark, source, work + "/archive", work + "/cp3", records_per_file=300,
-                             max_files_per_trigger=1)
+    run_all()
     # Restart on the same checkpoints after more messages (and the first files again) arrive.
     copy(2)
     copy(3)
-    sj.run_stream_word_count(spark, source, work + "/table", work + "/cp", max_files_per_trigger=1)
-    sj.run_running_word_count(spark, source, work + "/running", work + "/cp2", max_files_per_trigger=1)
-    sj.run_archive_sentences(spark, source, work + "/archive", work + "/cp3", records_per_file=300,
-                             max_files_per_trigger=1)
+    run_all()
 
-    same_rows(st.read_counts(spark, work + "/table").collect(),
-              duck_rows(sj.STREAM_WORD_COUNT_SQL, folder))
+    counts = st.read_counts(spark, work + "/cp")
+    same_rows(counts.collect(), duck_rows(sj.STREAM_WORD_COUNT_SQL, folder))
     same_rows(spark.read.parquet(work + "/running").collect(), duck_rows(sj.RUNNING_WORD_COUNT_SQL, folder))
-    archived = spark.read.text(work + "/archive")
-    same_rows(archived.collect(), duck_rows(sj.ARCHIVE_SENTENCE_STREAM_SQL, folder))
+    same_rows(sj.read_archive(spark, work + "/archive").collect(), duck_rows(sj.ARCHIVE_SENTENCE_STREAM_SQL, folder))
+    same_rows(read_snapshot(spark, work + "/top").collect(), duck_rows(sj.HOURLY_TOP_WORDS_SQL, folder))
     files = [n for n in os.listdir(work + "/archive") if n.startswith("part-")]
-    assert len(files) >= archived.count() // 300
+    assert len(files) >= spark.read.text(work + "/archive").count() // 300
+    # The topic has no gaps, so each stripe of a topic partition has seen one run of offsets.
+    seen = spark.read.format("statestore").option("operatorId", 1).load(work + "/cp")
+    partitions = spark.read.parquet(f"{folder}/sentences.parquet").select("topic_partition").distinct().count()
+    runs = [r[0] for r in seen.select(F.size("value.groupState.first")).collect()]
+    assert runs == [1] * partitions * st.STRIPES
+
+
+def _messages_in_files(spark, batches):
+    """A topic folder with one file per batch of made-up messages, to be read one file at a time."""
+    topic = tempfile.mkdtemp(prefix="topic-")
+    os.makedirs(f"{topic}/files")
+    for i, rows in enumerate(batches):
+        table = spark.createDataFrame(rows, "p int, o long, c string, s string, t string").select(
+            F.col("p").alias("topic_partition"), F.col("o").alias("msg_offset"), F.col("c").alias("category"),
+            F.col("s").alias("sentence"), F.col("t").cast("timestamp_ntz").alias("produced_at"))
+        table.coalesce(1).write.parquet(f"{topic}/b{i}")
+        for name in os.listdir(f"{topic}/b{i}"):
+            if name.endswith(".parquet"):
+                os.link(f"{topic}/b{i}/{name}", f"{topic}/files/{i}-{name}")
+                os.utime(f"{topic}/files/{i}-{name}", (1e9 + i, 1e9 + i))
+    return f"{topic}/files"
+
+
+def test_rankings_follow_late_messages(spark):
+    source = _messages_in_files(spark, [
+        [(0, 0, "Office", "b b a", "2026-03-02 10:59:59.999999"), (0, 40, "Office", "c c c", "2026-03-02 11:00:00")],
+        [(0, 3, "Office", "a a c d", "2026-03-02 10:00:00"), (0, 0, "Office", "b b a", "2026-03-02 10:59:59.999999")],
+    ])
+    work = tempfile.mkdtemp(prefix="late-")
+    sj.run_hourly_top_words(spark, source, work + "/top", work + "/cp", k=2, max_files_per_trigger=1)
+    got = sorted((r.hour.hour, r.position, r.word, r.n) for r in read_snapshot(spark, work + "/top").collect())
+    assert got == [(10, 1, "a", 3), (10, 2, "b", 2), (11, 1, "c", 3)]
+
+
+@given(lists(integers(0, 30), min_size=1, max_size=40), lists(integers(0, 30), max_size=40))
+def test_runs_of_offsets(before, more):
+    runs = st._with_offsets(*st._with_offsets(np.zeros(0, int), np.zeros(0, int), np.unique(np.array(before, int))),
+                            np.array(sorted(set(more) - set(before)), int))
+    covered = [i for a, b in zip(*runs) for i in range(a, b + 1)]
+    assert covered == sorted(set(before) | set(more)) and all(b + 1 < a for b, a in zip(runs[1], runs[0][1:]))
+
+
+def test_archive_keeps_line_ends_and_backslashes(spark):
+    # Made-up sentences.
+    sentences = ["one\rtwo", "a\nb\r\n", "\\n \\\\r\\", "\\\n", "", ",x", "plain"]
+    source = _messages_in_files(spark, [[(0, i, "Civic", s, None) for i, s in enumerate(sentences)]])
+    work = tempfile.mkdtemp(prefix="archive-")
+    sj.run_archive_sentences(spark, source, work + "/out", work + "/cp")
+    assert spark.read.text(work + "/out").count() == len(sentences)
+    assert sorted(r.line for r in sj.read_archive(spark, work + "/out").collect()) == sorted("Civic," + s for s in sentences)
 
 
 def test_running_counts_hand_case(spark):
     # Two made-up micro-batches: 'a b a' then 'a c'.
-    topic = tempfile.mkdtemp(prefix="topic-hand-")
-    rows = [(0, 0, "Office", "a b a", None), (0, 1, "Office", "a c", None)]
-    for i, row in enumerate(rows):
-        spark.createDataFrame([row], st.MESSAGE_SCHEMA).write.parquet(os.path.join(topic, f"b{i}"))
-    source = tempfile.mkdtemp(prefix="topic-flat-")
-    for i in range(2):
-        for name in os.listdir(os.path.join(topic, f"b{i}")):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(topic, f"b{i}", name), os.path.join(source, f"{i}-{name}"))
+    source = _messages_in_files(spark, [[(0, 0, "Office", "a b a", None)], [(0, 1, "Office", "a c", None)]])
     work = tempfile.mkdtemp(prefix="hand-")
     sj.run_running_word_count(spark, source, work + "/out", work + "/cp", max_files_per_trigger=1)
     got = sorted((r.word, r.n) for r in spark.read.parquet(work + "/out").collect())
     assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1)]
-    sj.run_stream_word_count(spark, source, work + "/table", work + "/cp2", max_files_per_trigger=1)
-    counts = st.read_counts(spark, work + "/table")
+    sj.run_stream_word_count(spark, source, work + "/cp2", max_files_per_trigger=1)
+    counts = st.read_counts(spark, work + "/cp2")
     assert sorted((r.word, r.n) for r in counts.collect()) == [("a", 3), ("b", 1), ("c", 1)]
-    compacted = st.compact_counts(spark, work + "/table", work + "/compacted")
-    assert sorted((r.word, r.n) for r in compacted.collect()) == [("a", 3), ("b", 1), ("c", 1)]
-    assert spark.read.parquet(work + "/compacted").count() == 3
     # Made-up word-list queries.
     asked = spark.createDataFrame([("a z",), ("a a",), ("z",)], "query string")
     got = {r.query: r.total for r in st.query_totals(counts, asked).collect()}

@@ -28,6 +28,7 @@ from tidepool.sources import jdbc
 from tidepool.sources.market import daily_bars
 from tidepool.sources.packing import pack_files, read_packed
 from tidepool.sources.sinks import write_lines, write_total_order
+from tidepool.streaming.sentences import read_counts
 
 
 def _report(**values) -> None:
@@ -112,6 +113,11 @@ def quote_file_moving_average(spark: SparkSession, args: argparse.Namespace) ->
     ingest_jobs.run_quote_file_moving_average(spark, args.quote_lines, args.series, args.quarantine, args.output, args.n)
 
 
+def dividend_file_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    changes = ingest_jobs.run_dividend_file_changes(spark, args.files, args.table, args.location, args.quarantine, args.eps)
+    write_lines(changes.orderBy("symbol", "trade_date"), args.output, ["symbol", "trade_date", "change"], sep=args.sep)
+
+
 def sketch_filtered_dividend_join(spark: SparkSession, args: argparse.Namespace) -> None:
     false_positives = sketch_jobs.run_sketch_filtered_dividend_join(
         spark, args.quotes, args.dividend_events, args.sketch, args.output, args.symbol, args.bits, args.hashes
@@ -120,7 +126,12 @@ def sketch_filtered_dividend_join(spark: SparkSession, args: argparse.Namespace)
 
 
 def stream_word_count(spark: SparkSession, args: argparse.Namespace) -> None:
-    stream_jobs.run_stream_word_count(spark, args.source, args.output, args.checkpoint, args.glob, args.files_per_batch)
+    stream_jobs.run_stream_word_count(spark, args.source, args.checkpoint, args.glob, args.files_per_batch)
+    read_counts(spark, args.checkpoint).write.mode("overwrite").parquet(args.output)
+
+
+def hourly_top_words(spark: SparkSession, args: argparse.Namespace) -> None:
+    stream_jobs.run_hourly_top_words(spark, args.source, args.output, args.checkpoint, args.k, args.glob, args.files_per_batch)
 
 
 def dividend_change_routed_export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -226,6 +237,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine", required=True)
     p.add_argument("--n", type=int, default=50)
     p.add_argument("--output", required=True)
+    p = job("dividend_file_changes", dividend_file_changes)
+    p.add_argument("--files", required=True, help="folder of comma-separated dividend files with headers")
+    p.add_argument("--table", default="dividend_records", help="catalog table that the files replace")
+    p.add_argument("--location", required=True, help="folder for the table's data")
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--eps", type=float, default=1e-6)
+    p.add_argument("--output", required=True)
     p = job("sketch_filtered_dividend_join", sketch_filtered_dividend_join)
     p.add_argument("--quotes", required=True)
     p.add_argument("--dividend-events", dest="dividend_events", required=True)
@@ -234,12 +252,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--bits", type=int, default=10000)
     p.add_argument("--hashes", type=int, default=2)
     p.add_argument("--output", required=True)
-    p = job("stream_word_count", stream_word_count)
-    p.add_argument("--source", required=True, help="folder of message files")
-    p.add_argument("--glob", default=None, help="only message files whose names match")
-    p.add_argument("--files-per-batch", dest="files_per_batch", type=int, default=None)
-    p.add_argument("--checkpoint", required=True)
-    p.add_argument("--output", required=True)
+    for name, fn in (("stream_word_count", stream_word_count), ("hourly_top_words", hourly_top_words)):
+        p = job(name, fn)
+        p.add_argument("--source", required=True, help="folder of message files")
+        p.add_argument("--glob", default=None, help="only message files whose names match")
+        p.add_argument("--files-per-batch", dest="files_per_batch", type=int, default=None)
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--output", required=True)
+    p.add_argument("--k", type=int, default=10, help="words per hour")
     p = job("dividend_change_routed_export", dividend_change_routed_export, ["dividend_events"])
     p.add_argument("--shards", type=int, default=3)
     p.add_argument("--output", required=True)

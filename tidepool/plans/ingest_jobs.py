@@ -22,17 +22,20 @@ from tidepool.sources import keyed
 from tidepool.sources.market import (
     ACCEPTED,
     BAR_COLUMNS,
+    DIVIDEND_RECORDS,
     REJECTED,
     SKIPPED,
     accepted_price_lines,
     classify_price_lines,
     daily_bars,
     latest_line_bars,
+    read_dividend_files,
     rejected_price_lines,
 )
 from tidepool.sources.sinks import read_sequence_pairs, write_sequence_pairs
 from tidepool.sources.snapshots import merge_greatest, month_of
 from tidepool.sources.tables import read_table
+from tidepool.sources.text_files import load_table
 
 PRICE_FAMILY = "p"
 PRICE_FIELDS = ["high", "low", "close", "vol"]
@@ -190,6 +193,20 @@ WHERE r = 1
 """
 
 
+def run_dividend_file_changes(spark: SparkSession, files: str, table: str, location: str, quarantine: str, eps: float = 1e-6) -> DataFrame:
+    """Load dividend files with headers into the declared catalog table ``table`` and report the changes.
+
+    The loaded records replace the table's old ones, so running the job again gives the same result.
+    ``location`` is the folder for the table's data. Unreadable lines go to ``quarantine``, which
+    is overwritten. Changes are measured against the last reported dividend.
+    """
+    records, rejected = read_dividend_files(spark, files)
+    loaded = load_table(records, table, DIVIDEND_RECORDS, location)
+    rejected.write.mode("overwrite").parquet(quarantine)
+    events = loaded.withColumn("trade_date", F.date_format("trade_date", "yyyy-MM-dd"))
+    return market_ops.dividend_changes_exact(events, eps)
+
+
 def _line_bars(spark: SparkSession, tables: str) -> DataFrame:
     accepted = accepted_price_lines(classify_price_lines(_quote_lines(spark, tables)), keep=["file_name", "line_no"])
     return latest_line_bars(accepted)

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.parsing import restore_line_ends
 from tidepool.session import scratch_path
+from tidepool.sources.snapshots import read_snapshot
 from tidepool.streaming import sentences as st
 
 ARCHIVE_RECORDS_PER_FILE = 1000
@@ -46,16 +48,28 @@ def run_sentence_words(spark: SparkSession, source: str, out: str, checkpoint: s
 
 def run_running_word_count(spark: SparkSession, source: str, out: str, checkpoint: str, splitter: str = "whitespace",
                            name_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Emit ``(word, n)`` at every occurrence, with per-word counts kept in state."""
-    messages = st.unique_messages(st.read_topic(spark, source, name_glob, max_files_per_trigger))
+    """Emit ``(word, n)`` at every occurrence, with per-word counts kept in state.
+
+    A query may have one custom state only, which the counts take. So copies are dropped by
+    Spark's own de-duplication, whose state grows with the messages: use the RocksDB state store.
+    """
+    messages = st.read_topic(spark, source, name_glob, max_files_per_trigger).dropDuplicates(st.MESSAGE_KEY)
     _run(st.append_to_files(st.running_counts(st.word_tokens(messages, splitter)), out, checkpoint))
 
 
-def run_stream_word_count(spark: SparkSession, source: str, table: str, checkpoint: str,
+def run_stream_word_count(spark: SparkSession, source: str, checkpoint: str,
                           name_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
-    """Maintain the ``(word, n)`` table, updated once per micro-batch."""
+    """Maintain ``(word, n)`` counts in the query's state; ``read_counts`` answers from it at any time."""
+    messages = st.unique_messages(st.read_topic(spark, source, name_glob, max_files_per_trigger))
+    _run(st.keep_counts(st.word_counts(st.word_tokens(messages, "single")), checkpoint))
+
+
+def run_hourly_top_words(spark: SparkSession, source: str, table: str, checkpoint: str, k: int = 10,
+                         name_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Maintain the ``k`` most frequent words of every hour, updated once per micro-batch."""
     messages = st.unique_messages(st.read_topic(spark, source, name_glob, max_files_per_trigger))
-    _run(st.counts_to_table(st.word_counts(st.word_tokens(messages, "single")), table, checkpoint))
+    counts = st.hour_words(messages).groupBy("hour", "word").agg(F.count(F.lit(1)).alias("n"))
+    _run(st.rank_into_table(counts, table, checkpoint, k))
 
 
 def run_archive_sentences(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -67,6 +81,11 @@ def run_archive_sentences(spark: SparkSession, source: str, out: str, checkpoint
                             max_records_per_file=records_per_file))
 
 
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The ``line`` of every archived message, as it was before line ends were escaped."""
+    return spark.read.text(archive).select(restore_line_ends(F.col("value")).alias("line"))
+
+
 def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
     base = scratch_path(spark, name)
     return base + "/out", base + "/checkpoint"
@@ -134,24 +153,24 @@ SELECT word, unnest(range(1, total + 1)) AS n FROM c
 """
 
 
-def _word_count_table(spark: SparkSession, tables: str) -> DataFrame:
-    base = scratch_path(spark, "stream_word_counts")
-    run_stream_word_count(spark, _topic(tables), base + "/table", base + "/checkpoint")
-    return st.read_counts(spark, base + "/table")
+def _word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    checkpoint = scratch_path(spark, "stream_word_counts")
+    run_stream_word_count(spark, _topic(tables), checkpoint)
+    return st.read_counts(spark, checkpoint)
 
 
 def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """The final ``(word, n)`` state of the continuously maintained word counts."""
-    return _word_count_table(spark, tables).select("word", "n")
+    return _word_counts(spark, tables).select("word", "n")
 
 
 STREAM_WORD_COUNT_SQL = _UNIQUE_SENTENCES_SQL + "SELECT word, count(*) AS n FROM (SELECT unnest(toks) AS word FROM t) GROUP BY word"
 
 
 def query_word_counts(spark: SparkSession, tables: str, queries: list[str] | None = None) -> DataFrame:
-    """Summed counts of each query's words, read from the committed word-count table."""
+    """Summed counts of each query's words, read from the committed word counts."""
     asked = spark.createDataFrame([(q,) for q in (queries or DEFAULT_QUERIES)], "query string")
-    return st.query_totals(_word_count_table(spark, tables), asked)
+    return st.query_totals(_word_counts(spark, tables), asked)
 
 
 def _sql_text(value: str) -> str:
@@ -173,10 +192,26 @@ def archive_sentence_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The archive of the sentence topic, read back as ``line`` rows."""
     out, cp = _fresh(spark, "archive")
     run_archive_sentences(spark, _topic(tables), out, cp)
-    return spark.read.text(out).select(F.col("value").alias("line"))
+    return read_archive(spark, out)
 
 
 ARCHIVE_SENTENCE_STREAM_SQL = """
 SELECT category || ',' || sentence AS line FROM (SELECT DISTINCT topic_partition, msg_offset, category, sentence
                                                  FROM sentences)
 """
+
+
+def hourly_top_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most frequent words of every hour, by the time the messages were produced."""
+    table, checkpoint = _fresh(spark, "hourly_top_words")
+    run_hourly_top_words(spark, _topic(tables), table, checkpoint)
+    return read_snapshot(spark, table)
+
+
+HOURLY_TOP_WORDS_SQL = """
+WITH m AS (SELECT DISTINCT topic_partition, msg_offset, sentence, produced_at FROM sentences),
+w AS (SELECT date_trunc('hour', produced_at) AS hour, unnest(regexp_extract_all(sentence, '[^ \\t\\r\\n\\f\\v]+')) AS word FROM m),
+c AS (SELECT hour, word, count(*) AS n FROM w GROUP BY hour, word),
+r AS (SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY n DESC, word) AS position, word, n FROM c)
+SELECT hour, CAST(position AS INTEGER) AS position, word, n FROM r WHERE position <= 10
+"""

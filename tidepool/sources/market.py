@@ -8,10 +8,13 @@ job, the quarantine, the merge into a keyed table and the jobs that start from r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import drop_trailing_cr, is_blank
+from tidepool.sources.text_files import read_with_headers
 
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "adj_close"]
 
@@ -106,3 +109,23 @@ def latest_line_bars(accepted: DataFrame) -> DataFrame:
         F.max_by(F.struct(*values), F.struct("file_name", "line_no")).alias("b")
     )
     return best.select("symbol", "trade_date", *[F.col(f"b.{c}").alias(c) for c in values])
+
+
+DIVIDEND_RECORDS = "exchange string, symbol string, trade_date date, dividend double, recorded_at timestamp_ntz"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def read_dividend_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed dividend records from comma files with headers, and the lines that can't be read.
+
+    A record needs a ``yyyy-MM-dd`` date, a finite number and a record time.
+    """
+    columns = ["exchange", "symbol", "trade_date", "dividend", "recorded_at"]
+    lines = read_with_headers(spark, path, columns)
+    day = F.when(F.col("trade_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("trade_date", "yyyy-MM-dd"))
+    amount = F.when(F.col("dividend").rlike(NUMBER), F.col("dividend").try_cast("double"))
+    typed = lines.select(
+        "file", "line", "exchange", "symbol", day.alias("trade_date"), F.when(F.abs(amount) < math.inf, amount).alias("dividend"),
+        F.col("recorded_at").try_cast("timestamp_ntz").alias("recorded_at"))
+    readable = F.greatest(*[F.col(c).isNull() for c in ("trade_date", "dividend", "recorded_at")]) == F.lit(False)
+    return typed.where(readable).select(*columns), typed.where(~readable).select("file", "line")

@@ -6,11 +6,15 @@ Schemas are always declared, never inferred.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidepool.functions.parsing import is_blank, quoted_fields
 from tidepool.functions.tokens import decode_utf8, split_lines
+from tidepool.session import stored
 from tidepool.sources.packing import read_directory_files
 
 
@@ -56,9 +60,24 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     return spark.read.csv(path, schema=schema, sep=sep, quote="", header=False, mode="PERMISSIVE")
 
 
-def read_with_header(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
-    """Delimited text whose first line names the columns; types come from ``schema``."""
-    return spark.read.csv(path, schema=schema, sep=sep, header=True, enforceSchema=False)
+def read_with_headers(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """``(file, line)`` and the text of each of ``columns`` for the data lines of comma files.
+
+    A header is a line that names all of ``columns``. The first one of a file says where its
+    columns stand, so files may order them differently and have others between them. Headers and
+    blank lines are skipped wherever they stand. The columns are null where a file has no header
+    or a line has not as many fields as the header.
+    """
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), place.alias("place"), F.col("value").alias("line"), quoted_fields(F.col("value")).alias("fields"))
+    is_header = F.size(F.array_except(F.lit(columns), "fields")) == 0
+    # Stored, so that Spark knows its size: one row per file.
+    headers = stored(lines.where(is_header).groupBy("file").agg(F.min_by("fields", "place").alias("header")), "headers")
+    placed = lines.where(~is_header & ~is_blank(F.col("line"))).join(headers, "file", "left")
+    fits = F.size("fields") == F.size("header")
+    return placed.select("file", "line", *[
+        F.when(fits, F.get("fields", (F.array_position("header", name) - 1).cast("int"))).alias(name) for name in columns])
 
 
 def key_value(lines: DataFrame, line: str = "line", sep: str = "\t") -> DataFrame:
@@ -67,13 +86,20 @@ def key_value(lines: DataFrame, line: str = "line", sep: str = "\t") -> DataFram
     return lines.select(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("value"))
 
 
-def load_table(spark: SparkSession, name: str, ddl: str, source: str, location: str, sep: str = ",") -> DataFrame:
-    """Declare a delimited catalog table at ``location`` and overwrite it from ``source``."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv OPTIONS (sep '{sep}', quote '') LOCATION '{location}'"
-    )
-    incoming = read_delimited(spark, source, ddl, sep)
-    incoming.createOrReplaceTempView(f"{name}_incoming")
-    spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT * FROM {name}_incoming")
-    return spark.table(name)
+def load_table(rows: DataFrame, name: str, ddl: str, location: str) -> DataFrame:
+    """Replace the whole contents of the declared catalog table ``name`` by ``rows``.
 
+    The table is declared with the schema ``ddl`` when it does not exist. The rows go to a new
+    folder below ``location``, and only then does the table point there: a failed load leaves the
+    old contents, and readers never see half a table.
+    """
+    spark = rows.sparkSession
+    path = f"{location}/load-{uuid.uuid4().hex[:12]}"
+    schema = StructType.fromDDL(ddl)
+    rows.select(*[F.col(field.name).cast(field.dataType) for field in schema]).write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+    return spark.table(name)

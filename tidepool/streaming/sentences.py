@@ -8,30 +8,38 @@ With a Kafka connector on the classpath, ``read_kafka_topic`` gives the same col
 A message is identified by ``(topic_partition, msg_offset)``; redelivered copies are
 dropped by a streaming de-duplication whose state lives in the checkpoint, so a stop and
 restart neither loses a message nor counts one twice. No watermark is used: the jobs
-must keep every message however late it was produced. The de-duplication state grows
-with the number of messages, so large deployments should use the RocksDB state store
-provider (``spark.sql.streaming.stateStore.providerClass``).
+must keep every message however late it was produced. The state holds the offsets seen as
+runs of consecutive ones, so it stays small however long a topic without gaps gets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidepool.functions.parsing import escape_line_ends
 from tidepool.functions.tokens import BLANKS_WITH_CR_LF, keep_empty_tokens, single_space_tokens, whitespace_tokens
+from tidepool.sources.snapshots import current_buckets, drop_superseded, read_snapshot, replace_buckets
 
 MESSAGE_SCHEMA = "topic_partition int, msg_offset bigint, category string, sentence string, produced_at timestamp_ntz"
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
+# Tasks that share the offsets of one topic partition: each takes every sixteenth offset, so
+# that neighbouring messages spread and the offsets of one task still follow one another.
+STRIPES = 16
+
 # Largest run of consecutive counts emitted as one row before expansion; longer runs are
 # cut so that a very frequent word's output is spread over many tasks.
 RUN_CHUNK = 100_000
 FILES_PER_BATCH = 1000
+# Superseded rankings that a running stream leaves to readers that may still be at them.
+RANKINGS_KEPT = 10
 
 
 def read_topic(spark: SparkSession, folder: str, name_glob: str | None = None, max_files_per_trigger: int | None = None,
@@ -64,9 +72,37 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame
     )
 
 
+def _with_offsets(first: np.ndarray, last: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs ``first .. last`` of offsets after adding ``offsets``, none of which lies in a run."""
+    first, last = np.sort(np.append(first, offsets)), np.sort(np.append(last, offsets))
+    apart = first[1:] > last[:-1] + 1
+    return first[np.append(True, apart)], last[np.append(apart, True)]
+
+
+def _first_deliveries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Messages of one stripe of a topic partition whose offsets are not in the state yet."""
+    first, last = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    for batch in batches:
+        offset = batch["msg_offset"].to_numpy() // STRIPES
+        run = np.searchsorted(first, offset, side="right") - 1
+        seen = offset <= np.append(last, -1)[run]
+        new = batch[~seen].drop_duplicates("msg_offset")
+        if len(new):
+            first, last = _with_offsets(first, last, np.unique(offset[~seen]))
+            yield new.drop(columns="stripe")
+    state.update((first.tolist(), last.tolist()))
+
+
 def unique_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message (same partition and offset)."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+    striped = messages.withColumn("stripe", F.pmod("msg_offset", F.lit(STRIPES)))
+    return striped.groupBy("topic_partition", "stripe").applyInPandasWithState(
+        _first_deliveries,
+        outputStructType=messages.schema,
+        stateStructType="first array<long>, last array<long>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
 
 def sentence_words(messages: DataFrame) -> DataFrame:
@@ -148,8 +184,21 @@ def keyed_records(messages: DataFrame) -> DataFrame:
 
 
 def archive_line(messages: DataFrame) -> DataFrame:
-    """``category,sentence`` text lines (a comma inside the sentence stays)."""
-    return messages.select(F.concat(F.col("category"), F.lit(","), F.col("sentence")).alias("value"))
+    """``category,sentence`` text lines: a comma inside the sentence stays, a line end is escaped."""
+    return messages.select(escape_line_ends(F.concat(F.col("category"), F.lit(","), F.col("sentence"))).alias("value"))
+
+
+def hour_words(messages: DataFrame) -> DataFrame:
+    """``(hour, word)`` of every word, by the clock hour in which its message was produced."""
+    hours = messages.select(F.window("produced_at", "1 hour").start.alias("hour"), "sentence")
+    return hours.select("hour", F.explode(whitespace_tokens("sentence", BLANKS_WITH_CR_LF)).alias("word"))
+
+
+def top_words(counts: DataFrame, k: int) -> DataFrame:
+    """``(hour, position, word, n)``: the ``k`` words of each hour with the greatest ``n``, ties by word."""
+    greatest = counts.groupBy("hour", "word").agg(F.max("n").alias("n"))
+    position = F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("n"), "word"))
+    return greatest.select("hour", position.alias("position"), "word", "n").where(F.col("position") <= k)
 
 
 # ---------------------------------------------------------------- sinks
@@ -166,38 +215,48 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
     return writer.start(path)
 
 
-def counts_to_table(counts: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep a readable ``(word, n)`` table up to date once per micro-batch.
-
-    Each batch appends its changed totals with the batch number; nothing is rewritten,
-    so a batch costs what it changed. Counts only grow, so the current count of a word is
-    its greatest recorded total (``read_counts``), and a batch replayed after a failure
-    only repeats rows that change no maximum.
-    """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.select("word", "n", F.lit(batch_id).cast("long").alias("batch")).write.mode("append").parquet(table)
-
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
+def keep_counts(counts: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep running counts in the state of a query below ``checkpoint``, for ``read_counts``."""
+    writer = counts.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The current ``(word, n)`` counts of a table kept by ``counts_to_table``."""
-    return spark.read.parquet(table).groupBy("word").agg(F.max("n").alias("n"))
+def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts of the last committed micro-batch: one row per key, with its count ``n``.
+
+    The query may be running or stopped.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where("operatorName = 'stateStoreSave'").select("operatorId").first()
+    state = spark.read.format("statestore").option("operatorId", counting.operatorId).load(checkpoint)
+    return state.select("key.*", F.col("value.count").alias("n"))
 
 
-def compact_counts(spark: SparkSession, table: str, out: str) -> DataFrame:
-    """Write the current counts of ``table`` to ``out`` as one row per word.
+def rank_into_table(counts: DataFrame, table: str, checkpoint: str, k: int = 10, available_now: bool = True) -> StreamingQuery:
+    """Keep the ``top_words`` of running ``(hour, word, n)`` counts in a table, for ``read_snapshot``.
 
-    The result is itself a valid counts table (batch -1), so a long-running stream can
-    switch readers to a compacted copy plus the batches appended after it.
+    Counts only grow. So the best of an hour are among its best so far and the words that changed
+    in this micro-batch, and a batch replayed after a failure changes nothing. Only days with
+    changed hours are rewritten.
     """
-    current = read_counts(spark, table).select("word", "n", F.lit(-1).cast("long").alias("batch"))
-    current.write.mode("overwrite").parquet(out)
-    return read_counts(spark, out)
+    made: list[int] = []
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.date_format("hour", "yyyy-MM-dd")
+        changed = top_words(batch, k).persist()
+        known = [r.day for r in changed.select(day.alias("day")).distinct().collect() if r.day in current_buckets(spark, table)]
+        best = changed.unionByName(read_snapshot(spark, table, known)) if known else changed
+        made.append(replace_buckets(spark, table, top_words(best, k), day))
+        made[:-RANKINGS_KEPT] = drop_superseded(spark, table, made[:-RANKINGS_KEPT])
+        changed.unpersist()
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(rank)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def query_totals(counts: DataFrame, queries: DataFrame, query: str = "query") -> DataFrame:
