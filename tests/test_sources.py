@@ -5,14 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
-from tidepool.operators import extend
-from tidepool.operators import market as market_ops
 from tidepool.sources import sinks, text_files
 from tidepool.sources.packing import read_directory_files
-from tests.conftest import tables_dir
 
 
 def _folder() -> str:

@@ -163,25 +163,3 @@ def st_single(text: str) -> list[str]:
     while out and out[-1] == "":
         out.pop()
     return out
-
-
-def test_python_splitter_on_a_stream(spark):
-    import pandas as pd
-
-    from tidepool.operators.extend import python_flat_map
-
-    folder = tables_dir("sf0.01")
-
-    def split(batch: pd.DataFrame) -> pd.DataFrame:
-        words = batch["sentence"].str.split(" ").explode()
-        return pd.DataFrame({"word": words.astype(str).tolist()})
-
-    work = tempfile.mkdtemp(prefix="pysplit-")
-    messages = st.unique_messages(st.read_topic(spark, folder, "sentences.parquet"))
-    query = st.append_to_files(python_flat_map(messages, split, "word string"), work + "/out", work + "/cp")
-    query.awaitTermination()
-    got = sorted(r.word for r in spark.read.parquet(work + "/out").collect())
-    want = sorted(w for (w,) in duck_rows(
-        "SELECT unnest(string_split(sentence, ' ')) FROM (SELECT DISTINCT topic_partition, msg_offset, sentence "
-        "FROM sentences)", folder))
-    assert got == want

@@ -6,6 +6,8 @@ import collections
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tidepool.functions import tokens as tk
 from tidepool.operators import text as ops
@@ -176,3 +178,13 @@ def test_log_records_join_their_lines(spark):
     df = spark.createDataFrame(rows + rows[2:3], "host string, file_name string, line_no long, line string")
     got = sorted((r.line_no, r.level, r.message, r.exception, r.more_lines) for r in ops.log_records(df).collect())
     assert got == [(2, "ERROR", "a.B:  lost", "x.Lost: gone", 4), (9, "FATAL", "a.B: end", None, 0)]
+
+
+def test_records_of_one_file_over_many_blocks(spark):
+    lines = spark.read.parquet(f"{tables_dir('sf0.01')}/log_lines.parquet")
+    # All lines as one made-up file, numbered in the order of the files.
+    order = Window.orderBy("file_name", "line_no")
+    one = lines.dropDuplicates(["file_name", "line_no"]).withColumn("line_no", F.row_number().over(order)).withColumn("file_name", F.lit("all.log"))
+    one = one.unionByName(one.where("line_no % 7 = 0"))
+    want = sorted(map(tuple, ops.log_records(one, block_lines=10**9).collect()))
+    assert want and sorted(map(tuple, ops.log_records(one, block_lines=3).collect())) == want

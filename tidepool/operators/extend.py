@@ -1,53 +1,36 @@
-"""Extension hooks for logic that no built-in expression states.
-
-Prefer windows and array functions (JVM-side); these hooks run Python over Arrow batches
-and are meant for per-group scans and per-row expansions that need user code.
-"""
+"""Ordered logic that no single window states: groups of any size, and folds with a state."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def ordered_scan(df: DataFrame, key: str, order: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                 schema: str) -> DataFrame:
-    """Run ``fn`` over each key's rows sorted by ``order`` (a stateful walk down the group).
+def last_known(rows: DataFrame, group: str, block: str, position: str, value: Column, name: str) -> DataFrame:
+    """``rows`` with a column ``name``: the last non-null ``value`` in the group up to each row.
 
-    The group is one pandas frame, so groups must be bounded (for instance one row per
-    key and day).
+    A group may be of any size, since no task has to hold it. ``block`` numbers bounded stretches
+    of the group that follow one another in ``position``. Each block is walked on its own, and
+    what the blocks before it end with comes from a table of one row per block.
     """
-
-    def walk(group: pd.DataFrame) -> pd.DataFrame:
-        return fn(group.sort_values(order, kind="mergesort").reset_index(drop=True))
-
-    return df.groupBy(key).applyInPandas(walk, schema)
+    known = F.when(value.isNotNull(), F.col(position))
+    ends = rows.groupBy(group, block).agg(F.max_by(value, known).alias("_end"))
+    earlier = Window.partitionBy(group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select(group, block, F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    so_far = Window.partitionBy(group, block).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    inside = rows.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
+    return inside.join(before, [group, block]).withColumn(name, F.coalesce(name, "_before")).drop("_before")
 
 
 def ordered_fold(df: DataFrame, key: str, order: list[str], values: list[str], zero: Column,
                  step: Callable[[Column, Column], Column], finish: Callable[[Column], Column] | None = None) -> DataFrame:
     """Fold each key's values in ``order`` with JVM-side ``aggregate`` (no Python).
 
-    ``step(acc, x)`` sees ``x`` as a struct of ``order`` and ``values`` fields.
+    ``step(acc, x)`` sees ``x`` as a struct of ``order`` and ``values`` fields. A key's values must
+    fit one row.
     """
     series = df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*order, *values))).alias("_series"))
     folded = F.aggregate("_series", zero, step, finish) if finish else F.aggregate("_series", zero, step)
     return series.select(key, folded.alias("result"))
-
-
-def flat_map(df: DataFrame, expand: Column, name: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """One row in, any number out, from an array expression."""
-    return df.select(*(keep or []), F.explode(expand).alias(name))
-
-
-def python_flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """One row in, any number out, with a Python function over Arrow batches (batch or stream)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield fn(batch)
-
-    return df.mapInPandas(run, schema)

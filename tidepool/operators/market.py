@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.extend import ordered_fold
+
 KEYS = ["symbol", "trade_date"]
 
 
@@ -215,9 +217,6 @@ def dividend_changes_exact(dividend_events: DataFrame, eps: float = 1e-6) -> Dat
     most one entry per calendar day) is folded with the JVM-side ``aggregate`` function.
     """
     latest = _dividends_by_key(dividend_events)
-    series = latest.groupBy("symbol").agg(
-        F.sort_array(F.collect_list(F.struct("trade_date", "dividend"))).alias("series")
-    )
     zero = F.struct(F.lit(0.0).alias("baseline"), F.array().cast(f"array<{_CHANGE}>").alias("out")).cast(_SCAN_STATE)
 
     def step(acc: Column, x: Column) -> Column:
@@ -230,7 +229,8 @@ def dividend_changes_exact(dividend_events: DataFrame, eps: float = 1e-6) -> Dat
         ).cast(_SCAN_STATE)
         return F.when(F.abs(delta) > eps, reported).otherwise(acc)
 
-    folded = series.select("symbol", F.explode(F.aggregate("series", zero, step)["out"]).alias("c"))
+    folded = ordered_fold(latest, "symbol", ["trade_date"], ["dividend"], zero, step)
+    folded = folded.select("symbol", F.explode("result.out").alias("c"))
     return folded.select("symbol", _date("c.trade_date").alias("trade_date"), F.col("c.change").alias("change"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.porter import stem_column
 from tidepool.functions.text import STOP_WORDS, analyzed_words, kept_terms
+from tidepool.operators.extend import last_known
 from tidepool.session import stored
 from tidepool.functions.tokens import (
     BLANKS_SPACE_TAB_FF_VT,
@@ -189,21 +190,25 @@ def document_keywords(scores: DataFrame, k: int = 10) -> DataFrame:
     return rounded.select("doc", position.alias("position"), "term", "score").where(F.col("position") <= k)
 
 
+# Lines of one log file that one task handles together.
+BLOCK_LINES = 100_000
 RECORD_START = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} [A-Z]+ "
 
 
-def log_records(lines: DataFrame, levels: tuple[str, ...] = ("ERROR", "FATAL")) -> DataFrame:
+def log_records(lines: DataFrame, levels: tuple[str, ...] = ("ERROR", "FATAL"), block_lines: int = BLOCK_LINES) -> DataFrame:
     """Records of these levels, put together from the physical lines of each log file.
 
     A record starts at a line with a valid time and a level; the lines up to the next start
     belong to it. ``exception`` is its second line and ``more_lines`` counts those after the
-    first. Lines before a file's first start, and repeated lines, are left out.
+    first. Lines before a file's first start, and repeated lines, are left out. A file is cut into
+    blocks of ``block_lines`` lines for many tasks, and a record may run over several of them.
     """
     time = F.replace(F.substring("line", 1, 23), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
     starts = F.col("line").rlike(RECORD_START) & time.isNotNull()
-    so_far = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    placed = lines.dropDuplicates(["file_name", "line_no"]).select(
-        "host", "file_name", "line_no", "line", F.max(F.when(starts, F.col("line_no"))).over(so_far).alias("first_no"))
+    blocks = lines.withColumn("block", F.floor(F.col("line_no") / block_lines))
+    placed = last_known(blocks, "file_name", "block", "line_no", F.when(starts, F.col("line_no")), "first_no")
+    # Copies of a line share its block, so they go without another shuffle.
+    placed = placed.dropDuplicates(["file_name", "block", "line_no"])
     later = F.when(F.col("line_no") > F.col("first_no"), F.col("line_no"))
     records = placed.where("first_no is not null").groupBy("file_name", "first_no").agg(
         F.min_by("host", "line_no").alias("host"), F.min_by("line", "line_no").alias("line"),
