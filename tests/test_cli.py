@@ -146,10 +146,9 @@ def test_state_means_in_five_sorted_outputs(spark):
             continue
         shard = int(folder.split("=")[1])
         parts = _part_lines(os.path.join(out, folder))
-        assert len(parts) == 1
-        states = [ln.split("\t")[0] for ln in parts[0]]
+        states = [ln.split("\t")[0] for part in parts for ln in part]
         assert states == sorted(states)
-        seen |= {(ln.split("\t")[0], float(ln.split("\t")[1]), shard) for ln in parts[0]}
+        seen |= {(ln.split("\t")[0], float(ln.split("\t")[1]), shard) for part in parts for ln in part}
     assert seen == expected
 
 

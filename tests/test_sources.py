@@ -67,6 +67,21 @@ def test_total_order_files(spark):
     assert len(parts) == 5 and keys == sorted(keys) and len(keys) == 1000
 
 
+def test_a_large_shard_is_written_by_many_tasks(spark):
+    rows = spark.range(5000).select((F.col("id") % 10 == 0).cast("int").alias("shard"), F.format_string("k%05d", (F.col("id") * 7919) % 5000).alias("k"))
+    out = _folder() + "/shards"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_sharded_sorted(rows, out, "shard", ["k"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for shard, size in ((0, 4500), (1, 500)):
+        folder = f"{out}/shard={shard}"
+        parts = sorted(n for n in os.listdir(folder) if n.startswith("part-"))
+        keys = [ln for p in parts for ln in open(os.path.join(folder, p)).read().splitlines()]
+        assert keys == sorted(keys) and len(keys) == size and (len(parts) > 3 or shard)
+
+
 def test_load_table_overwrites(spark):
     src = _folder()
     with open(os.path.join(src, "p.csv"), "w") as handle:

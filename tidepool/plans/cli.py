@@ -84,7 +84,7 @@ def state_mean_sharded(spark: SparkSession, args: argparse.Namespace) -> None:
 
     means = tabular_ops.group_mean(tabular_ops.county_measures(_table(args, spark, "county_lines")))
     sharded = tabular_ops.shard_by_initial(means, "state", args.shards)
-    write_sharded_sorted(sharded, args.output, shard="shard", shards=args.shards, order=["state"],
+    write_sharded_sorted(sharded, args.output, shard="shard", order=["state"],
                          cols=["state", "mean"], sep=args.sep)
 
 
@@ -136,7 +136,7 @@ def hourly_top_words(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def dividend_change_routed_export(spark: SparkSession, args: argparse.Namespace) -> None:
     changes = export_jobs.routed_dividend_changes(_table(args, spark, "dividend_events"), args.shards)
-    export_jobs.write_routed_changes(changes, args.output, args.shards, args.sep)
+    export_jobs.write_routed_changes(changes, args.output, args.sep)
 
 
 def pack_small_files(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -19,13 +19,13 @@ def routed_dividend_changes(events: DataFrame, shards: int = CHANGE_SHARDS) -> D
     return market_ops.routed_changes(market_ops.dividend_changes(events), shards=shards)
 
 
-def write_routed_changes(changes: DataFrame, path: str, shards: int = CHANGE_SHARDS, sep: str = "\t") -> None:
-    """Text lines ``symbol, date, change`` under ``pos`` and ``neg``, one sorted output per
+def write_routed_changes(changes: DataFrame, path: str, sep: str = "\t") -> None:
+    """Text lines ``symbol, date, change`` under ``pos`` and ``neg``, one sorted folder per
     shard; no folder is created for a route without rows."""
     for route in ("pos", "neg"):
         routed = changes.where(F.col("route") == route)
         if not routed.isEmpty():
-            write_sharded_sorted(routed, f"{path}/{route}", shard="shard", shards=shards, order=["symbol", "trade_date"],
+            write_sharded_sorted(routed, f"{path}/{route}", shard="shard", order=["symbol", "trade_date"],
                                  cols=["symbol", "trade_date", "change"], sep=sep)
 
 

@@ -44,20 +44,20 @@ def write_lines(df: DataFrame, path: str, cols: list[str], sep: str = "\t", mode
     writer.text(path)
 
 
-def write_sharded_sorted(df: DataFrame, path: str, shard: str, shards: int, order: list[str],
+def write_sharded_sorted(df: DataFrame, path: str, shard: str, order: list[str],
                          cols: list[str] | None = None, route: str | None = None, sep: str = "\t",
                          as_text_lines: bool = True) -> None:
-    """One output per shard value, each sorted by ``order``.
+    """One output folder per shard value, whose files, by name, follow ``order``.
 
-    Rows are sent to partition ``shard`` directly (no hash collisions between shards),
-    sorted inside the partition and written under ``<shard>=<value>`` folders, and under a
-    ``<route>=<value>`` folder first when ``route`` is given. No empty default output is
+    Rows go to ranges of shard and order, so a large shard is sorted and written by many tasks and
+    a small one gets a single file. Folders are named ``<shard>=<value>``, below a
+    ``<route>=<value>`` folder when ``route`` is given. No empty default output is
     created: a folder exists only for values that occur.
     """
     parts = [route, shard] if route else [shard]
     # Sorting by the folder columns first lets the partitioned writer keep this order
     # instead of re-sorting rows by folder (which would not preserve ``order``).
-    placed = df.repartitionById(shards, F.col(shard)).sortWithinPartitions(*parts, *order)
+    placed = df.repartitionByRange(*parts, *order).sortWithinPartitions(*parts, *order)
     if as_text_lines:
         write_lines(placed, path, cols or order, sep=sep, partition_by=parts)
     else:
