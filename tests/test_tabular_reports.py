@@ -18,6 +18,7 @@ CASES = [
     (tb.department_payroll, tb.DEPARTMENT_PAYROLL_SQL),
     (tb.export_salary_rows, tb.EXPORT_SALARY_ROWS_SQL),
     (tb.state_name_counts, tb.STATE_NAME_COUNTS_SQL),
+    (tb.state_name_chunks, tb.STATE_NAME_CHUNKS_SQL),
     (tb.visitor_report, tb.VISITOR_REPORT_SQL),
 ]
 
@@ -69,3 +70,17 @@ def test_cogroup_keeps_one_sided_keys(spark):
     states = spark.createDataFrame([("1", "TX"), ("1", "UT"), ("3", "VT")], "state string, name string")
     got = {r.state: r.names for r in ops.cogroup_values(names, states).collect()}
     assert got == {"1": ["Ann", "TX", "UT"], "2": ["Bo"], "3": ["VT"]}
+
+
+def test_chunks_in_order_give_the_whole_list(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chunks = tb.state_name_chunks(spark, odd_dir(), size=7).orderBy("state", "chunk").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    whole = {r.state: r.names for r in tb.state_cogroup(spark, odd_dir()).collect()}
+    found = {state: [] for state in whole}
+    for r in chunks:
+        assert r.chunk == len(found[r.state]) / 7 and 0 < len(r.names) <= 7
+        found[r.state] += r.names
+    assert found == whole

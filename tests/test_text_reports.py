@@ -23,6 +23,7 @@ CASES = [
     (tr.log_search_once, tr.LOG_SEARCH_ONCE_SQL),
     (tr.inverted_index_postings, tr.INVERTED_INDEX_POSTINGS_SQL),
     (tr.inverted_index, tr.INVERTED_INDEX_SQL),
+    (tr.inverted_index_chunks, tr.INVERTED_INDEX_CHUNKS_SQL),
     (tr.term_document_counts, tr.TERM_DOCUMENT_COUNTS_SQL),
     (tr.document_term_totals, tr.DOCUMENT_TERM_TOTALS_SQL),
     (tr.document_frequency, tr.DOCUMENT_FREQUENCY_SQL),

@@ -22,9 +22,7 @@ def _consonant(word: str, i: int) -> bool:
     if ch == "y":
         # The first y of a run is a consonant at the start of the word and after a vowel;
         # the ones that follow take turns.
-        start = i
-        while start and word[start - 1] == "y":
-            start -= 1
+        start = len(word[:i].rstrip("y"))
         return (start == 0 or word[start - 1] in _VOWELS) == ((i - start) % 2 == 0)
     return True
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import tabular as ops
+from tidepool.operators.extend import LIST_CHUNK, lists_in_chunks
 from tidepool.sources.tables import read_table
 
 VISITEE_NEEDLE = "POTUS"
@@ -135,13 +136,24 @@ def state_name_counts(spark: SparkSession, tables: str) -> DataFrame:
     return ops.value_counts(counties, places)
 
 
-STATE_NAME_COUNTS_SQL = """
+def state_name_chunks(spark: SparkSession, tables: str, size: int = LIST_CHUNK) -> DataFrame:
+    """All county and place names of each state, sorted, in numbered chunks of ``size``."""
+    return lists_in_chunks(state_name_counts(spark, tables), "state", "name", "names", size)
+
+
+_STATE_NAMES_SQL = """
 WITH c AS (SELECT string_split(line, ',') AS f FROM county_lines),
 p AS (SELECT string_split(regexp_replace(line, '\r$', ''), '\t') AS f FROM population_lines),
 kv AS (SELECT trim(f[2], ' \t\n\r\f\v') AS state, f[1] AS name FROM c WHERE len(f) >= 2 AND f[1] <> 'county'
        UNION ALL
        SELECT f[1], f[2] FROM p WHERE len(f) >= 2)
-SELECT state, name, count(*) AS n FROM kv GROUP BY state, name
+"""
+
+STATE_NAME_COUNTS_SQL = _STATE_NAMES_SQL + "SELECT state, name, count(*) AS n FROM kv GROUP BY state, name"
+
+STATE_NAME_CHUNKS_SQL = _STATE_NAMES_SQL + f""",
+r AS (SELECT state, name, (row_number() OVER (PARTITION BY state ORDER BY name) - 1) // {LIST_CHUNK} AS chunk FROM kv)
+SELECT state, chunk, list_sort(list(name)) AS names FROM r GROUP BY state, chunk
 """
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.functions.tokens import BLANKS_SPACE_TAB_FF_VT, BLANKS_WITH_CR
 from tidepool.operators import text as ops
+from tidepool.operators.extend import LIST_CHUNK, lists_in_chunks
 from tidepool.sources.tables import read_table
 from tidepool.sources.text_files import read_small_text_files
 
@@ -168,6 +169,17 @@ def inverted_index(spark: SparkSession, tables: str) -> DataFrame:
 INVERTED_INDEX_SQL = _KEYWORD_PAIRS_SQL + "SELECT term, list_sort(list(url)) AS urls FROM pairs GROUP BY term"
 
 
+def inverted_index_chunks(spark: SparkSession, tables: str, size: int = LIST_CHUNK) -> DataFrame:
+    """The keyword index with each keyword's list of URLs cut into numbered chunks of ``size``."""
+    return lists_in_chunks(inverted_index_postings(spark, tables), "term", "url", "urls", size)
+
+
+INVERTED_INDEX_CHUNKS_SQL = _KEYWORD_PAIRS_SQL + f""",
+r AS (SELECT term, url, (row_number() OVER (PARTITION BY term ORDER BY url) - 1) // {LIST_CHUNK} AS chunk FROM pairs)
+SELECT term, chunk, list_sort(list(url)) AS urls FROM r GROUP BY term, chunk
+"""
+
+
 def term_document_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences of each kept term in each corpus document."""
     return ops.term_counts(_corpus(spark, tables))
