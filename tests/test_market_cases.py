@@ -194,3 +194,15 @@ def test_yield_looks_back_to_the_last_bar(spark):
     assert got == {
         ("A", "2020-01-02"): (0.1, None, None), ("A", "2020-01-05"): (0.5, 20.0, 0.025), ("A", "2020-01-06"): (0.5, 25.0, 0.02),
         ("A", "2020-01-08"): (0.5, 0.0, None), ("B", "2020-01-06"): (0.0, None, None)}
+
+
+def test_crossover_trades_by_hand(spark):
+    # Made-up closes: means of 1 and 2 bars, so a symbol is held while its close rises.
+    closes = [5.0, 4.0, 6.0, 7.0, 7.0, 9.0, 8.0, 9.0]
+    bars = spark.createDataFrame([("A", f"2021-01-0{i + 1}", c) for i, c in enumerate(closes)], "symbol string, trade_date string, close double")
+    # Paid on the day of purchase (not counted), between bars, on the day of sale, and corrected later.
+    paid = [("2021-01-03", 9.0, 1), ("2021-01-04", 0.5, 1), ("2021-01-05", 7.0, 1), ("2021-01-05", 0.25, 2), ("2021-01-08", 1.0, 1), ("2021-01-09", 5.0, 1)]
+    events = spark.createDataFrame([("A", *p) for p in paid], "symbol string, trade_date string, dividend double, recorded_at int")
+    got = [(str(r.bought_on)[-2:], r.buy_close, str(r.sold_on)[-2:], r.sell_close, r.dividends, r.growth)
+           for r in ops.crossover_trades(bars, events, short=1, long=2).orderBy("bought_on").collect()]
+    assert got == [("03", 6.0, "05", 7.0, 0.75, 7.75 / 6), ("06", 9.0, "07", 8.0, 0.0, 8 / 9), ("08", 9.0, "08", 9.0, 0.0, 1.0)]

@@ -22,6 +22,7 @@ CASES = [
     (mr.money_flow, mr.MONEY_FLOW_SQL),
     (mr.monthly_price_bars, mr.MONTHLY_PRICE_BARS_SQL),
     (mr.dividend_yields, mr.DIVIDEND_YIELDS_SQL),
+    (mr.crossover_backtest, mr.CROSSOVER_BACKTEST_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.plans import stream_jobs as sj
 from tidepool.sources.snapshots import read_snapshot
+from tidepool.streaming import incidents
 from tidepool.streaming import sentences as st
 from tests.conftest import duck_rows, odd_dir, same_rows, tables_dir
 
@@ -25,6 +26,7 @@ CASES = [
     (sj.archive_sentence_stream, sj.ARCHIVE_SENTENCE_STREAM_SQL),
     (sj.query_word_counts, sj.QUERY_WORD_COUNTS_SQL),
     (sj.hourly_top_words, sj.HOURLY_TOP_WORDS_SQL),
+    (sj.log_error_incidents, sj.LOG_ERROR_INCIDENTS_SQL),
 ]
 
 
@@ -163,3 +165,22 @@ def st_single(text: str) -> list[str]:
     while out and out[-1] == "":
         out.pop()
     return out
+
+
+def test_incidents_join_over_late_errors_and_a_restart(spark):
+    # Made-up log lines: two bursts at first, which a late error joins; exactly ten minutes are no pause.
+    batches = [
+        [("h", "a", 1, "2026-02-02 10:00:00,000 ERROR x: m"), ("h", "b", 1, "2026-02-02 10:20:00,001 FATAL x: m"), ("g", "c", 1, "2026-02-02 10:00:00,000 ERROR ")],
+        [("h", "b", 2, "2026-02-02 10:10:00,000 ERROR x: m"), ("h", "a", 1, "2026-02-02 10:00:00,000 ERROR x: m"), ("h", "b", 3, "2026-02-02 10:05:00,000 WARN x"),
+         ("h", "b", 4, "2026-02-30 10:05:00,000 ERROR x"), ("g", "c", 2, "\tat x.y")],
+        [("h", "a", 2, "2026-02-02 10:10:00,001 ERROR x: late")],
+    ]
+    source, checkpoint = tempfile.mkdtemp(prefix="lines-"), tempfile.mkdtemp(prefix="incidents-") + "/cp"
+    counts = []
+    for rows in batches:
+        spark.createDataFrame(rows, incidents.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        sj.run_log_error_incidents(spark, source, checkpoint)
+        found = sorted((r.host, f"{r.started_at:%H:%M:%S.%f}", f"{r.ended_at:%H:%M:%S.%f}", r.errors, r.fatal) for r in incidents.read_incidents(spark, checkpoint).collect())
+        counts.append(len(found))
+    assert counts == [3, 3, 2]
+    assert found == [("g", "10:00:00.000000", "10:00:00.000000", 1, 0), ("h", "10:00:00.000000", "10:20:00.001000", 4, 1)]

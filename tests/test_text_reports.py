@@ -30,6 +30,7 @@ CASES = [
     (tr.tf_idf_scores, tr.TF_IDF_SCORES_SQL),
     (tr.document_keywords, tr.DOCUMENT_KEYWORDS_SQL),
     (tr.log_error_records, tr.LOG_ERROR_RECORDS_SQL),
+    (tr.log_error_kinds, tr.LOG_ERROR_KINDS_SQL),
 ]
 
 

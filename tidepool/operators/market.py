@@ -190,6 +190,35 @@ def dividend_yields(bars: DataFrame, dividend_events: DataFrame) -> DataFrame:
     )
 
 
+def crossover_trades(bars: DataFrame, dividend_events: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
+    """Trades of holding a symbol while its ``short``-bar mean close is above its ``long``-bar mean.
+
+    A trade starts with the first such bar and ends with the first bar after them, or with the
+    symbol's last bar. ``dividends`` adds up what was paid after the first and up to the last day,
+    and ``growth`` is what one unit of money became. Closes and dividends count as exact decimals.
+    Bars and dividends form one series per symbol, so that no pairs of dates are formed.
+    """
+    exact = "decimal(22,8)"
+    paid = _dividends_by_key(dividend_events).select(*KEYS, F.col("dividend").cast(exact).alias("paid"))
+    priced = bars.select(*KEYS, "close", F.col("close").cast(exact).alias("exact"))
+    w = _series()
+    until = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    series = priced.unionByName(paid, allowMissingColumns=True).withColumn("paid", F.coalesce(F.sum("paid").over(until), F.lit(0)))
+
+    mean = lambda n: F.sum("exact").over(w.rowsBetween(1 - n, 0)) * (short * long // n)
+    above = (F.row_number().over(w) >= long) & (mean(short) > mean(long))
+    bar = F.struct("trade_date", "close", "paid")
+    held = series.where("close is not null").select("symbol", bar.alias("bar"), F.coalesce(F.lead(bar).over(w), bar).alias("next"), above.alias("above"), "trade_date")
+    starts = F.col("above") & ~F.lag("above", 1, False).over(w)
+    numbered = held.withColumn("starts", starts.cast("int")).withColumn("trade", F.sum("starts").over(w)).where("above")
+    trades = numbered.groupBy("symbol", "trade").agg(F.min("bar").alias("bought"), F.max("next").alias("sold"))
+    dividends = (F.col("sold.paid") - F.col("bought.paid")).cast("double")
+    return trades.select(
+        "symbol", _date("bought.trade_date").alias("bought_on"), F.col("bought.close").alias("buy_close"),
+        _date("sold.trade_date").alias("sold_on"), F.col("sold.close").alias("sell_close"), dividends.alias("dividends"),
+    ).withColumn("growth", (F.col("sell_close") + F.col("dividends")) / F.nullif("buy_close", F.lit(0.0)))
+
+
 def dividend_changes(dividend_events: DataFrame, eps: float = 1e-6) -> DataFrame:
     """Change of each (latest) dividend from the previous dividend date of its symbol.
 

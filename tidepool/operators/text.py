@@ -219,6 +219,17 @@ def log_records(lines: DataFrame, levels: tuple[str, ...] = ("ERROR", "FATAL"),
         F.substr("line", F.length("level") + 26).alias("message"), "exception", "more_lines")
 
 
+def error_kinds(records: DataFrame) -> DataFrame:
+    """Errors whose messages differ only in their numbers, counted together.
+
+    ``kind`` is the message with each run of digits, and a minus sign before it, as one ``#``.
+    """
+    kind = F.regexp_replace("message", "-?[0-9]+", "#")
+    return records.groupBy("level", kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("host").alias("hosts"),
+        F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"))
+
+
 def stemmed_word_count(docs: DataFrame, contents: str = "contents") -> DataFrame:
     """``(stem, n)``: corpus counts after English analysis and Porter stemming.
 

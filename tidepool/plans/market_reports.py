@@ -290,3 +290,26 @@ d AS (SELECT symbol, CAST(trade_date AS DATE) AS trade_date, arg_max(dividend, r
 SELECT d.symbol, d.trade_date, d.dividend, b.bar_date, b.close, d.dividend / nullif(b.close, 0) AS dividend_yield
 FROM d ASOF LEFT JOIN b ON d.symbol = b.symbol AND d.trade_date >= b.bar_date
 """
+
+
+def crossover_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Trades of holding each symbol while its 50-bar mean is above its 200-bar mean, dividends included."""
+    return ops.crossover_trades(_bars(spark, tables), _events(spark, tables))
+
+
+CROSSOVER_BACKTEST_SQL = """
+WITH bars AS (SELECT DISTINCT symbol, CAST(trade_date AS DATE) AS d, close FROM quotes),
+m AS (SELECT *, row_number() OVER w AS rn, lead(d) OVER w AS next_d, lead(close) OVER w AS next_close,
+             sum(CAST(close AS DECIMAL(28, 10))) OVER (w ROWS 49 PRECEDING) * 4 AS short,
+             sum(CAST(close AS DECIMAL(28, 10))) OVER (w ROWS 199 PRECEDING) AS long
+      FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY d)),
+h AS (SELECT *, rn - row_number() OVER (PARTITION BY symbol ORDER BY d) AS trade FROM m WHERE rn >= 200 AND short > long),
+t AS (SELECT symbol, min(d) AS bought_on, arg_min(close, d) AS buy_close, max(coalesce(next_d, d)) AS sold_on,
+             arg_max(coalesce(next_close, close), d) AS sell_close FROM h GROUP BY symbol, trade),
+div AS (SELECT symbol, CAST(trade_date AS DATE) AS d, CAST(arg_max(dividend, recorded_at) AS DECIMAL(28, 10)) AS dividend
+        FROM dividend_events GROUP BY symbol, trade_date)
+SELECT t.*, CAST(coalesce(sum(dividend), 0) AS DOUBLE) AS dividends,
+       (sell_close + CAST(coalesce(sum(dividend), 0) AS DOUBLE)) / nullif(buy_close, 0) AS growth
+FROM t LEFT JOIN div ON div.symbol = t.symbol AND div.d > bought_on AND div.d <= sold_on
+GROUP BY t.symbol, bought_on, buy_close, sold_on, sell_close
+"""

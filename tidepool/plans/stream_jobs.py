@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from tidepool.functions.parsing import restore_line_ends
 from tidepool.session import scratch_path
 from tidepool.sources.snapshots import read_snapshot
+from tidepool.streaming import incidents
 from tidepool.streaming import sentences as st
 
 ARCHIVE_RECORDS_PER_FILE = 1000
 DEFAULT_QUERIES = ["the", "the of", "a the a", "fox"]
 
 
-def _topic(tables: str) -> str:
-    """The table ``sentences``, be it one file or a folder; a stream's plain path can't be a file, a pattern can."""
-    return f"{tables.rstrip('/')}/sentences.parque[t]"
+def _topic(tables: str, name: str = "sentences") -> str:
+    """A table, be it one file or a folder; a stream's plain path can't be a file, a pattern can."""
+    return f"{tables.rstrip('/')}/{name}.parque[t]"
 
 
 def _run(query) -> None:
@@ -72,6 +73,13 @@ def run_hourly_top_words(spark: SparkSession, source: str, table: str, checkpoin
     _run(st.rank_into_table(counts, table, checkpoint, k))
 
 
+def run_log_error_incidents(spark: SparkSession, source: str, checkpoint: str, pause_minutes: float = 10,
+                            name_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Maintain each host's bursts of errors in the query's state; ``read_incidents`` lists them at any time."""
+    lines = st.read_topic(spark, source, name_glob, max_files_per_trigger, incidents.LINE_SCHEMA)
+    _run(incidents.keep_incidents(incidents.error_lines(lines), checkpoint, pause_minutes))
+
+
 def run_archive_sentences(spark: SparkSession, source: str, out: str, checkpoint: str,
                           records_per_file: int = ARCHIVE_RECORDS_PER_FILE, name_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> None:
@@ -215,3 +223,22 @@ c AS (SELECT hour, word, count(*) AS n FROM w GROUP BY hour, word),
 r AS (SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY n DESC, word) AS position, word, n FROM c)
 SELECT hour, CAST(position AS INTEGER) AS position, word, n FROM r WHERE position <= 10
 """
+
+
+def log_error_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per host, bursts of errors without a pause of more than ten minutes, from the log stream."""
+    checkpoint = scratch_path(spark, "log_error_incidents")
+    run_log_error_incidents(spark, _topic(tables, "log_lines"), checkpoint)
+    return incidents.read_incidents(spark, checkpoint)
+
+
+LOG_ERROR_INCIDENTS_SQL = f"""
+WITH l AS (SELECT any_value(host) AS host, any_value(line) AS line FROM log_lines GROUP BY file_name, line_no),
+e AS (SELECT host, TRY_CAST(replace(line[1:23], ',', '.') AS TIMESTAMP) AS logged_at, CAST(line[25:29] = 'FATAL' AS INTEGER) AS fatal
+      FROM l WHERE regexp_matches(line, '{incidents.ERROR_START}')),
+s AS (SELECT *, coalesce(logged_at - lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at) > INTERVAL 10 MINUTE, true) AS starts
+      FROM e WHERE logged_at IS NOT NULL),
+i AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY host ORDER BY logged_at) AS incident FROM s)
+SELECT host, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS errors, CAST(sum(fatal) AS BIGINT) AS fatal
+FROM i GROUP BY host, incident
+"""

@@ -269,3 +269,16 @@ h AS (SELECT *, split_part(line, ' ', 3) AS level FROM n WHERE line_no = first_n
 SELECT host, file_name, line_no, logged_at, level, line[26 + length(level):] AS message, next_line, more_lines
 FROM h WHERE level IN ('ERROR', 'FATAL')
 """
+
+
+def log_error_kinds(spark: SparkSession, tables: str) -> DataFrame:
+    """Which kinds of errors the services report, how often, from how many hosts, and since when."""
+    return ops.error_kinds(log_error_records(spark, tables))
+
+
+LOG_ERROR_KINDS_SQL = f"""
+WITH errors AS ({LOG_ERROR_RECORDS_SQL})
+SELECT level, regexp_replace(message, '-?[0-9]+', '#', 'g') AS kind, count(*) AS n, count(DISTINCT host) AS hosts,
+       min(logged_at) AS first_at, max(logged_at) AS last_at
+FROM errors GROUP BY ALL
+"""

@@ -223,14 +223,19 @@ def keep_counts(counts: DataFrame, checkpoint: str, available_now: bool = True)
     return writer.start()
 
 
-def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The counts of the last committed micro-batch: one row per key, with its count ``n``.
+def read_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame:
+    """Keys and values of a query's only ``operator``, as of its last committed micro-batch.
 
     The query may be running or stopped.
     """
     operators = spark.read.format("state-metadata").load(checkpoint)
-    counting = operators.where("operatorName = 'stateStoreSave'").select("operatorId").first()
-    state = spark.read.format("statestore").option("operatorId", counting.operatorId).load(checkpoint)
+    found = operators.where(F.col("operatorName") == operator).select("operatorId").first()
+    return spark.read.format("statestore").option("operatorId", found.operatorId).load(checkpoint)
+
+
+def read_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The counts kept by ``keep_counts``: one row per key, with its count ``n``."""
+    state = read_state(spark, checkpoint, "stateStoreSave")
     return state.select("key.*", F.col("value.count").alias("n"))
 
 
