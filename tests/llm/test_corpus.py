@@ -146,10 +146,25 @@ def test_packing_holds_every_token_once(spark):
         assert ids.tolist() == [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0]
     filled = pieces.sort_values("offset").groupby("sequence_id")
     assert all((p["offset"] == p["length"].cumsum() - p["length"]).all() for _, p in filled)
-    assert (filled["length"].sum() < 64).sum() <= 1 and pieces["doc_id"].nunique() == len(texts)
+    assert (filled["length"].sum() < 64).sum() <= 1 and (filled["length"].sum() <= 64).all() and pieces["doc_id"].nunique() == len(texts)
     assert pack_documents(documents(spark, []), RANKS).count() == 0
 
 
+def test_related_documents_of_a_large_corpus_share_sequences(spark):
+    # Invented texts of common words; each document of a planted group has most of its four rare names.
+    common = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", i), F.lit(900)).cast("string")))
+    others = spark.range(100_000).select(F.col("id").alias("doc_id"), F.array_join(common, " ").alias("text"))
+    names = ["Zanzibar", "quasar", "Kierkegaard", "ukulele", "Mahmoud", "turquoise", "Nietzsche", "walrus"]
+    groups = [names[:4], names[4:]]
+    chance = random.Random(4)
+    planted = [(-1 - i - 10 * g, " ".join(chance.sample([*(w for w in groups[g] for _ in "ab"), *(f"w{chance.randrange(900)}" for _ in range(30))], 38))) for g in (0, 1) for i in range(8)]
+    pieces = pack_documents(others.unionByName(spark.createDataFrame(planted, others.schema)), RANKS)
+    found = pieces.where("doc_id < 0").select("doc_id", "sequence_id").toPandas()
+    for g in (0, 1):
+        own = found[(-1 - found["doc_id"]) // 10 == g]
+        assert own["doc_id"].nunique() == 8 and own["sequence_id"].nunique() <= 3
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Invented addresses and numbers; the card and account numbers only pass their checksums.
     text = "é mail a.b@c.org, from 10.0.0.255 or 1.2.3.400; card 4111 1111 1111 1111, 4111 1111 1111 1112; call +1 (555) 010-9999, IBAN GB82 WEST 1234 5698 7654 32"

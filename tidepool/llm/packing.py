@@ -1,27 +1,38 @@
 """Packing of documents into training sequences, each filled with lexically related ones.
 
-Documents are spread over shards of about a thousand. Each shard has a BM25 inverted index
-of its token ids; a seed document's best unused neighbours fill the rest of its sequence.
+Documents are sorted over all tasks by their rarest shared tokens, so that related ones of the
+whole corpus stand side by side, and cut into shards of about a thousand. Each shard has a BM25
+inverted index of token ids; a seed document's best unused neighbours fill the rest of its
+sequence.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidepool.llm.columns import bound
+from tidepool.session import stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The marker that the vocabulary holds besides its ranks, and its id.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SHARD_DOCUMENTS = 1024
 K1, B = 1.2, 0.75
-PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+# Tokens that place a document in the order, and bits for the rank of each.
+KEY_TOKENS, RANK_BITS = 3, 21
+PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @lru_cache(maxsize=2)
@@ -77,44 +88,106 @@ class LexicalIndex:
         return np.bincount(self.owner[places], self.weight[places], self.size)
 
 
-def _packer(length: int):
-    def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc_id", "ids"], ignore_index=True)
-        ids = [np.frombuffer(x, "<u4") for x in shard["ids"]]
-        sequence = int(shard["shard"].iloc[0]) << 32
-        start = np.zeros(len(ids), np.int64)
-        out = []
+def _distinct_tokens(ids: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Document's place and token of every distinct token of each document, in that order."""
+    documents = [np.frombuffer(x, "<u4") for x in ids]
+    owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+    pairs = np.unique(owner << 32 | np.concatenate([np.zeros(0, np.int64), *documents]).astype(np.int64))
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        found = np.bincount(_distinct_tokens(batch["ids"])[1], minlength=len(total))
+        found[: len(total)] += total
+        total = found
+    token = total.nonzero()[0]
+    yield pd.DataFrame({"token": token, "n": total[token]})
 
-        def put(d: int, size: int, offset: int) -> None:
-            out.append((d, start[d], size, ids[d][start[d] : start[d] + size].tobytes(), sequence, offset))
-            start[d] += size
 
-        sizes = np.array([len(x) for x in ids])
-        for d in range(len(ids)):
-            for _ in range(sizes[d] // length):
-                put(d, length, 0)
-                sequence += 1
-        index = LexicalIndex([x[s:] if s < len(x) else x[-1:] for x, s in zip(ids, start, strict=True)])
-        unused = start < sizes
-        seed = 0
-        while unused.any():
-            if not unused[seed]:
-                seed = int(np.argmax(unused))
-            scores = np.where(unused, index.scores(seed), -1.0)
-            scores[seed] = np.inf
-            offset = 0
-            for d in np.argsort(-scores, kind="stable"):
-                if offset == length or not unused[d]:
-                    break
-                size = min(length - offset, sizes[d] - start[d])
-                put(d, size, offset)
-                offset += size
-                unused[d] = start[d] < sizes[d]
-                seed = d
-            sequence += 1
-        owner = [x[0] for x in out]
-        pieces = pd.DataFrame([x[1:] for x in out], columns=["start", "length", "ids", "sequence_id", "offset"])
-        return pieces.assign(doc_id=shard["doc_id"].to_numpy()[owner], doc_tokens=sizes[owner])
+def token_ranks(tokens: DataFrame) -> np.ndarray:
+    """The place of each token id by the number of documents in ``ids`` that hold it, rarest first.
+
+    Tokens of a single document relate it to no other and come last. The result is as long as the
+    vocabulary.
+    """
+    counted = tokens.select("ids").mapInPandas(_frequencies, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    ranks = np.full(int(counted["token"].max()) + 1 if len(counted) else 0, 2**RANK_BITS - 1)
+    shared = counted[counted["n"] > 1].sort_values(["n", "token"])
+    ranks[shared["token"]] = np.arange(len(shared))
+    return ranks
+
+
+def _place(ids: Column, ranks: np.ndarray) -> Column:
+    """One number from the ranks of a document's rarest tokens: related documents are close."""
+
+    def place(ids: pd.Series) -> pd.Series:
+        owner, token = _distinct_tokens(ids)
+        order = np.lexsort((ranks[token], owner))
+        first = np.searchsorted(owner, np.arange(len(ids)))
+        last = np.searchsorted(owner, np.arange(len(ids)), side="right") - 1
+        number = np.zeros(len(ids), np.int64)
+        for i in range(KEY_TOKENS):
+            number = number << RANK_BITS | ranks[token[order[np.minimum(first + i, last)]]]
+        return pd.Series(number)
+
+    return F.pandas_udf(place, "long")(ids)
+
+
+def _packed(ids: list[np.ndarray], length: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Fills sequences; gives document, start in it, size, sequence and offset of every piece."""
+    start, sizes = np.zeros(len(ids), np.int64), np.array([len(x) for x in ids])
+    index = LexicalIndex(ids)
+    unused = start < sizes
+    seed = sequence = 0
+    while unused.any():
+        if not unused[seed]:
+            seed = int(np.argmax(unused))
+        scores = np.where(unused, index.scores(seed), -1.0)
+        scores[seed] = np.inf
+        offset = 0
+        for d in np.argsort(-scores, kind="stable"):
+            if offset == length or not unused[d]:
+                break
+            size = min(length - offset, sizes[d] - start[d])
+            yield d, start[d], size, sequence, offset
+            offset += size
+            start[d] += size
+            unused[d] = start[d] < sizes[d]
+            seed = d
+        sequence += 1
+
+
+def _packing(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Packs each thousand documents of a partition, as they come, and holds no more of them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences = TaskContext.get().partitionId() << 32
+
+        def shard(rows: pa.Table) -> pa.RecordBatch:
+            nonlocal sequences
+            ids = [np.frombuffer(x, "<u4") for x in rows["ids"].to_pylist()]
+            owner, start, size, sequence, offset = (np.array(x, np.int64) for x in zip(*_packed(ids, length), strict=True))
+            own = rows.take(pa.array(owner))
+            # Odd numbers; the even ones are for whole windows of long documents.
+            numbers = 2 * (sequences + sequence) + 1
+            sequences += int(sequence.max()) + 1
+            return pa.table({
+                "doc_id": own["doc_id"], "start": pa.array(own["start"].to_numpy() + start), "length": pa.array(size),
+                "ids": pa.array([ids[d][a : a + n].tobytes() for d, a, n in zip(owner, start, size, strict=True)], pa.binary()),
+                "doc_tokens": own["doc_tokens"], "sequence_id": pa.array(numbers), "offset": pa.array(offset),
+            }).combine_chunks().to_batches()[0]
+
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            waiting = rows if waiting is None else pa.concat_tables([waiting, rows])
+            while len(waiting) >= SHARD_DOCUMENTS:
+                yield shard(waiting[:SHARD_DOCUMENTS])
+                waiting = waiting[SHARD_DOCUMENTS:]
+        if waiting is not None and len(waiting):
+            yield shard(waiting)
 
     return pack
 
@@ -126,10 +199,26 @@ def pack_documents(documents: DataFrame, ranks_file: str, length: int = 1024, en
     ``ids`` (unsigned 32-bit, little-endian), ``doc_tokens``, ``sequence_id`` and ``offset``
     in the sequence. Whole windows of long documents become sequences of their own; what is
     left of each document joins its lexical neighbours and is cut where a sequence is full.
-    So only the last sequence of a shard can be short. A null text is an empty one.
+    So only the last sequence of a shard can be short. A null text is an empty one, and rows
+    without a ``doc_id`` or with a repeated one are documents like any others.
     """
-    shards = max(1, round(documents.count() / SHARD_DOCUMENTS))
-    tokens = documents.select("doc_id", token_ids(F.col("text"), ranks_file, end_id).alias("ids"))
-    # Copies have the same ids, so the shard follows the document's id alone.
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
-    return tokens.select("*", shard).groupBy("shard").applyInPandas(_packer(length), PIECES)
+    tokens = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), token_ids(F.col("text"), ranks_file, end_id).alias("ids"))
+    tokens = stored(tokens, "token-ids")
+    ranks = token_ranks(tokens)
+    schema = StructType([tokens.schema["doc_id"], *StructType.fromDDL(PIECES)])
+
+    size = (F.octet_length("ids") / 4).cast("long")
+    windows, width = F.floor(size / length), 4 * length
+    numbers = F.when(windows > 0, F.sequence(F.lit(0), windows - 1)).otherwise(F.array().cast("array<long>"))
+    whole = bound(F.col("ids"), lambda ids: F.transform(numbers, lambda i: F.struct(
+        (i * length).alias("start"), F.substr(ids, (i * width + 1).cast("int"), F.lit(width)).alias("ids"))))
+    whole = tokens.select("doc_id", size.alias("doc_tokens"), F.inline(whole)).select(
+        "doc_id", "start", F.lit(length).cast("long").alias("length"), "ids", "doc_tokens",
+        (2 * F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+
+    rest = tokens.where(size % length > 0).select(
+        "doc_id", (windows * length).alias("start"), size.alias("doc_tokens"), "row",
+        F.substr("ids", (windows * width + 1).cast("int"), F.lit(width)).alias("ids"), _place(F.col("ids"), ranks).alias("place"))
+    # Rows settle ties, so that a large group of copies spreads over many tasks.
+    ordered = rest.repartitionByRange("place", "row").sortWithinPartitions("place", "row")
+    return ordered.drop("place", "row").mapInArrow(_packing(length), schema).unionByName(whole)
