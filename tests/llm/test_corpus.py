@@ -120,6 +120,14 @@ def test_similar_lines_equal_brute_force(spark):
     assert kept == set(group)
 
 
+def test_texts_of_many_repeated_lines(spark):
+    # Invented lines; the time for a text is in proportion to its lines.
+    lines = [" ".join(f"w{i * 31 + k * k}" for k in range(8)) for i in range(12_000)]
+    texts = ["\n".join(lines), "\n".join(x for i, line in enumerate(lines) for x in (line, f"own line number{i} of the second text{i}"))]
+    kept = {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts), similarity=1.0).collect()}
+    assert kept[0] == texts[0] and kept[1] == "\n".join(texts[1].split("\n")[1::2])
+
+
 def test_exact_copies_of_lines_with_few_words(spark):
     texts = ["版权所有未经许可不得转载\nAll rights reserved.\none", "版权所有未经许可不得转载\nAll rights reserved.\ntwo"]
     assert {r.doc_id: r.text for r in without_repeated_lines(documents(spark, texts)).collect()} == {0: texts[0], 1: "two"}

@@ -14,9 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.columns import bound
 from tidepool.llm.groups import connected_groups
 from tidepool.llm.words import mixed, sequence_hashes, word_hashes, words
 from tidepool.session import stored
@@ -124,8 +125,7 @@ def _filed_lines(texts: list[str], similarity: float, least_words: int) -> tuple
         holders.append(holder[taken])
     holder = np.concatenate(holders)
     order = np.argsort(holder, kind="stable")
-    # Half of a hash is enough here: lines that meet by chance are compared and found unlike.
-    run = np.concatenate(runs)[order].astype(np.uint32).view(np.int32)
+    run = np.concatenate(runs)[order].view(np.int64)
     ends = np.cumsum(np.bincount(holder, minlength=len(numbers)))
     first_lines = np.cumsum([0, *[t.count("\n") + 1 for t in texts]])
     text = np.searchsorted(first_lines, numbers, side="right") - 1
@@ -233,7 +233,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     """
     texts = documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "row", "text")
     line = ["line", "size", *BITS, "runs"]
-    schema = f"id long, row long, line_no int, line long, size int, {', '.join(f'{b} long' for b in BITS)}, runs array<int>"
+    schema = f"id long, row long, line_no int, line long, size int, {', '.join(f'{b} long' for b in BITS)}, runs array<long>"
     lines = stored(texts.mapInPandas(_lines(similarity, least_words), schema), "lines")
     place = F.struct("id", "row", "line_no")
     distinct = stored(
@@ -251,13 +251,12 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     )
     close = stored(
         _by_group(visits.join(distinct.select("line", "size", *BITS), "line"))
-        .mapInPandas(_with_close_lines(similarity), "line long, run int, group long, side int"), "close-lines")
+        .mapInPandas(_with_close_lines(similarity), "line long, run long, group long, side int"), "close-lines")
     wanted = distinct.join(close.select("line").distinct(), "line").groupBy(F.col("first.row").alias("row"))
     wanted = wanted.agg(F.collect_list(F.struct("first.line_no", *line)).alias("wanted"))
-    written = (
-        texts.join(wanted, "row").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-        .select("w.*", F.get("lines", F.col("w.line_no")).alias("written"))
-    )
+    # The text is split once, however many of its lines are wanted.
+    with_text = lambda lines: F.transform("wanted", lambda w: F.struct(*[w[c].alias(c) for c in line], F.get(lines, w.line_no).alias("written")))
+    written = texts.join(wanted, "row").select(F.inline(bound(F.split("text", "\n"), with_text)))
     links = _by_group(close.join(written, "line")).mapInPandas(_links(similarity), "a long, b long")
     roots = connected_groups(links).withColumnRenamed("node", "line")
     grouped = distinct.join(roots, "line", "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
@@ -266,6 +265,18 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     return lines.join(repeated, "line").where(place != F.col("keeper")).select("row", "line_no")
 
 
+def _without_lines(text: Column, gone: Column) -> Column:
+    """``text`` without the lines whose numbers, in ascending order, are in ``gone``."""
+
+    def between(lines: Column, ends: Column) -> Column:
+        kept = F.transform(F.sequence(F.lit(1), F.size(ends) - 1), lambda i: F.slice(
+            lines, F.get(ends, i - 1) + 2, F.get(ends, i) - F.get(ends, i - 1) - 1))
+        return F.array_join(F.flatten(kept), "\n")
+
+    return bound(F.split(text, "\n"), lambda lines: bound(
+        F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines))), lambda ends: between(lines, ends)))
+
+
 def without_repeated_lines(
     documents: DataFrame, similarity: float = 0.8, least_words: int = 5, keep_emptied: bool = True,
 ) -> DataFrame:
@@ -277,10 +288,9 @@ def without_repeated_lines(
     """
     rows = stored(documents.select(F.struct("*").alias("source"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
     gone = repeated_lines(rows.select("row", "source.doc_id", "source.text"), similarity, least_words)
-    gone = gone.groupBy("row").agg(F.collect_set("line_no").alias("gone"))
-    left = F.array_join(F.filter(F.split("source.text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
-    joined = rows.join(gone, "row", "left").select(
-        "source", F.when(F.col("gone").isNull(), F.col("source.text")).otherwise(left).alias("left"), "gone")
+    gone = gone.groupBy("row").agg(F.sort_array(F.collect_set("line_no")).alias("gone"))
+    left = F.when(F.col("gone").isNull(), F.col("source.text")).otherwise(_without_lines(F.col("source.text"), F.col("gone")))
+    joined = rows.join(gone, "row", "left").select("source", left.alias("left"), "gone")
     if not keep_emptied:
         joined = joined.where(F.col("gone").isNull() | F.col("left").rlike(r"[\p{L}\p{N}]"))
     return joined.select(*[F.col("left" if c == "text" else f"source.`{c}`").alias(c) for c in documents.columns])
