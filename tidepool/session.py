@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Starting points for large clusters: size shuffle partitions for roughly 200 MB each and
 # let adaptive execution coalesce small ones and split skewed join partitions; read files
@@ -74,11 +75,17 @@ def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Data
 
     Later steps start from the files, so nothing is computed twice and a lost executor costs
     no more than its running tasks. Filters on the ``partition_by`` columns skip whole files.
-    The files go when the Spark application ends.
+    What was shuffled for the table goes as soon as it is written, and its files when the Spark
+    application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.partitionBy(*partition_by).option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.partitionBy(*partition_by).option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
     return spark.read.schema(df.schema).parquet(path)
