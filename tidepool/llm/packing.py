@@ -43,17 +43,25 @@ def _encoding(ranks_file: str) -> tiktoken.Encoding:
 
 
 def token_ids(text: Column, ranks_file: str, end_id: int) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, closed by ``end_id`` (null: empty text).
+    """A struct of a text's token ``ids``, closed by ``end_id``, and its ``distinct`` ones in order.
 
-    The text of a special token becomes that token.
+    Both are little-endian unsigned 32-bit integers. A null text is an empty one, and the text of
+    a special token becomes that token.
     """
 
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(texts: pd.Series) -> pd.DataFrame:
         encoding = _encoding(ranks_file)
-        ids = (encoding.encode(t or "", allowed_special="all") for t in texts)
-        return pd.Series([np.array([*i, end_id], "<u4").tobytes() for i in ids], dtype=object)
 
-    return F.pandas_udf(encode, "binary")(text)
+        def ids(text: str) -> np.ndarray:
+            # The library is slower when it has to look for special tokens.
+            special = any(token in text for token in SPECIAL_TOKENS)
+            found = encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
+            return np.array([*found, end_id], "<u4")
+
+        all_ids = [ids(t or "") for t in texts]
+        return pd.DataFrame({"ids": [i.tobytes() for i in all_ids], "distinct": [np.unique(i).tobytes() for i in all_ids]}, dtype=object)
+
+    return F.pandas_udf(encode, "ids binary, distinct binary")(text)
 
 
 class LexicalIndex:
@@ -88,18 +96,10 @@ class LexicalIndex:
         return np.bincount(self.owner[places], self.weight[places], self.size)
 
 
-def _distinct_tokens(ids: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Document's place and token of every distinct token of each document, in that order."""
-    documents = [np.frombuffer(x, "<u4") for x in ids]
-    owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    pairs = np.unique(owner << 32 | np.concatenate([np.zeros(0, np.int64), *documents]).astype(np.int64))
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        found = np.bincount(_distinct_tokens(batch["ids"])[1], minlength=len(total))
+        found = np.bincount(np.frombuffer(b"".join(batch["distinct"]), "<u4"), minlength=len(total))
         found[: len(total)] += total
         total = found
     token = total.nonzero()[0]
@@ -107,32 +107,33 @@ def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def token_ranks(tokens: DataFrame) -> np.ndarray:
-    """The place of each token id by the number of documents in ``ids`` that hold it, rarest first.
+    """The place of each token id by the number of documents that hold it, rarest first.
 
     Tokens of a single document relate it to no other and come last. The result is as long as the
     vocabulary.
     """
-    counted = tokens.select("ids").mapInPandas(_frequencies, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    counted = tokens.select("distinct").mapInPandas(_frequencies, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     ranks = np.full(int(counted["token"].max()) + 1 if len(counted) else 0, 2**RANK_BITS - 1)
     shared = counted[counted["n"] > 1].sort_values(["n", "token"])
     ranks[shared["token"]] = np.arange(len(shared))
     return ranks
 
 
-def _place(ids: Column, ranks: np.ndarray) -> Column:
+def _place(distinct: Column, ranks: np.ndarray) -> Column:
     """One number from the ranks of a document's rarest tokens: related documents are close."""
 
-    def place(ids: pd.Series) -> pd.Series:
-        owner, token = _distinct_tokens(ids)
-        order = np.lexsort((ranks[token], owner))
-        first = np.searchsorted(owner, np.arange(len(ids)))
-        last = np.searchsorted(owner, np.arange(len(ids)), side="right") - 1
-        number = np.zeros(len(ids), np.int64)
-        for i in range(KEY_TOKENS):
-            number = number << RANK_BITS | ranks[token[order[np.minimum(first + i, last)]]]
+    def place(distinct: pd.Series) -> pd.Series:
+        rank = ranks[np.frombuffer(b"".join(distinct), "<u4")]
+        sizes = distinct.map(len).to_numpy(np.int64) // 4
+        first = np.cumsum(sizes) - sizes
+        number = np.zeros(len(distinct), np.int64)
+        for _ in range(KEY_TOKENS if len(distinct) else 0):
+            least = np.minimum.reduceat(rank, first)
+            rank[rank == np.repeat(least, sizes)] = 2**RANK_BITS - 1
+            number = number << RANK_BITS | least
         return pd.Series(number)
 
-    return F.pandas_udf(place, "long")(ids)
+    return F.pandas_udf(place, "long")(distinct)
 
 
 def _packed(ids: list[np.ndarray], length: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -202,8 +203,8 @@ def pack_documents(documents: DataFrame, ranks_file: str, length: int = 1024, en
     So only the last sequence of a shard can be short. A null text is an empty one, and rows
     without a ``doc_id`` or with a repeated one are documents like any others.
     """
-    tokens = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), token_ids(F.col("text"), ranks_file, end_id).alias("ids"))
-    tokens = stored(tokens, "token-ids")
+    tokens = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), token_ids(F.col("text"), ranks_file, end_id).alias("t"))
+    tokens = stored(tokens.select("doc_id", "row", "t.*"), "token-ids")
     ranks = token_ranks(tokens)
     schema = StructType([tokens.schema["doc_id"], *StructType.fromDDL(PIECES)])
 
@@ -218,7 +219,7 @@ def pack_documents(documents: DataFrame, ranks_file: str, length: int = 1024, en
 
     rest = tokens.where(size % length > 0).select(
         "doc_id", (windows * length).alias("start"), size.alias("doc_tokens"), "row",
-        F.substr("ids", (windows * width + 1).cast("int"), F.lit(width)).alias("ids"), _place(F.col("ids"), ranks).alias("place"))
+        F.substr("ids", (windows * width + 1).cast("int"), F.lit(width)).alias("ids"), _place(F.col("distinct"), ranks).alias("place"))
     # Rows settle ties, so that a large group of copies spreads over many tasks.
     ordered = rest.repartitionByRange("place", "row").sortWithinPartitions("place", "row")
     return ordered.drop("place", "row").mapInArrow(_packing(length), schema).unionByName(whole)
