@@ -50,15 +50,8 @@ def token_ids(text: Column, ranks_file: str, end_id: int) -> Column:
     """
 
     def encode(texts: pd.Series) -> pd.DataFrame:
-        encoding = _encoding(ranks_file)
-
-        def ids(text: str) -> np.ndarray:
-            # The library is slower when it has to look for special tokens.
-            special = any(token in text for token in SPECIAL_TOKENS)
-            found = encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
-            return np.array([*found, end_id], "<u4")
-
-        all_ids = [ids(t or "") for t in texts]
+        encode_text = _encoding(ranks_file).encode_to_numpy
+        all_ids = [np.append(encode_text(t or "", allowed_special="all"), np.uint32(end_id)) for t in texts]
         return pd.DataFrame({"ids": [i.tobytes() for i in all_ids], "distinct": [np.unique(i).tobytes() for i in all_ids]}, dtype=object)
 
     return F.pandas_udf(encode, "ids binary, distinct binary")(text)
@@ -148,9 +141,11 @@ def _packed(ids: list[np.ndarray], length: int) -> Iterator[tuple[int, int, int,
         scores = np.where(unused, index.scores(seed), -1.0)
         scores[seed] = np.inf
         offset = 0
-        for d in np.argsort(-scores, kind="stable"):
-            if offset == length or not unused[d]:
+        while offset < length:
+            d = int(scores.argmax())
+            if scores[d] < 0:
                 break
+            scores[d] = -1
             size = min(length - offset, sizes[d] - start[d])
             yield d, start[d], size, sequence, offset
             offset += size
@@ -170,7 +165,7 @@ def _packing(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             nonlocal sequences
             ids = [np.frombuffer(x, "<u4") for x in rows["ids"].to_pylist()]
             owner, start, size, sequence, offset = (np.array(x, np.int64) for x in zip(*_packed(ids, length), strict=True))
-            own = rows.take(pa.array(owner))
+            own = rows.drop_columns("ids").take(pa.array(owner))
             # Odd numbers; the even ones are for whole windows of long documents.
             numbers = 2 * (sequences + sequence) + 1
             sequences += int(sequence.max()) + 1
