@@ -26,6 +26,7 @@ from tidepool.llm.quality_rules import first_failed_rule, order_rules, repeated_
 from tidepool.llm.repeated_lines import _filed_lines, edit_similarity, without_repeated_lines
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import WordCounter, token_count
+from tidepool.llm.toxicity import ToxicityModel, learn_lexicon
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -269,6 +270,40 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 5 == 0).count() == 0
 
 
+def test_toxic_segments_equal_brute_force():
+    """The best segment of all, then the best ones before and after it, and so on."""
+    chance = random.Random(3)
+
+    def best(weights, first=0):
+        sums = [0.0, *itertools.accumulate(weights)]
+        score, a, b = max((sums[b] - sums[a], a, b) for a in range(len(sums)) for b in range(a, len(sums)))
+        return [*best(weights[:a], first), (first + a, first + b), *best(weights[b:], first + b)] if score > 0 else []
+
+    for _ in range(300):
+        model = ToxicityModel({f"w{i}": chance.gauss(-0.2, 1) for i in range(30)})
+        words = [f"w{chance.randrange(32)}" for _ in range(chance.randrange(40))]
+        n, found = model.segments(" ".join(words))
+        weights = [model.lexicon.get(w, model.unseen) for w in words]
+        assert n == len(words) and [(a, b) for a, b, _ in found] == best(weights)
+        assert np.allclose([s for _, _, s in found], [sum(weights[a:b]) for a, b, _ in found])
+
+
+def test_toxic_segments_of_a_very_long_text():
+    # Each segment starts lower than all before it; looking at every one of them would take hours.
+    n, found = ToxicityModel({"bad": 1.0}).segments("bad well then " * 300_000)
+    assert n == 900_000 and len(found) == 300_000
+
+
+def test_word_weights_of_labelled_texts(spark):
+    rows = [(f"calm{i} x{i} common", 0.0) for i in range(6)] + [(f"foul x{i} y{i} common", 1.0) for i in range(3)] + [(None, 0.0)]
+    weights = learn_lexicon(spark.createDataFrame(rows, "text string, label double"), prior=2.0, cost=0.5)
+    # Three toxic and seven harmless texts; the first letters of calm0 to calm5 count as one word.
+    rate = lambda seen, n, size: (seen + 2 * n / 10 + size / 10) / (size + 2)
+    odds = {"foul": (3, 0), "common": (3, 6), "calm*": (0, 6), "comm*": (3, 6), **{f"x{i}": (1, 1) for i in range(3)}}
+    assert weights == pytest.approx({w: np.log(rate(a, a + b, 3) / rate(b, a + b, 7)) - 0.5 for w, (a, b) in odds.items()})
+    assert learn_lexicon(spark.createDataFrame([("a", 1.0)], "text string, label double")) == {}
+
+
 @pytest.mark.parametrize("job, label, least", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.97)])
 def test_classifiers_on_held_out_documents(spark, job, label, least):
     folder = tables_dir("sf0.1")

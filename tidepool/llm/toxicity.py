@@ -1,6 +1,6 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-A lexicon of log-odds is learned from labelled texts with a Dirichlet prior. One linear
+The log-odds of all words are learned from labelled texts with a Dirichlet prior. One linear
 pass over a text finds all its maximal segments, and extreme-value statistics tell which
 of them a harmless text of that length would hardly contain.
 """
@@ -31,10 +31,13 @@ def _tokens(text: Column) -> Column:
 
 @dataclass
 class ToxicityModel:
-    """Lexicon and calibration; the lexicon has at most ``max_terms`` entries."""
+    """Weights of words, negative for most of them, and the calibration of passages.
+
+    A word outside the lexicon weighs as much as its first letters, or else ``unseen``.
+    """
 
     lexicon: dict[str, float]
-    other: float = -0.05
+    unseen: float = -1.0
     decay: float = 1.0
     search_space: float = 1.0
     boundaries: np.ndarray = field(default_factory=lambda: np.array([0.0]))
@@ -43,31 +46,32 @@ class ToxicityModel:
     def segments(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words and every maximal segment as (first word, end, score).
 
-        Only words of the lexicon are visited one by one; the words between two of them
-        add one lump of the small negative score that ordinary words have.
+        Takes time in proportion to the text: each segment keeps the place of the last one
+        before it that starts at a lower running total, so none is passed over twice.
         """
         words = re.findall(r"\w+", text.lower())
-        get = self.lexicon.get
-        found: list[tuple[int, int, float, float]] = []
-        total, last = 0.0, 0
+        get, unseen = self.lexicon.get, self.unseen
+        found: list[tuple[int, int, float, float, int]] = []
+        total = 0.0
         for at, word in enumerate(words):
-            weight = get(word) or get(word[:STEM] + "*" if len(word) > STEM else word)
-            if not weight:
-                continue
-            total += (at - last) * self.other
-            last = at + 1
-            start, before = at, total
+            weight = get(word)
+            if weight is None:
+                weight = get(word[:STEM] + "*", unseen) if len(word) > STEM else unseen
+            before = total
             total += weight
-            while found:
-                j = len(found) - 1
+            if weight <= 0:
+                continue
+            start, j = at, len(found) - 1
+            while True:
                 while j >= 0 and found[j][2] >= before:
-                    j -= 1
+                    j = found[j][4]
                 if j < 0 or found[j][3] >= total:
                     break
-                start, before = found[j][0], found[j][2]
-                del found[j:]
-            found.append((start, at + 1, before, total))
-        return len(words), [(a, b, high - low) for a, b, low, high in found]
+                joined = j
+                start, _, before, _, j = found[joined]
+                del found[joined:]
+            found.append((start, at + 1, before, total, j))
+        return len(words), [(a, b, high - low) for a, b, low, high, _ in found]
 
     def evidence(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """Summed significance of the passages that chance does not explain, and those passages."""
@@ -77,13 +81,17 @@ class ToxicityModel:
         return sum(self.decay * s - space for _, _, s in kept), kept
 
 
-def learn_lexicon(rows: DataFrame, prior: float = 10.0, least_z: float = 2.0, max_terms: int = 20_000) -> dict[str, float]:
-    """Log-odds of the words that mark rows with ``label`` 1, from ``text`` and ``label``.
+def learn_lexicon(rows: DataFrame, prior: float = 10.0, cost: float = 1.0, least_texts: int = 2) -> dict[str, float]:
+    """Weights of the words of labelled rows, from ``text`` and ``label``.
+
+    A word weighs the log-odds that a text with it has ``label`` 1, against those of any text,
+    less ``cost``, which makes ordinary text lose score. Words count once per text, and texts
+    that share the three smallest word hashes (copies with small changes) count once together,
+    so that a passage copied a thousand times does not look like a thousand independent
+    witnesses. The Dirichlet prior adds ``prior`` texts, spread over the words by their
+    frequency, and one more for every word, all with the labels that texts have on average.
 
-    Words count once per text, and texts that share the three smallest word hashes (copies
-    with small changes) count once together, so that a passage copied a thousand times does
-    not look like a thousand independent witnesses. ``prior`` is the weight, in texts, of
-    the Dirichlet prior, which follows each word's overall frequency.
+    The result holds every word seen in ``least_texts`` texts, so give this a bounded sample.
     """
     tokens = rows.select("label", _tokens(F.col("text")).alias("tokens"))
     sketch = F.slice(F.sort_array(F.transform("tokens", lambda t: F.xxhash64(t))), 1, 3)
@@ -92,18 +100,15 @@ def learn_lexicon(rows: DataFrame, prior: float = 10.0, least_z: float = 2.0, ma
     toxic, clean = sizes.get(1.0, 0), sizes.get(0.0, 0)
     if not toxic or not clean:
         return {}
-    a, b = F.sum("label"), F.sum(1 - F.col("label"))
-    share = F.lit(prior) * (F.col("a") + F.col("b")) / (toxic + clean)
-    up, down = F.col("a") + share + 1e-3, F.col("b") + share + 1e-3
-    odds = F.log(up / (toxic + prior - up + 1)) - F.log(down / (clean + prior - down + 1))
+    texts = toxic + clean
+    frequent = F.lit(prior) * F.col("n") / texts
+    rate = lambda seen, size: (seen + frequent + size / texts) / (size + prior)
     terms = (
         single.select("label", F.explode("tokens").alias("token"))
-        .groupBy("token").agg(a.alias("a"), b.alias("b")).where("a >= 2")
-        .select("token", odds.alias("odds"), (odds / F.sqrt(1 / up + 1 / down)).alias("z"))
-        .where(F.col("z") >= least_z).where("odds >= 1.5")
-        .orderBy(F.desc("z"), "token").limit(max_terms)
+        .groupBy("token").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).where(F.col("n") >= least_texts)
+        .select("token", F.log(rate(F.col("toxic"), toxic) / rate(F.col("n") - F.col("toxic"), clean)).alias("odds"))
     )
-    return {r.token: r.odds for r in terms.collect()}
+    return {r.token: r.odds - cost for r in terms.collect()}
 
 
 def fit_toxicity(rows: DataFrame) -> ToxicityModel:
@@ -120,7 +125,7 @@ def fit_toxicity(rows: DataFrame) -> ToxicityModel:
     clean = rows.where("label = 0").select(best("text").alias("x")).select("x.*").where("n > 0")
     seen = clean.agg(F.count("*").alias("rows"), F.avg("best").alias("mean")).first()
     if seen.rows:
-        model.decay = 1 / max(seen.mean, 1.0)
+        model.decay = 1 / max(seen.mean, 0.5)
         tail = clean.agg(F.sum(F.col("n") * F.exp(-model.decay * F.col("best")))).first()[0]
         model.search_space = seen.rows / tail
     raw = F.pandas_udf(lambda s: s.map(lambda t: model.evidence(t)[0]).astype(float), "double")
