@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import os
 import tempfile
@@ -88,7 +89,8 @@ def test_routed_export_layout(spark):
 def test_pack_keeps_every_file(spark):
     # Made-up small files, including an empty one and hidden names.
     src = tempfile.mkdtemp(prefix="pack-src-")
-    files = {"a.txt": b"one\ntwo", "_under": b"x", ".dot": b"\r\n", "empty": b"", "bin": bytes(range(256))}
+    files = {"a.txt": b"one\ntwo", "_under": b"x", ".dot": b"\r\n", "empty": b"", "bin": bytes(range(256)),
+             "packed.gz": gzip.compress(b"stays compressed")}
     for name, data in files.items():
         with open(os.path.join(src, name), "wb") as handle:
             handle.write(data)

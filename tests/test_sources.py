@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 
@@ -29,8 +30,16 @@ def test_numbered_lines_and_small_files(spark):
     assert sorted((r.filename, r.line) for r in small) == sorted(
         [("a.txt", "x y"), ("a.txt", "z"), ("b.txt", "one"), ("b.txt", "two"), ("_c", "hidden line"), ("e", ""), ("e", "")]
     )
-    tasks = read_directory_files(spark, src, bytes_per_task=8).rdd.getNumPartitions()
-    assert tasks >= 2
+    by_task = read_directory_files(spark, src, bytes_per_task=8).select("filename", F.spark_partition_id()).collect()
+    # Sizes in name order: .d 0, _c 12, a.txt 7, b.txt 7, e 2; no group holds more than 8 bytes but for a single file.
+    assert sorted(map(tuple, by_task)) == [(".d", 0), ("_c", 1), ("a.txt", 2), ("b.txt", 3), ("e", 4)]
+    with gzip.open(os.path.join(src, "f.gz"), "wt") as handle:
+        handle.write("unpacked")
+    assert ("f.gz", "unpacked") in [tuple(r) for r in text_files.read_small_text_files(spark, src).select("filename", "line").collect()]
+
+
+def test_folder_without_files(spark):
+    assert read_directory_files(spark, _folder()).collect() == []
 
 
 def test_delimited_round_trip(spark):

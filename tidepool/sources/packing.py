@@ -2,22 +2,21 @@
 ``(filename, contents)`` records, with the file count stored beside it.
 
 Spark's file sources skip empty files and names starting with ``_`` or ``.``; a packer
-must keep every file, so the directory is listed with Arrow's filesystem layer (local,
-HDFS or object stores) and the files are read inside Spark tasks, grouped into tasks of
-about ``bytes_per_task`` bytes. Only the listing (names and sizes) passes through the
-driver; file contents never do.
+must keep every file. The data source here lists a directory with Arrow's filesystem layer
+(local, HDFS or object stores) and reads groups of files, one group in each task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 CONTAINER = "files"
 COUNT = "count"
+GROUP_FILES = 10_000
 
 
 def _filesystem(directory: str):
@@ -26,48 +25,66 @@ def _filesystem(directory: str):
     return fs.FileSystem.from_uri(directory)
 
 
-def _entries(directory: str) -> list[tuple[str, str, int]]:
-    from pyarrow import fs
+@dataclass
+class FileGroup(InputPartition):
+    """Names of files that one task reads."""
 
-    filesystem, root = _filesystem(directory)
-    infos = filesystem.get_file_info(fs.FileSelector(root, recursive=False))
-    return sorted(((i.path, i.base_name, int(i.size or 0)) for i in infos if i.type == fs.FileType.File),
-                  key=lambda e: e[1])
+    names: list[str]
 
 
-def list_files(spark: SparkSession, directory: str) -> DataFrame:
-    """``(path, filename, size)`` of every regular file directly inside ``directory``."""
-    return spark.createDataFrame(_entries(directory), "path string, filename string, size long")
+class _SmallFilesReader(DataSourceReader):
+    def __init__(self, directory: str, group_bytes: int, decompress: bool):
+        self.directory, self.group_bytes = directory, group_bytes
+        self.compression = "detect" if decompress else None
 
+    def partitions(self) -> list[FileGroup]:
+        from pyarrow import fs
 
-def _reader(directory: str):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, _ = _filesystem(directory)
-        for batch in batches:
-            contents = []
-            for path in batch["path"]:
-                with filesystem.open_input_stream(path) as stream:
-                    contents.append(stream.read())
-            yield pd.DataFrame({"filename": batch["filename"], "contents": contents})
+        filesystem, root = _filesystem(self.directory)
+        found = filesystem.get_file_info(fs.FileSelector(root, recursive=False))
+        groups, held = [FileGroup([])], 0
+        for file in sorted((f for f in found if f.type == fs.FileType.File), key=lambda f: f.base_name):
+            names, size = groups[-1].names, file.size or 0
+            if names and (held + size > self.group_bytes or len(names) == GROUP_FILES):
+                groups.append(FileGroup([]))
+                held = 0
+            groups[-1].names.append(file.base_name)
+            held += size
+        return groups
 
-    return read
+    def read(self, partition: FileGroup) -> Iterator[tuple[str, bytes]]:
+        filesystem, root = _filesystem(self.directory)
+        for name in partition.names:
+            with filesystem.open_input_stream(f"{root.rstrip('/')}/{name}", compression=self.compression) as stream:
+                yield name, stream.read()
 
 
-def read_directory_files(spark: SparkSession, directory: str, bytes_per_task: int = 64 << 20) -> DataFrame:
-    """Every file of ``directory`` (not recursive) as ``(filename, contents)``.
+class SmallFilesSource(DataSource):
+    """Every regular file directly inside the folder given as ``path``, empty and hidden ones too.
 
-    Files are assigned, in name order, to read tasks of about ``bytes_per_task`` bytes
-    (a file larger than that gets a task of its own), so many small files are read by a
-    few tasks. The assignment is made while listing, from names and sizes only.
+    Files go, in name order, into groups of at most ``groupBytes`` bytes and 10,000 files; a
+    larger file has a group of its own. Only these groups pass through Spark's driver. With
+    ``decompress``, files named like compressed ones (``.gz``) are unpacked while read.
     """
-    rows, reach = [], 0
-    for path, name, size in _entries(directory):
-        rows.append((path, name, size, reach // bytes_per_task))
-        reach += size
-    tasks = (rows[-1][3] + 1) if rows else 1
-    listed = spark.createDataFrame(rows, "path string, filename string, size long, task int")
-    spread = listed.repartitionById(tasks, F.col("task"))
-    return spread.mapInPandas(_reader(directory), "filename string, contents binary")
+
+    @classmethod
+    def name(cls) -> str:
+        return "small_files"
+
+    def schema(self) -> str:
+        return "filename string, contents binary"
+
+    def reader(self, schema) -> _SmallFilesReader:
+        decompress = self.options.get("decompress", "false").lower() == "true"
+        return _SmallFilesReader(self.options["path"], int(self.options.get("groupBytes", 64 << 20)), decompress)
+
+
+def read_directory_files(spark: SparkSession, directory: str, bytes_per_task: int = 64 << 20,
+                         decompress: bool = False) -> DataFrame:
+    """Every file of ``directory`` (not recursive) as ``(filename, contents)``, read by tasks
+    of at most ``bytes_per_task`` bytes or one file."""
+    spark.dataSource.register(SmallFilesSource)
+    return spark.read.format(SmallFilesSource.name()).options(groupBytes=bytes_per_task, decompress=decompress).load(directory)
 
 
 def pack_files(spark: SparkSession, directory: str, out: str, codec: str = "snappy") -> int:

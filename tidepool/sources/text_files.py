@@ -51,7 +51,7 @@ def read_lines_numbered(spark: SparkSession, path: str) -> DataFrame:
 def read_small_text_files(spark: SparkSession, directory: str, bytes_per_task: int = 50_000) -> DataFrame:
     """``(filename, line)`` for every file of ``directory``, files grouped into read tasks
     of about ``bytes_per_task`` bytes; empty files and hidden names are included."""
-    files = read_directory_files(spark, directory, bytes_per_task=bytes_per_task)
+    files = read_directory_files(spark, directory, bytes_per_task=bytes_per_task, decompress=True)
     return files.select("filename", F.explode(split_lines(decode_utf8("contents"))).alias("line"))
 
 
