@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import tables_dir
-from tidepool.functions.porter import _consonant
+from tidepool.functions.porter import _shape, stem
 from tidepool.operators import market, tabular
 from tidepool.plans import stream_jobs
 
@@ -19,9 +19,9 @@ def test_sums_keep_tiny_and_huge_values(spark):
 
 
 def test_long_run_of_y():
-    word = "y" * 3000 + "ness"
-    assert [_consonant(word, i) for i in range(4)] == [True, False, True, False]
-    assert _consonant("sky", 2) is False and _consonant("toy", 2) is True
+    run = "y" * 300_000
+    assert _shape(run) == "cv" * 150_000 and stem(run + "ness") == run
+    assert _shape("sky") == "ccv" and _shape("toy") == "cvc"
 
 
 @pytest.mark.parametrize("job", [stream_jobs.stream_word_count, stream_jobs.running_word_count, stream_jobs.publish_sentences, stream_jobs.archive_sentence_stream])

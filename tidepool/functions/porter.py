@@ -15,51 +15,29 @@ from pyspark.sql.types import StringType
 _VOWELS = "aeiou"
 
 
-def _consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        # The first y of a run is a consonant at the start of the word and after a vowel;
-        # the ones that follow take turns.
-        start = len(word[:i].rstrip("y"))
-        return (start == 0 or word[start - 1] in _VOWELS) == ((i - start) % 2 == 0)
-    return True
+def _shape(word: str) -> str:
+    """``c`` for each consonant and ``v`` for each vowel; a y after a consonant is a vowel."""
+    shape = ""
+    for ch in word:
+        shape += "v" if ch in _VOWELS or (ch == "y" and shape.endswith("c")) else "c"
+    return shape
 
 
 def _measure(stem: str) -> int:
     """Number of vowel-consonant sequences in ``stem`` (the ``m`` of the algorithm)."""
-    m, i, n = 0, 0, len(stem)
-    while i < n and _consonant(stem, i):
-        i += 1
-    while i < n:
-        while i < n and not _consonant(stem, i):
-            i += 1
-        if i >= n:
-            break
-        while i < n and _consonant(stem, i):
-            i += 1
-        m += 1
-    return m
+    return _shape(stem).count("vc")
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _consonant(stem, i) for i in range(len(stem)))
+    return "v" in _shape(stem)
 
 
 def _double_consonant(word: str) -> bool:
-    return len(word) >= 2 and word[-1] == word[-2] and _consonant(word, len(word) - 1)
+    return len(word) >= 2 and word[-1] == word[-2] and _shape(word).endswith("c")
 
 
 def _cvc(word: str) -> bool:
-    n = len(word)
-    return (
-        n >= 3
-        and _consonant(word, n - 3)
-        and not _consonant(word, n - 2)
-        and _consonant(word, n - 1)
-        and word[-1] not in "wxy"
-    )
+    return _shape(word).endswith("cvc") and word[-1] not in "wxy"
 
 
 def _replace(word: str, rules: list[tuple[str, str]], min_measure: int) -> str:
