@@ -14,16 +14,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b`` of one orderable type. Each round points all larger
     neighbours of a node at its smallest neighbour, and then does the same for the smaller
     ones, so that groups become stars after a number of rounds that grows with the logarithm
-    of their size. Links stay in distributed tables all along.
+    of their size. Links stay in distributed tables all along. Both sides of each join are read
+    from files, so that Spark may split the links of a node with very many neighbours.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least-neighbours")
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        larger = larger.where("a <> b").distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = stored(larger.where("a <> b").distinct(), "larger-links")
+        least = stored(larger.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
         smaller = larger.join(least, "a").select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("l"))
         links = stored(smaller.select("l.*").where("a <> b").distinct(), "links")
