@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ from tidepool.llm.personal_data import find_personal_data, redact_personal_data
 from tidepool.llm.piece_encoding import decode_pieces, encode_documents, encode_words
 from tidepool.llm.pieces import PieceModel
 from tidepool.llm.quality_rules import first_failed_rule, order_rules, repeated_words, text_words
-from tidepool.llm.repeated_lines import _filed_lines, edit_similarity, without_repeated_lines
+from tidepool.llm.repeated_lines import _filed_lines, _similar, _with_close_lines, edit_similarity, repeated_lines, without_repeated_lines
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import WordCounter, token_count
 from tidepool.llm.toxicity import ToxicityModel, learn_lexicon
+from tidepool.session import shared_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -81,6 +83,35 @@ def test_edit_similarity_equals_the_distance_table():
         assert edit_similarity(list(a), list(b)) == pytest.approx(1 - row[-1] / 4)
 
 
+def test_lines_of_any_length_compare_in_bulk_as_one_by_one():
+    rng = random.Random(3)
+    lines = []
+    for size in [1, 5, 63, 64, 65, 128, 129, 200] * 40:
+        line = [rng.choice("abcdef") for _ in range(size)]
+        lines += [line, [w if rng.random() < 0.85 else rng.choice("xyz") for w in line] + ["a"] * rng.randrange(3)]
+    starts = np.cumsum([0, *map(len, lines)])
+    a = np.arange(0, len(lines), 2)
+    found = _similar(np.array([ord(w) for line in lines for w in line], np.uint64), starts, a, a + 1, 0.8)
+    assert found.tolist() == [edit_similarity(lines[i], lines[i + 1]) >= 0.8 for i in a]
+    assert 0 < found.sum() < len(found)
+
+
+def test_lines_that_meet_several_times_are_compared_once():
+    same = pd.DataFrame({"line": [7, 8, 9] * 2, "group": [1] * 3 + [2] * 3, "side": 0, "size": 10, **{f"bits{i}": [0, 0, -1] * 2 for i in range(4)}})
+    close = pd.concat(_with_close_lines(0.8)(iter([same])))
+    assert close["line"].tolist() == [7, 8, 7, 8] and close["group"].nunique() == 1
+
+
+def test_tables_made_on_the_way_to_repeated_lines_are_gone(spark):
+    folder = f"{shared_dir(spark)}/tidepool"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    rows = spark.createDataFrame([(i, i, f"{BASE} {i}") for i in range(4)], "row long, doc_id long, text string")
+    assert repeated_lines(rows).count() == 3
+    made = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert {"line-places", "repeated-lines"} <= made
+    assert not made & {"lines", "shared-runs", "distinct-lines", "close-lines", "written-lines", "similar-lines"}
+
+
 def test_repeated_lines_keep_the_first_place(spark):
     near = BASE.replace("word30", "the word30").upper()
     docs = documents(spark, [None, f"{BASE}\nshort", f"own words of this one text\n{BASE}\nshort", near, ""])

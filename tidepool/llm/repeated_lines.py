@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from tidepool.llm.columns import bound
 from tidepool.llm.groups import connected_groups
 from tidepool.llm.words import mixed, sequence_hashes, word_hashes, words
-from tidepool.session import stored
+from tidepool.session import Steps, stored
 
 RUN_WORDS = 3
 RECALL = 0.99
 LEAST_CHARS = 8
 BLOCK_LINES = 256
+ROWS_AT_ONCE = 50_000
+TEXTS_AT_ONCE = 2_000
+PAIRS_AT_ONCE = 1_000
 PART_CHARS = 1_000_000
 BITS = [f"bits{i}" for i in range(4)]
 
@@ -78,12 +81,17 @@ def run_rates(size: int, similarity: float) -> dict[int, float]:
 
 def _told_apart(runs: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """``runs`` with another hash for each further copy of a run in its line."""
-    order = np.lexsort((runs, owners))
-    new = np.ones(len(runs), bool)
-    new[1:] = (np.diff(runs[order]) != 0) | (np.diff(owners[order]) != 0)
-    if new.all():
+    keys = runs ^ mixed(owners.astype(np.uint64), 17)
+    ordered = np.sort(keys)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(again):
         return runs
-    places = np.arange(len(runs))
+    # Only the runs that may have copies are put in order.
+    found = np.flatnonzero(again[np.minimum(np.searchsorted(again, keys), len(again) - 1)] == keys)
+    order = found[np.lexsort((runs[found], owners[found]))]
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(runs[order]) != 0) | (np.diff(owners[order]) != 0)
+    places = np.arange(len(order))
     copy = (places - np.maximum.accumulate(np.where(new, places, 0))).astype(np.uint64)
     runs = runs.copy()
     runs[order] = np.where(new, runs[order], mixed(runs[order] + copy, 11))
@@ -142,28 +150,52 @@ def _lines(similarity: float, least_words: int):
             for _, part in texts.groupby(texts.str.len().cumsum() // PART_CHARS):
                 text, found = _filed_lines(part.tolist(), similarity, least_words)
                 places = part.index.to_numpy()[text]
+                # The copies of a line would only be filed again.
+                found["runs"] = found["runs"].where(~found["line"].duplicated(), None)
                 yield found.assign(id=batch["id"].to_numpy()[places], row=batch["row"].to_numpy()[places])
 
     return lines
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows, which come sorted by ``group``, in frames that never split a group."""
-    rest = None
+def _whole_groups(batches: Iterator[pd.DataFrame], by: str = "group", at_once: int = ROWS_AT_ONCE) -> Iterator[pd.DataFrame]:
+    """The rows, which come sorted by ``by``, in large frames that never split a group."""
+    held, count, least = [], 0, at_once
     for batch in batches:
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        if len(rows):
-            last = (rows["group"] == rows["group"].iloc[-1]).to_numpy()
-            yield rows[~last]
-            rest = rows[last]
-    if rest is not None:
-        yield rest
+        held.append(batch)
+        count += len(batch)
+        if count >= least:
+            rows = pd.concat(held, ignore_index=True)
+            end = int(np.searchsorted(rows[by].to_numpy(), rows[by].iloc[-1]))
+            if end:
+                yield rows.iloc[:end].reset_index(drop=True)
+            held, count = [rows.iloc[end:]], len(rows) - end
+            least = max(at_once, 2 * count)
+    if count:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _shared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each line once for each of its runs that other lines have too, and the blocks to make of those lines."""
+    for rows in _whole_groups(batches, "run"):
+        run, line = rows["run"].to_numpy(), rows["line"].to_numpy()
+        several = np.diff(run, prepend=run[0] - 1, append=run[-1] + 1) == 0
+        several = several[1:] | several[:-1]
+        run, line = run[several], line[several]
+        order = np.lexsort((line, run))
+        run, line = run[order], line[order]
+        new = np.ones(len(run), bool)
+        new[1:] = (run[1:] != run[:-1]) | (line[1:] != line[:-1])
+        run, line = run[new], line[new]
+        _, which, lines = np.unique(run, return_inverse=True, return_counts=True)
+        met = lines[which]
+        yield pd.DataFrame({"run": run, "line": line, "blocks": -(-met // BLOCK_LINES)})[met > 1]
 
 
 def _close_pairs(rows: pd.DataFrame, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of all pairs within a group that their sizes and word bits allow to be similar."""
     group, side, size = (rows[c].to_numpy() for c in ("group", "side", "size"))
-    bits = rows[BITS].to_numpy()
+    # Unsigned, as numpy counts the bits of a negative number's absolute value.
+    bits = rows[BITS].to_numpy().astype(np.uint64)
     a = np.arange(len(rows))
     for step in itertools.count(1):
         a = a[a + step < len(rows)]
@@ -178,23 +210,98 @@ def _close_pairs(rows: pd.DataFrame, similarity: float) -> Iterator[tuple[np.nda
 
 
 def _with_close_lines(similarity: float):
+    """Leaves the lines of each group that may be similar to others in it.
+
+    Groups are numbered anew by the lines left, as similar lines mostly meet under several runs:
+    such groups become copies of each other.
+    """
+
     def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(batches):
             found = np.zeros(len(rows), bool)
             for a, b in _close_pairs(rows, similarity):
                 found[a] = found[b] = True
-            yield rows.loc[found, ["line", "run", "group", "side"]]
+            line, side = rows["line"].to_numpy()[found], rows["side"].to_numpy()[found]
+            _, which = np.unique(rows["group"].to_numpy()[found], return_inverse=True)
+            members = np.zeros(which.max(initial=-1) + 1, np.uint64)
+            np.add.at(members, which, mixed(line.view(np.uint64), 19) * (side + 2).astype(np.uint64))
+            yield pd.DataFrame({"line": line, "group": members[which].view(np.int64), "side": side})
 
     return close
 
 
+def _distances(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, blocks: int) -> np.ndarray:
+    """Edit distances of the lines ``a`` and ``b``, pair by pair; each ``a`` has its last word in block ``blocks``.
+
+    The columns of :func:`edit_similarity` for all pairs at once, in blocks of 64 words, each of
+    which hands its last difference to the next. Bits beyond a line's last word never reach
+    the ones below.
+    """
+    sizes = np.diff(starts)
+    order = np.argsort(-sizes[b], kind="stable")
+    a, b = a[order], b[order]
+    mine = words[np.minimum(starts[a][:, None] + np.arange(64 * blocks), len(words) - 1)]
+    one, last = np.uint64(1), np.uint64(63)
+    end = ((sizes[a] - 1) % 64).astype(np.uint64)
+    ups, downs = np.full((blocks, len(a)), ~np.uint64(0)), np.zeros((blocks, len(a)), np.uint64)
+    distance = sizes[a].copy()
+    for i, n in enumerate(np.searchsorted(-sizes[b], -np.arange(sizes[b].max(initial=0)))):
+        matches = np.packbits(mine[:n] == words[starts[b[:n]] + i][:, None], axis=1, bitorder="little").view("<u8")
+        more, less = one, np.uint64(0)
+        for block in range(blocks):
+            up, down, match = ups[block, :n], downs[block, :n], matches[:, block]
+            either, match = match | down, match | less
+            diagonal = (((match & up) + up) ^ up) | match
+            right, left = down | ~(diagonal | up), up & diagonal
+            if block == blocks - 1:
+                distance[:n] += (right >> end[:n] & one).astype(int) - (left >> end[:n] & one).astype(int)
+            right, more = right << one | more, right >> last
+            left, less = left << one | less, left >> last
+            ups[block, :n], downs[block, :n] = left | ~(either | right), right & either
+    found = np.empty_like(distance)
+    found[order] = distance
+    return found
+
+
+def _similar(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of the pairs of lines are similar; ``starts`` tells where each line's words start, and where the last end."""
+    sizes = np.diff(starts)
+    a, b = np.where(sizes[a] <= sizes[b], a, b), np.where(sizes[a] <= sizes[b], b, a)
+    found = np.zeros(len(a), bool)
+    needed = -(-sizes[a] // 64)
+    for blocks in np.unique(needed).tolist():
+        pairs = np.flatnonzero(needed == blocks)
+        if blocks <= 8 and len(pairs) > 16 * blocks:
+            found[pairs] = 1 - _distances(words, starts, a[pairs], b[pairs], blocks) / sizes[b[pairs]] >= similarity
+            continue
+        for i in pairs:
+            x, y = (words[starts[line] : starts[line + 1]].tolist() for line in (a[i], b[i]))
+            found[i] = edit_similarity(x, y) >= similarity
+    return found
+
+
+def _apart(rows: pd.DataFrame, similarity: float, tops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of :func:`_close_pairs`, many at a time, without those whose ``tops`` are equal by then."""
+    held, count = [], 0
+    for a, b in _close_pairs(rows, similarity):
+        apart = tops[a] != tops[b]
+        held.append((a[apart], b[apart]))
+        count += int(apart.sum())
+        if count >= PAIRS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 def _links(similarity: float):
     """Compares the lines of each group; gives one link for each line that joins others."""
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches):
-            line, run = rows["line"].tolist(), rows["run"].tolist()
-            texts, runs = [words(t) for t in rows["written"]], [set(r) for r in rows["runs"]]
+        for rows in _whole_groups(batches, at_once=TEXTS_AT_ONCE):
+            line = rows["line"].tolist()
+            values, _, owners = word_hashes("\n".join(rows["written"]))
+            starts = np.searchsorted(owners, np.arange(len(rows) + 1))
             root = {x: x for x in line}
 
             def top(x: int) -> int:
@@ -202,12 +309,13 @@ def _links(similarity: float):
                     root[x] = x = root[root[x]]
                 return x
 
-            for near in _close_pairs(rows, similarity):
-                for a, b in zip(*(n.tolist() for n in near), strict=True):
-                    x, y = top(line[a]), top(line[b])
-                    # Lines that meet under several runs are compared under the least.
-                    if x != y and min(runs[a] & runs[b]) == run[a] and edit_similarity(texts[a], texts[b]) >= similarity:
-                        root[max(x, y)] = min(x, y)
+            tops = np.array(line)
+            for a, b in _apart(rows, similarity, tops):
+                alike = _similar(values, starts, a, b, similarity)
+                for i, j in zip(a[alike].tolist(), b[alike].tolist(), strict=True):
+                    x, y = top(line[i]), top(line[j])
+                    root[max(x, y)] = min(x, y)
+                tops[:] = [top(x) for x in line]
             joined = [x for x in root if root[x] != x]
             yield pd.DataFrame({"a": joined, "b": [top(x) for x in joined]}, dtype="int64")
 
@@ -232,37 +340,49 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     size on many tasks; that work grows with the square of their number.
     """
     texts = documents.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "row", "text")
-    line = ["line", "size", *BITS, "runs"]
     schema = f"id long, row long, line_no int, line long, size int, {', '.join(f'{b} long' for b in BITS)}, runs array<long>"
-    lines = stored(texts.mapInPandas(_lines(similarity, least_words), schema), "lines")
-    place = F.struct("id", "row", "line_no")
-    distinct = stored(
-        lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first(F.struct(*line[1:])).alias("l"))
+    steps = Steps()
+    lines = steps.store(texts.mapInPandas(_lines(similarity, least_words), schema), "lines")
+    shared = steps.store(
+        lines.select(F.explode("runs").alias("run"), "line").repartition("run").sortWithinPartitions("run")
+        .mapInPandas(_shared_runs, "run long, line long, blocks int"), "shared-runs")
+    distinct = steps.store(
+        lines.groupBy("line").agg(F.min(F.struct("id", "row", "line_no")).alias("first"), F.count("*").alias("n"), F.first(F.struct("size", *BITS)).alias("l"))
         .select("line", "first", "n", "l.*"), "distinct-lines")
+    places = stored(lines.select("row", "line_no", "line"), "line-places")
+    steps.drop("lines")
 
-    members = distinct.select("line", F.explode("runs").alias("run"))
-    blocks = F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks")
-    buckets = members.groupBy("run").agg(F.count("*").alias("m"), blocks).where("m > 1").drop("m")
     block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
     low, high = F.least("block", "other"), F.greatest("block", "other")
     visits = (
-        members.join(buckets, "run").select("line", "run", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("line", "run", F.xxhash64("run", low, high).alias("group"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
+        shared.select("line", "run", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("line", F.xxhash64("run", low, high).alias("group"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
     )
-    close = stored(
+    close = steps.store(
         _by_group(visits.join(distinct.select("line", "size", *BITS), "line"))
-        .mapInPandas(_with_close_lines(similarity), "line long, run long, group long, side int"), "close-lines")
-    wanted = distinct.join(close.select("line").distinct(), "line").groupBy(F.col("first.row").alias("row"))
-    wanted = wanted.agg(F.collect_list(F.struct("first.line_no", *line)).alias("wanted"))
+        .mapInPandas(_with_close_lines(similarity), "line long, group long, side int"), "close-lines")
+    steps.drop("shared-runs")
+
+    met = close.groupBy("line").agg(F.collect_set(F.struct("group", "side")).alias("visits"))
+    line = ["line", "size", *BITS, "visits"]
+    wanted = distinct.join(met, "line").groupBy(F.col("first.row").alias("row")).agg(F.collect_list(F.struct("first.line_no", *line)).alias("wanted"))
     # The text is split once, however many of its lines are wanted.
     with_text = lambda lines: F.transform("wanted", lambda w: F.struct(*[w[c].alias(c) for c in line], F.get(lines, w.line_no).alias("written")))
-    written = texts.join(wanted, "row").select(F.inline(bound(F.split("text", "\n"), with_text)))
-    links = _by_group(close.join(written, "line")).mapInPandas(_links(similarity), "a long, b long")
+    # Stored, so that the shuffled texts go before their lines are dealt to all groups.
+    written = steps.store(
+        texts.select("row", "text").join(wanted, "row").select(F.inline(bound(F.split("text", "\n"), with_text))), "written-lines")
+    steps.drop("close-lines")
+    compared = written.select("*", F.inline("visits")).drop("visits")
+    links = steps.store(_by_group(compared).mapInPandas(_links(similarity), "a long, b long"), "similar-lines")
+    steps.drop("written-lines")
+
     roots = connected_groups(links).withColumnRenamed("node", "line")
     grouped = distinct.join(roots, "line", "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
     keepers = grouped.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total")).where("total > 1")
-    repeated = stored(grouped.join(keepers, "root").select("line", "keeper"), "repeated-lines")
-    return lines.join(repeated, "line").where(place != F.col("keeper")).select("row", "line_no")
+    repeated = stored(grouped.join(keepers, "root").select("line", "keeper.row", "keeper.line_no"), "repeated-lines")
+    steps.drop("similar-lines", "distinct-lines")
+    keeper = repeated.select("line", F.struct("row", "line_no").alias("keeper"))
+    return places.join(keeper, "line").where(F.struct("row", "line_no") != F.col("keeper")).select("row", "line_no")
 
 
 def _without_lines(text: Column, gone: Column) -> Column:
