@@ -269,6 +269,21 @@ def test_token_counts_and_pieces_equal_the_library(spark):
     assert [r.ids for r in rows] == want and [r.back for r in rows] == [t or "" for t in TEXTS]
 
 
+def test_pieces_of_odd_words_equal_the_library(spark):
+    # Invented words of many lengths, some with characters outside the vocabulary.
+    chance = random.Random(8)
+    texts = ["".join(chance.choices(["th", "e", "in", "ß", ".", "\n", " ", "日", "\U0001f40b", "x" * 70, "&&&"], [9, 9, 9, 2, 1, 1, 4, 0.2, 0.2, 0.2, 1], k=200)) for _ in range(300)]
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    rows = encode_documents(documents(spark, texts), PIECES)
+    assert {r.doc_id: r.ids for r in rows.collect()} == dict(enumerate(library.encode(texts)))
+
+
+def test_documents_are_encoded_where_they_are(spark):
+    # Encoded texts are larger than the corpus, and so is a shuffle of it.
+    plan = encode_documents(documents(spark), PIECES)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_unigram_lattice_equals_brute_force(spark):
     scores = {"▁": -2.0, "a": -1.5, "b": -1.4, "ab": -2.0, "ba": -2.2, "▁a": -3.0, "aba": -3.1}
     model = PieceModel({p: 300 + i for i, p in enumerate(scores)}, scores, unigram=True)

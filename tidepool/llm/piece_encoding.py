@@ -1,173 +1,50 @@
-"""SentencePiece encoding and decoding as joins and folds over tables.
+"""SentencePiece encoding and decoding of text columns.
 
-The distinct words of a block of documents are exploded into substrings no longer than the
-longest piece. An equi-join with the piece table leaves the edges of each word's lattice,
-which a higher-order aggregate folds into the word's segmentation.
+The pieces found in a word are the edges of a lattice, which is folded into the word's
+segmentation: in the order of merging, or along the best path for unigram models. Words
+repeat, so each task keeps the ids of the words it has met. Documents stay where they are.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.columns import bound
 from tidepool.llm.pieces import SPACE, PieceModel, load_pieces
 from tidepool.llm.token_counts import WORD
 
-BLOCK_CHARS = 8_000_000
-WORDS_IN_MEMORY = 300_000
-CUT, JOINED = "\x01", "\x00"
+KEPT_WORDS = 400_000
 
 
-def _flags(char: str, n: Column) -> Column:
-    return F.repeat(F.lit(char), n).cast("binary")
+def _piece_ids(texts: Column, model: PieceModel, split: Callable[[str], list[str]]) -> Column:
+    known: dict[str, bytes] = {}
 
+    def encode(texts: pd.Series) -> pd.Series:
+        words = [split(t) for t in texts]
+        if len(known) > KEPT_WORDS:
+            known.clear()
+        new = list(set(chain.from_iterable(words)).difference(known))
+        known.update(zip(new, model.encoded_words(new), strict=True))
+        return pd.Series([np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words], dtype=object)
 
-def _is_cut(cuts: Column, at: Column) -> Column:
-    return F.substring(cuts, at + 1, 1) == F.lit(CUT).cast("binary")
-
-
-def _start(edge: Column) -> Column:
-    return F.shiftright(edge, 8).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-
-
-def _size(edge: Column) -> Column:
-    return edge.bitwiseAND(F.lit(0xFF)).cast("int")
-
-
-def _rank(edge: Column) -> Column:
-    return F.shiftright(edge, 40).cast("int")
-
-
-def _table(values: list, kind: str) -> Column:
-    """A constant array, parsed once when the query is planned."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
-
-def _merged(edges: Column, size: Column) -> Column:
-    """Cuts of a merge model: edges join, best score first, where both ends are still cuts."""
-    ranked = F.sort_array(F.filter(edges, lambda e: _size(e) > 1))
-
-    def join(cuts: Column, e: Column) -> Column:
-        inner = _size(e) - 1
-        return F.when(_is_cut(cuts, _start(e)) & _is_cut(cuts, _start(e) + _size(e)), F.overlay(
-            cuts, _flags(JOINED, inner), _start(e) + 2, inner)).otherwise(cuts)
-
-    return F.aggregate(ranked, _flags(CUT, size + 1), join)
-
-
-def _viterbi(edges: Column, size: Column, scores: Column) -> Column:
-    """Cuts of a unigram model: the path through the lattice with the largest sum of scores.
-
-    Edges come ordered by their ends, so the best way to each position is settled before an
-    edge leaves it. The way back from the end then marks the cuts.
-    """
-    ordered = F.array_sort(F.transform(edges, lambda e: F.struct(
-        (_start(e) + _size(e)).alias("end"), _start(e).alias("start"), F.get(scores, _rank(e)).alias("score"))))
-    way = "array<struct<score:double,start:int>>"
-
-    def step(best: Column, e: Column) -> Column:
-        here = F.struct((F.get(best, e["start"])["score"] + e["score"]).alias("score"), e["start"].alias("start"))
-        return F.when(F.size(best) == e["end"], F.array_append(best, here)).when(
-            F.element_at(best, -1)["score"] < here["score"], F.array_append(F.slice(best, 1, F.size(best) - 1), here)).otherwise(best)
-
-    best = F.aggregate(ordered, F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"))).cast(way), step)
-
-    def back(ways: Column) -> Column:
-        return F.aggregate(F.reverse(F.sequence(F.lit(1), size)), _flags(JOINED, size), lambda c, i: F.when(
-            (i == size) | _is_cut(c, i), F.overlay(c, F.lit(CUT).cast("binary"), F.get(ways, i)["start"] + 1, F.lit(1))).otherwise(c))
-
-    return F.concat(bound(best, back), F.lit(CUT).cast("binary"))
+    return F.pandas_udf(encode, "array<int>")(texts)
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``words`` with ``ids``, the piece ids of each distinct row's ``word`` (spaces written as ``▁``).
-
-    The piece table is as large as the vocabulary, so it is broadcast, and the lattice edges
-    of a word are never shuffled if ``words`` is partitioned by some of its columns. An edge
-    is one number: its piece's rank by score (equal scores: by id), its start and its size.
-    """
-    if model.longest > 0xFF:
-        raise ValueError("pieces of more than 255 characters are not supported")
-    ranked = sorted(model.ids, key=lambda piece: (-model.scores[piece], model.ids[piece]))
-    unknown = len(ranked)
-    pieces = words.sparkSession.createDataFrame(
-        pd.DataFrame({"piece": ranked, "rank": range(unknown)}), "piece string, rank long")
-    keys = [F.col(c) for c in words.columns]
-    n = F.length("word")
-    spans = words.select(*keys, F.explode(F.sequence(F.lit(0), n - 1)).alias("start")).select(
-        *keys, "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), n - F.col("start")))).alias("size"))
-    edge = F.shiftleft(F.coalesce("rank", F.lit(unknown).cast("long")), 40) + F.shiftleft(F.col("start").cast("long"), 8) + F.col("size")
-    edges = (
-        spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
-        .join(F.broadcast(pieces), "piece", "left").where("rank is not null or size = 1")
-        .select(*keys, edge.alias("edge")).groupBy(*keys).agg(F.collect_list("edge").alias("edges"))
-    )
-    if model.unigram:
-        cuts = _viterbi(F.col("edges"), n, _table([model.scores[p] for p in ranked] + [model.unknown_score], "double"))
-    else:
-        cuts = _merged(F.col("edges"), n)
-
-    def is_piece(cuts: Column, e: Column) -> Column:
-        span = F.substring(cuts, _start(e) + 1, _size(e) + 1)
-        return span == F.concat(F.lit(CUT).cast("binary"), _flags(JOINED, _size(e) - 1), F.lit(CUT).cast("binary"))
-
-    # In the order of their starts: the start in front, the rank behind it.
-    chosen = bound(cuts, lambda c: F.sort_array(F.transform(
-        F.filter("edges", lambda e: is_piece(c, e)), lambda e: F.shiftleft(_start(e).cast("long"), 31) + _rank(e))))
-    numbers, first = _table([model.ids[p] for p in ranked], "int"), F.lit(model.byte_ids[0])
-
-    def ids(e: Column) -> Column:
-        start, rank = F.shiftright(e, 31).cast("int"), e.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
-        char = F.encode(F.substring(F.col("word"), start + 1, F.lit(1)), "UTF-8")
-        raw = F.transform(F.sequence(F.lit(1), F.octet_length(char)), lambda i: F.conv(F.hex(F.substring(char, i, F.lit(1))), 16, 10).cast("int") + first)
-        return F.when(rank == unknown, raw).otherwise(F.array(F.get(numbers, rank)))
-
-    return edges.select(*keys, F.flatten(F.transform(chosen, ids)).alias("ids"))
-
-
-def _assembled(documents: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-    ids = {word: np.asarray(i, np.int32) for word, i in zip(words["word"], words["ids"], strict=True)}
-    none = np.zeros(0, np.int32)
-    out = [
-        np.concatenate([none, *map(ids.__getitem__, WORD.findall(SPACE + text.replace(" ", SPACE)))]) if text else none
-        for text in documents["text"]
-    ]
-    return documents[["doc_id", "text"]].assign(ids=pd.Series(out, dtype=object))
-
-
-def encoding_session(spark: SparkSession) -> SparkSession:
-    """A session of the same application that groups the edges of a block's words in memory.
-
-    Spark sorts, and spills, a grouping into lists from 128 keys on. Here it does so from
-    300,000 words on, whose edges take some 150 MB; other sessions keep their setting.
-    """
-    session = spark.newSession()
-    session.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", WORDS_IN_MEMORY)
-    return session
+    """``words`` with ``ids``, the piece ids of each row's ``word`` (spaces written as ``▁``)."""
+    return words.withColumn("ids", _piece_ids(F.col("word"), model, lambda word: [word] if word else []))
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``text`` and the piece ``ids`` of every row; null and empty texts have none.
-
-    Documents are dealt by a hash of their id into blocks of some 8 million characters. The
-    block is the only thing shuffled: its words, their lattices and its documents stay in
-    one task, which holds one block at a time.
-    """
-    model = load_pieces(model_file)
-    total = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, round(total / BLOCK_CHARS))
-    dealt = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")).repartition(blocks, "block")
-    marked = F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE)))
-    # Reading doc_id here too makes both uses of the shuffle alike, so that it runs once.
-    written = F.length(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")) > 0
-    found = F.regexp_extract_all(F.when(written, marked), F.lit(WORD.pattern), F.lit(0))
-    words = encode_words(dealt.select(F.col("block").alias("words_of"), F.explode(found).alias("word")).distinct(), model)
-    return dealt.groupBy("block").cogroup(words.groupBy("words_of")).applyInPandas(_assembled, "doc_id long, text string, ids array<int>")
+    """``doc_id``, ``text`` and the piece ``ids`` of every row; null and empty texts have none."""
+    split = lambda text: WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+    return documents.select("doc_id", "text", _piece_ids(F.col("text"), load_pieces(model_file), split).alias("ids"))
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
