@@ -24,7 +24,7 @@ from tidepool.llm.personal_data import find_personal_data, redact_personal_data
 from tidepool.llm.piece_encoding import decode_pieces, encode_documents, encode_words
 from tidepool.llm.pieces import PieceModel
 from tidepool.llm.quality_rules import first_failed_rule, order_rules, repeated_words, text_words
-from tidepool.llm.repeated_lines import _filed_lines, _similar, _with_close_lines, edit_similarity, repeated_lines, without_repeated_lines
+from tidepool.llm.repeated_lines import _blocks_apart, _filed_lines, _share_enough, _similar, _with_close_lines, edit_similarity, repeated_lines, without_repeated_lines
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import WordCounter, token_count
 from tidepool.llm.toxicity import ToxicityModel, learn_lexicon
@@ -96,6 +96,26 @@ def test_lines_of_any_length_compare_in_bulk_as_one_by_one():
     assert 0 < found.sum() < len(found)
 
 
+def test_long_lines_of_other_words_are_not_compared_word_by_word():
+    chance = np.random.default_rng(5)
+    line, other = chance.integers(0, 2**63, (2, 1000)).astype(np.uint64)
+    near = np.where(np.arange(1000) % 5 == 0, other, line)
+    found = _share_enough(np.concatenate([line, near, other]), np.array([0, 1000, 2000, 3000]), np.array([0, 0]), np.array([1, 2]), 0.8)
+    assert found.tolist() == [True, False]
+
+
+def test_joined_lines_of_a_frequent_run_do_not_meet_again():
+    # Run 1 has joined lines only; run 2 has 30 lines of its own besides.
+    rows = pd.DataFrame({"run": np.repeat([1, 2], 20_480), "line": range(40_960), "root": 7})
+    assert not list(_blocks_apart(iter([rows[:20_480]])))
+    rows.loc[rows.index[-30:], "root"] = range(100, 130)
+    met = pd.concat(_blocks_apart(iter([rows])))
+    assert set(met["run"]) == {2} and met["others"].map(len).sum() <= 2 * 20_480
+    pairs = {(b, o) for b, others in zip(met["block"], met["others"]) for o in others}
+    own = set(met["block"][met["line"] >= 40_930])
+    assert pairs == {(b, o) for b in range(80) for o in range(80) if b in own or o in own}
+
+
 def test_lines_that_meet_several_times_are_compared_once():
     same = pd.DataFrame({"line": [7, 8, 9] * 2, "group": [1] * 3 + [2] * 3, "side": 0, "size": 10, **{f"bits{i}": [0, 0, -1] * 2 for i in range(4)}})
     close = pd.concat(_with_close_lines(0.8)(iter([same])))

@@ -30,6 +30,7 @@ ROWS_AT_ONCE = 50_000
 TEXTS_AT_ONCE = 2_000
 PAIRS_AT_ONCE = 1_000
 PART_CHARS = 1_000_000
+CELLS = 512
 BITS = [f"bits{i}" for i in range(4)]
 
 
@@ -191,9 +192,32 @@ def _shared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"run": run, "line": line, "blocks": -(-met // BLOCK_LINES)})[met > 1]
 
 
+def _blocks_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each line's block among the lines of a run, and the blocks with lines that it is not joined with yet.
+
+    Joined lines have the same ``root`` and lie side by side, so that most blocks hold lines of
+    one root only. No two such blocks of the same root need each other.
+    """
+    for rows in _whole_groups(batches, "run"):
+        rows = rows.sort_values(["run", "root", "line"], ignore_index=True)
+        for _, own in rows.groupby("run"):
+            root = own["root"].to_numpy()
+            starts = np.arange(0, len(root), BLOCK_LINES)
+            first, last = root[starts], root[np.minimum(starts + BLOCK_LINES, len(root)) - 1]
+            for block, start in enumerate(starts):
+                others = np.flatnonzero((first != last) | (first != first[block]) | (first[block] != last[block]))
+                if len(others):
+                    lines = own.iloc[start : start + BLOCK_LINES]
+                    yield lines[["run", "line"]].assign(block=block, others=[others] * len(lines))
+
+
 def _close_pairs(rows: pd.DataFrame, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of all pairs within a group that their sizes and word bits allow to be similar."""
+    """Places of all pairs within a group that their sizes and word bits allow to be similar.
+
+    Lines of the same ``root``, if there is such a column, are known to belong together.
+    """
     group, side, size = (rows[c].to_numpy() for c in ("group", "side", "size"))
+    root = rows["root" if "root" in rows else "line"].to_numpy()
     # Unsigned, as numpy counts the bits of a negative number's absolute value.
     bits = rows[BITS].to_numpy().astype(np.uint64)
     a = np.arange(len(rows))
@@ -205,7 +229,7 @@ def _close_pairs(rows: pd.DataFrame, similarity: float) -> Iterator[tuple[np.nda
         b = a + step
         most = 2 * _edits(np.maximum(size[a], size[b]), similarity) - np.abs(size[a] - size[b])
         near = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=int) <= most
-        near &= (side[a] == 0) | (side[a] != side[b])
+        near &= ((side[a] == 0) | (side[a] != side[b])) & (root[a] != root[b])
         yield a[near], b[near]
 
 
@@ -263,13 +287,32 @@ def _distances(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarr
     return found
 
 
+def _share_enough(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of the pairs of lines have so many words in common, in any order, that they may be similar.
+
+    Words are counted in ``CELLS`` cells by their hashes; an edit changes two counts by one at most.
+    """
+    sizes = np.diff(starts)
+    lines, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    own = sizes[lines]
+    at = np.arange(own.sum()) + np.repeat(starts[lines] - np.cumsum(own) + own, own)
+    cells = np.repeat(np.arange(len(lines)) * CELLS, own) + (words[at] % np.uint64(CELLS)).astype(int)
+    counts = np.bincount(cells, minlength=len(lines) * CELLS).astype(np.int32).reshape(-1, CELLS)
+    apart = np.abs(counts[place[: len(a)]] - counts[place[len(a) :]]).sum(1)
+    return apart <= 2 * _edits(np.maximum(sizes[a], sizes[b]), similarity) - np.abs(sizes[a] - sizes[b])
+
+
 def _similar(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Which of the pairs of lines are similar; ``starts`` tells where each line's words start, and where the last end."""
     sizes = np.diff(starts)
     a, b = np.where(sizes[a] <= sizes[b], a, b), np.where(sizes[a] <= sizes[b], b, a)
     found = np.zeros(len(a), bool)
     needed = -(-sizes[a] // 64)
-    for blocks in np.unique(needed).tolist():
+    # The word bits tell little about long lines, which take the longest to compare.
+    long = np.flatnonzero(needed > 1)
+    for pairs in np.split(long, range(PAIRS_AT_ONCE, len(long), PAIRS_AT_ONCE)):
+        needed[pairs] *= _share_enough(words, starts, a[pairs], b[pairs], similarity)
+    for blocks in np.unique(needed[needed > 0]).tolist():
         pairs = np.flatnonzero(needed == blocks)
         if blocks <= 8 and len(pairs) > 16 * blocks:
             found[pairs] = 1 - _distances(words, starts, a[pairs], b[pairs], blocks) / sizes[b[pairs]] >= similarity
@@ -352,35 +395,51 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     places = stored(lines.select("row", "line_no", "line"), "line-places")
     steps.drop("lines")
 
-    block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    visits = (
-        shared.select("line", "run", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("line", F.xxhash64("run", low, high).alias("group"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
-    )
-    close = steps.store(
-        _by_group(visits.join(distinct.select("line", "size", *BITS), "line"))
-        .mapInPandas(_with_close_lines(similarity), "line long, group long, side int"), "close-lines")
+    def linked(visits: DataFrame, known: DataFrame) -> DataFrame:
+        """Links between similar lines that visit the same group; ``known`` has the ``root`` of each line."""
+        about = ["line", "size", "root", *BITS]
+        close = steps.store(
+            _by_group(visits.join(known.select(about), "line"))
+            .mapInPandas(_with_close_lines(similarity), "line long, group long, side int"), "close-lines")
+        met = close.groupBy("line").agg(F.collect_set(F.struct("group", "side")).alias("visits"))
+        line = [*about, "visits"]
+        wanted = known.join(met, "line").groupBy(F.col("first.row").alias("row")).agg(F.collect_list(F.struct("first.line_no", *line)).alias("wanted"))
+        # The text is split once, however many of its lines are wanted.
+        with_text = lambda lines: F.transform("wanted", lambda w: F.struct(*[w[c].alias(c) for c in line], F.get(lines, w.line_no).alias("written")))
+        # Stored, so that the shuffled texts go before their lines are dealt to all groups.
+        written = steps.store(
+            texts.select("row", "text").join(wanted, "row").select(F.inline(bound(F.split("text", "\n"), with_text))), "written-lines")
+        steps.drop("close-lines")
+        compared = written.select("*", F.inline("visits")).drop("visits")
+        links = steps.store(_by_group(compared).mapInPandas(_links(similarity), "a long, b long"), "similar-lines")
+        steps.drop("written-lines")
+        return links
+
+    # Lines of a frequent run are first dealt into blocks in two ways, which joins most of those that are similar.
+    deals = F.explode(F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))).alias("deal")
+    visits = shared.select("line", "run", "blocks", deals).select(
+        "line", F.xxhash64("run", "deal", F.pmod(F.xxhash64("line", "run", "deal"), F.col("blocks"))).alias("group"), F.lit(0).alias("side"))
+    roots = connected_groups(linked(visits, distinct.withColumn("root", F.col("line")))).withColumnRenamed("node", "line")
+    steps.drop("similar-lines")
+    frequent = shared.where("blocks > 1")
+    if not frequent.isEmpty():
+        # Then each block meets all others that have lines not joined with its own.
+        known = distinct.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
+        apart = frequent.select("run", "line").join(known.select("line", "root"), "line").repartition("run").sortWithinPartitions("run")
+        low, high = F.least("block", "other"), F.greatest("block", "other")
+        visits = (
+            apart.mapInPandas(_blocks_apart, "run long, line long, block int, others array<int>").select("run", "line", "block", F.explode("others").alias("other"))
+            .select("line", F.xxhash64("run", low, high).alias("group"), F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
+        )
+        more = linked(visits, known)
+        roots = connected_groups(roots.select(F.col("line").alias("a"), F.col("root").alias("b")).union(more)).withColumnRenamed("node", "line")
+        steps.drop("similar-lines")
     steps.drop("shared-runs")
 
-    met = close.groupBy("line").agg(F.collect_set(F.struct("group", "side")).alias("visits"))
-    line = ["line", "size", *BITS, "visits"]
-    wanted = distinct.join(met, "line").groupBy(F.col("first.row").alias("row")).agg(F.collect_list(F.struct("first.line_no", *line)).alias("wanted"))
-    # The text is split once, however many of its lines are wanted.
-    with_text = lambda lines: F.transform("wanted", lambda w: F.struct(*[w[c].alias(c) for c in line], F.get(lines, w.line_no).alias("written")))
-    # Stored, so that the shuffled texts go before their lines are dealt to all groups.
-    written = steps.store(
-        texts.select("row", "text").join(wanted, "row").select(F.inline(bound(F.split("text", "\n"), with_text))), "written-lines")
-    steps.drop("close-lines")
-    compared = written.select("*", F.inline("visits")).drop("visits")
-    links = steps.store(_by_group(compared).mapInPandas(_links(similarity), "a long, b long"), "similar-lines")
-    steps.drop("written-lines")
-
-    roots = connected_groups(links).withColumnRenamed("node", "line")
     grouped = distinct.join(roots, "line", "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
     keepers = grouped.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total")).where("total > 1")
     repeated = stored(grouped.join(keepers, "root").select("line", "keeper.row", "keeper.line_no"), "repeated-lines")
-    steps.drop("similar-lines", "distinct-lines")
+    steps.drop("distinct-lines")
     keeper = repeated.select("line", F.struct("row", "line_no").alias("keeper"))
     return places.join(keeper, "line").where(F.struct("row", "line_no") != F.col("keeper")).select("row", "line_no")
 
