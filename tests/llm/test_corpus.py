@@ -24,7 +24,7 @@ from tidepool.llm.personal_data import find_personal_data, redact_personal_data
 from tidepool.llm.piece_encoding import decode_pieces, encode_documents, encode_words
 from tidepool.llm.pieces import PieceModel
 from tidepool.llm.quality_rules import first_failed_rule, order_rules, repeated_words, text_words
-from tidepool.llm.repeated_lines import _blocks_apart, _filed_lines, _share_enough, _similar, _with_close_lines, edit_similarity, repeated_lines, without_repeated_lines
+from tidepool.llm.repeated_lines import _blocks_apart, _filed_lines, _frequent_runs, _share_enough, _similar, _with_close_lines, edit_similarity, repeated_lines, without_repeated_lines
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import WordCounter, token_count
 from tidepool.llm.toxicity import ToxicityModel, learn_lexicon
@@ -116,6 +116,19 @@ def test_joined_lines_of_a_frequent_run_do_not_meet_again():
     assert pairs == {(b, o) for b in range(80) for o in range(80) if b in own or o in own}
 
 
+def test_lines_meet_by_their_own_words_rather_than_by_a_frequent_passage(spark):
+    # Invented lines of 30 words of their own around a passage that all of them have.
+    chance = np.random.default_rng(8)
+    own = [[f"w{i}" for i in chance.integers(0, 10**9, 30)] for _ in range(3000)]
+    lines = [" ".join([*w[:15], *"as it was said at the very beginning".split(), *w[15:]]) for w in own]
+    texts = spark.createDataFrame([(i, i, line) for i, line in enumerate(lines)], "id long, row long, text string")
+    frequent = _frequent_runs(texts, 0.8, 5)
+    near = [" ".join("new" if i % 6 == 2 else w for i, w in enumerate(line.split())) for line in lines[:300]]
+    runs = [set(r) for r in _filed_lines([*lines[:300], *near], 0.8, 5, frequent)[1]["runs"]]
+    assert len(frequent) and len(set().union(*runs[:300])) == sum(map(len, runs[:300]))
+    assert sum(bool(a & b) for a, b in zip(runs[:300], runs[300:])) >= 0.98 * 300
+
+
 def test_lines_that_meet_several_times_are_compared_once():
     same = pd.DataFrame({"line": [7, 8, 9] * 2, "group": [1] * 3 + [2] * 3, "side": 0, "size": 10, **{f"bits{i}": [0, 0, -1] * 2 for i in range(4)}})
     close = pd.concat(_with_close_lines(0.8)(iter([same])))
