@@ -28,7 +28,7 @@ from tidepool.llm.repeated_lines import _blocks_apart, _filed_lines, _frequent_r
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import WordCounter, token_count
 from tidepool.llm.toxicity import ToxicityModel, learn_lexicon
-from tidepool.session import shared_dir
+from tidepool.session import Steps, shared_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -142,7 +142,23 @@ def test_tables_made_on_the_way_to_repeated_lines_are_gone(spark):
     assert repeated_lines(rows).count() == 3
     made = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
     assert {"line-places", "repeated-lines"} <= made
-    assert not made & {"lines", "shared-runs", "distinct-lines", "close-lines", "written-lines", "similar-lines"}
+    assert not made & {"lines", "shared-runs", "distinct-lines", "close-lines", "written-lines", "similar-lines", "frequent-lines", "grouped-lines"}
+
+
+def test_only_lines_in_question_are_joined_with_their_groups(spark, monkeypatch):
+    # Invented lines: 300 that have common words in their middle, 300 of their own words, and one copy.
+    lines = [f"a{i} the same words b{i}" for i in range(300)] + [" ".join(f"{c}{i}" for c in "cdefg") for i in range(300)]
+    rows = spark.createDataFrame([(i, i, line) for i, line in enumerate([*lines, lines[-1]])], "row long, doc_id long, text string")
+    sizes, store = {}, Steps.store
+
+    def counted(self, df, name, *args):
+        table = store(self, df, name, *args)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(Steps, "store", counted)
+    assert [tuple(r) for r in repeated_lines(rows).collect()] == [(600, 0)]
+    assert (sizes["distinct-lines"], sizes["frequent-lines"], sizes["grouped-lines"]) == (600, 300, 1)
 
 
 def test_repeated_lines_keep_the_first_place(spark):

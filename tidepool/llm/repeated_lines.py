@@ -469,7 +469,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     frequent = shared.where("blocks > 1")
     if not frequent.isEmpty():
         # Then each block meets all others that have lines not joined with its own.
-        known = distinct.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line"))
+        known = steps.store(
+            distinct.join(frequent, "line", "left_semi").join(roots, "line", "left").withColumn("root", F.coalesce("root", "line")), "frequent-lines")
         apart = frequent.select("run", "line").join(known.select("line", "root"), "line").repartition("run").sortWithinPartitions("run")
         low, high = F.least("block", "other"), F.greatest("block", "other")
         visits = (
@@ -478,13 +479,18 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
         )
         merged = connected_groups(linked(visits, known)).select(F.col("node").alias("root"), F.col("root").alias("top"))
         roots = roots.join(merged, "root", "left").select("line", F.coalesce("top", "root").alias("root")).union(merged)
-        steps.drop("similar-lines")
+        steps.drop("similar-lines", "frequent-lines")
     steps.drop("shared-runs")
 
-    grouped = distinct.join(roots, "line", "left").select("line", "first", "n", F.coalesce("root", "line").alias("root"))
-    keepers = grouped.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total")).where("total > 1")
-    repeated = stored(grouped.join(keepers, "root").select("line", "keeper.row", "keeper.line_no"), "repeated-lines")
+    # Most lines stand once and are like no other; only the rest is grouped.
+    members = roots.union(roots.select("root", "root").distinct())
+    grouped = steps.store(
+        distinct.join(members, "line", "left").where("root is not null or n > 1")
+        .select("line", "first", "n", F.coalesce("root", "line").alias("root")), "grouped-lines")
     steps.drop("distinct-lines")
+    keepers = grouped.groupBy("root").agg(F.min("first").alias("keeper"))
+    repeated = stored(grouped.join(keepers, "root").select("line", "keeper.row", "keeper.line_no"), "repeated-lines")
+    steps.drop("grouped-lines")
     keeper = repeated.select("line", F.struct("row", "line_no").alias("keeper"))
     return places.join(keeper, "line").where(F.struct("row", "line_no") != F.col("keeper")).select("row", "line_no")
 
