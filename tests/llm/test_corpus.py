@@ -24,7 +24,7 @@ from tidepool.llm.personal_data import find_personal_data, redact_personal_data
 from tidepool.llm.piece_encoding import decode_pieces, encode_documents, encode_words
 from tidepool.llm.pieces import PieceModel
 from tidepool.llm.quality_rules import first_failed_rule, order_rules, repeated_words, text_words
-from tidepool.llm.repeated_lines import _blocks_apart, _filed_lines, _frequent_runs, _share_enough, _similar, _with_close_lines, edit_similarity, repeated_lines, without_repeated_lines
+from tidepool.llm.repeated_lines import _blocks_apart, _clearly_similar, _filed_lines, _frequent_runs, _share_enough, _similar, _with_close_lines, edit_similarity, repeated_lines, without_repeated_lines
 from tidepool.llm.similar_documents import similar_documents
 from tidepool.llm.token_counts import WordCounter, token_count
 from tidepool.llm.toxicity import ToxicityModel, learn_lexicon
@@ -96,6 +96,20 @@ def test_lines_of_any_length_compare_in_bulk_as_one_by_one():
     assert 0 < found.sum() < len(found)
 
 
+def test_clearly_similar_lines_are_similar():
+    rng = random.Random(4)
+    line = [rng.randrange(10**6) for _ in range(100)]
+    lines = [line, line[:40] + [7] + line[40:], line[:9] + [7] + line[10:], line[::-1], line[50:] + line[:50], line[:80], line[:79]]
+    for _ in range(200):
+        lines.append([w if rng.random() < 0.9 else rng.randrange(9) for w in line if rng.random() < 0.95])
+    starts = np.cumsum([0, *map(len, lines)])
+    others = np.arange(1, len(lines))
+    words = np.array([w for other in lines for w in other], np.uint64)
+    clear = _clearly_similar(words, starts, np.zeros_like(others), others, 0.8)
+    assert clear[:6].tolist() == [True, True, False, False, True, False]
+    assert not (clear & ~_similar(words, starts, np.zeros_like(others), others, 0.8)).any()
+
+
 def test_long_lines_of_other_words_are_not_compared_word_by_word():
     chance = np.random.default_rng(5)
     line, other = chance.integers(0, 2**63, (2, 1000)).astype(np.uint64)

@@ -31,6 +31,7 @@ SAMPLED = 32
 ROWS_AT_ONCE = 50_000
 TEXTS_AT_ONCE = 2_000
 PAIRS_AT_ONCE = 1_000
+WORDS_AT_ONCE = 200_000
 PART_CHARS = 1_000_000
 CELLS = 512
 BITS = [f"bits{i}" for i in range(4)]
@@ -101,13 +102,13 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def _told_apart(runs: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """``runs`` with another hash for each further copy of a run in its line."""
-    keys = runs ^ mixed(owners.astype(np.uint64), 17)
+    keys = runs ^ mixed(np.arange(owners.max(initial=0) + 1, dtype=np.uint64), 17)[owners]
     ordered = np.sort(keys)
     again = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(again):
         return runs
     # Only the runs that may have copies are put in order.
-    found = np.flatnonzero(again[np.minimum(np.searchsorted(again, keys), len(again) - 1)] == keys)
+    found = np.flatnonzero(_among(keys, again))
     order = found[np.lexsort((runs[found], owners[found]))]
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(runs[order]) != 0) | (np.diff(owners[order]) != 0)
@@ -343,6 +344,31 @@ def _share_enough(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.nd
     return apart <= 2 * _edits(np.maximum(sizes[a], sizes[b]), similarity) - np.abs(sizes[a] - sizes[b])
 
 
+def _most_edits(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A bound that no pair's edit distance exceeds; ``a`` are the shorter lines.
+
+    Words are compared from the front up to the point that suits the pair best, and from the back beyond it.
+    """
+    own, other = starts[a + 1] - starts[a], starts[b + 1] - starts[b]
+    first = np.cumsum(own) - own
+    places = np.arange(own.sum())
+    mine = words[places + np.repeat(starts[a] - first, own)]
+    front = mine != words[places + np.repeat(starts[b] - first, own)]
+    back = mine != words[places + np.repeat(starts[b + 1] - own - first, own)]
+    saved = np.cumsum(front.astype(int) - back)
+    before = np.where(first > 0, saved[first - 1], 0)
+    return other - own + np.add.reduceat(back, first, dtype=int) + np.minimum(np.minimum.reduceat(saved, first) - before, 0)
+
+
+def _clearly_similar(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Which of the pairs of lines are similar by :func:`_most_edits` already; others may be, too."""
+    sizes = np.diff(starts)
+    a, b = np.where(sizes[a] <= sizes[b], a, b), np.where(sizes[a] <= sizes[b], b, a)
+    parts = np.flatnonzero(np.diff(np.cumsum(sizes[a]) // WORDS_AT_ONCE)) + 1
+    most = [_most_edits(words, starts, x, y) for x, y in zip(np.split(a, parts), np.split(b, parts), strict=True) if len(x)]
+    return 1 - np.concatenate([np.zeros(0, int), *most]) / sizes[b] >= similarity
+
+
 def _similar(words: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Which of the pairs of lines are similar; ``starts`` tells where each line's words start, and where the last end."""
     sizes = np.diff(starts)
@@ -394,12 +420,14 @@ def _links(similarity: float):
                 return x
 
             tops = np.array(line)
-            for a, b in _apart(rows, similarity, tops):
-                alike = _similar(values, starts, a, b, similarity)
-                for i, j in zip(a[alike].tolist(), b[alike].tolist(), strict=True):
-                    x, y = top(line[i]), top(line[j])
-                    root[max(x, y)] = min(x, y)
-                tops[:] = [top(x) for x in line]
+            # Most pairs that are alike differ in few places. Joined first, they spare others the full comparison.
+            for test in (_clearly_similar, _similar):
+                for a, b in _apart(rows, similarity, tops):
+                    alike = test(values, starts, a, b, similarity)
+                    for i, j in zip(a[alike].tolist(), b[alike].tolist(), strict=True):
+                        x, y = top(line[i]), top(line[j])
+                        root[max(x, y)] = min(x, y)
+                    tops[:] = [top(x) for x in line]
             known = dict(zip(line, rows["root"].tolist(), strict=True))
             joined = [x for x in root if root[x] != x]
             yield pd.DataFrame({"a": [known[x] for x in joined], "b": [known[top(x)] for x in joined]}, dtype="int64")
@@ -430,7 +458,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
     lines = steps.store(texts.mapInPandas(_lines(similarity, least_words, frequent_runs), LINE_COLUMNS), "lines")
     shared = steps.store(
         lines.select(F.explode("runs").alias("run"), "line").repartition("run").sortWithinPartitions("run")
-        .mapInPandas(_shared_runs, "run long, line long, blocks int"), "shared-runs")
+        .mapInPandas(_shared_runs, "run long, line long, blocks int"), "shared-runs", ROWS_AT_ONCE)
     distinct = steps.store(
         lines.groupBy("line").agg(F.min(F.struct("id", "row", "line_no")).alias("first"), F.count("*").alias("n"), F.first(F.struct("size", *BITS)).alias("l"))
         .select("line", "first", "n", "l.*"), "distinct-lines")
@@ -442,7 +470,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, least_words: i
         about = ["line", "size", "root", *BITS]
         close = steps.store(
             _by_group(visits.join(known.select(about), "line"))
-            .mapInPandas(_with_close_lines(similarity), "line long, group long, side int"), "close-lines")
+            .mapInPandas(_with_close_lines(similarity), "line long, group long, side int"), "close-lines", ROWS_AT_ONCE)
         met = close.groupBy("line").agg(F.collect_set(F.struct("group", "side")).alias("visits"))
         line = [*about, "visits"]
         # Stored, so that Spark knows its size: the texts need no shuffle for a few lines.

@@ -44,5 +44,6 @@ def word_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = _IN_WORD[codes]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, sizes = edges[::2], edges[1::2] - edges[::2]
-    lines = np.searchsorted(np.flatnonzero(codes == 10), starts)
+    firsts = np.searchsorted(starts, np.flatnonzero(codes == 10))
+    lines = np.repeat(np.arange(len(firsts) + 1), np.diff(firsts, prepend=0, append=len(starts)))
     return sequence_hashes(_CODES[codes[inside]], sizes), sizes, lines
