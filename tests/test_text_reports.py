@@ -126,6 +126,20 @@ def test_split_lines_terminators(spark):
     assert got == [py_lines(t) for t in texts]
 
 
+def test_split_lines_null_and_repeated_files(spark):
+    # Made-up files: one without contents, and one that is there twice.
+    rows = [("a", None), ("b", b"x\r\n\ny"), ("b", b"x\r\n\ny"), (None, b"z\n"), ("c", b"")]
+    lines = ops.file_lines(spark.createDataFrame(rows, "filename string, contents binary"), keep=["filename"])
+    got = collections.Counter(tuple(r) for r in lines.collect())
+    assert got == {("b", "x"): 2, ("b", ""): 2, ("b", "y"): 2, (None, "z"): 1}
+
+
+def test_split_lines_decodes_a_text_once(spark):
+    files = spark.createDataFrame([("a", b"x\ny")], "filename string, contents binary")
+    plan = ops.file_lines(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("decode(") == 1, plan
+
+
 def test_tf_idf_hand_case(spark):
     # Three made-up documents.
     docs = spark.createDataFrame(

Split file contents into lines in one pass (small_files_word_count)

Symptom: counting words over 12,000 small files (small_files_word_count) took 958 JVM CPU seconds per GB of input.
Evidence: the plan decoded each file's bytes several times and split its text twice, because explode works out every mention of an expression anew.
Fix: split_lines is one regular expression that reads the text once and keeps the same rules for line ends and empty files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 804 -> 537 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3865 -> 2222 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 732 -> 572 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -35,6 +35,9 @@ BLANKS_WITH_CR_LF = " \t\r\n\f\u000b"
 # engine's stack.
 _ESCAPED_TOKEN = r"(?s)\G(?!\z)((?:[^\\ ]++|\\.|\\\z)*+)(?: |\z)"
 
+# One line followed by its terminator, anchored in the same way.
+_LINE = r"\G(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"
+
 
 def _empty() -> Column:
     return F.array().cast("array<string>")
@@ -56,13 +59,8 @@ def split_lines(text: Column | str) -> Column:
     Terminators belong to no line and a final terminator starts no extra line, so an
     empty text has no lines and ``"a\\n"`` has one.
     """
-    text = _col(text)
-    parts = F.split(text, r"\r\n|\r|\n", -1)
-    return (
-        F.when(text == "", _empty())
-        .when(text.rlike(r"[\r\n]\z"), F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
+    # One expression that names the text once: inside explode Spark works out each mention anew.
+    return F.regexp_extract_all(_col(text), F.lit(_LINE), 1)
 
 
 def decode_utf8(contents: Column | str) -> Column:
