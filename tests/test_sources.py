@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import gzip
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tidepool.sources import sinks, text_files
-from tidepool.sources.packing import read_directory_files
+from tidepool.sources.packing import SmallFilesSource, read_directory_files
 
 
 def _folder() -> str:
@@ -42,6 +44,19 @@ def test_folder_without_files(spark):
     assert read_directory_files(spark, _folder()).collect() == []
 
 
+def test_reading_files_spares_loaded_modules():
+    src = _folder()
+    with open(os.path.join(src, "a"), "w") as handle:
+        handle.write("x")
+    reader = SmallFilesSource({"path": src}).reader(None)
+    gc.unfreeze()
+    try:
+        assert [row for group in reader.partitions() for row in reader.read(group)] == [("a", b"x")]
+        assert not any(module is pd for module in gc.get_objects())
+    finally:
+        gc.unfreeze()
+
+
 def test_delimited_round_trip(spark):
     df = spark.createDataFrame([("a", 1, 2.5), ("b\"q", 2, None)], "k string, n int, x double")
     out = _folder() + "/t"

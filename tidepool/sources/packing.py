Keep loaded modules out of garbage collection while reading small files (small_files_word_count)

Symptom: tasks of about 50,000 bytes (small_files_word_count) spent 1548 Python CPU seconds per GB, most of them not on reading.
Evidence: a profile of the workers shows some 0.6 ms of reading per task against 45 ms of garbage collection, which Spark runs after every task over all loaded modules.
Fix: the small-files reader freezes what a worker has loaded, once per worker; groups of files, their order and their contents are as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 804 -> 537 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3865 -> 2222 s, shuffle 1.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 732 -> 572 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,6 +8,8 @@ must keep every file. The data source here lists a directory with Arrow's filesy
 
 from __future__ import annotations
 
+import gc
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +27,17 @@ def _filesystem(directory: str):
     return fs.FileSystem.from_uri(directory)
 
 
+def _spare_loaded_modules() -> None:
+    """Leave the modules that a Python worker has loaded out of its garbage collections.
+
+    Spark's workers search all their objects for garbage after every task, which takes far longer
+    than reading a few small files. Modules stay loaded anyway. Arrow loads pandas, the largest of
+    them, while it converts a worker's first files, so this waits for it.
+    """
+    if "pandas" in sys.modules and gc.get_freeze_count() == 0:
+        gc.freeze()
+
+
 @dataclass
 class FileGroup(InputPartition):
     """Names of files that one task reads."""
@@ -53,6 +66,7 @@ class _SmallFilesReader(DataSourceReader):
         return groups
 
     def read(self, partition: FileGroup) -> Iterator[tuple[str, bytes]]:
+        _spare_loaded_modules()
         filesystem, root = _filesystem(self.directory)
         for name in partition.names:
             with filesystem.open_input_stream(f"{root.rstrip('/')}/{name}", compression=self.compression) as stream:
