@@ -153,6 +153,23 @@ def test_tf_idf_hand_case(spark):
     assert ("the", "d3") not in scores
 
 
+def test_term_counts_of_repeated_and_odd_documents(spark):
+    # Made-up documents: one in two parts, one without a name, one without contents and one without terms.
+    rows = [("d1", b"fox Fox cat"), ("d1", b"fox"), (None, b"cat"), (None, b"cat"), ("d2", None), ("d3", b"the 9x")]
+    docs = spark.createDataFrame(rows, "filename string, contents binary")
+    want = {("fox", "d1", 3, 4), ("cat", "d1", 1, 4), ("cat", None, 2, 2)}
+    assert {tuple(r) for r in ops.document_totals(ops.term_counts(docs)).collect()} == want
+    counts = ops.materialized_term_counts(docs)
+    assert {tuple(r) for r in counts.collect()} == want
+    assert sorted(map(str, ops.tf_idf(counts, 4).collect())) == sorted(map(str, ops.tf_idf(ops.term_counts(docs), 4).collect()))
+
+
+def test_term_totals_shuffle_texts_once(spark):
+    docs = spark.createDataFrame([("d1", b"fox")], "filename string, contents binary")
+    plan = ops.document_totals(ops.term_counts(docs))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1, plan
+
+
 def test_inverted_index_hand_case(spark):
     lines = spark.createDataFrame([("u1,x,y",), ("u1,x",), ("u2",)], "line string")
     got = {r.term: r.urls for r in ops.inverted_index(ops.keyword_postings(lines)).collect()}

Shuffle each text once for TF-IDF instead of its term counts twice (document_keywords)

Symptom: document_keywords wrote and read 53 MB of shuffle each for 12,000 files with 23 MB of text.
Evidence: rows of term, document and count (1.7 million) were shuffled by term and document to count them, and again by document for the totals, 26 MB each time.
Fix: term_counts sends each text to the task of its document, where one sort serves the counts and the document totals; the totals are stored with the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 349 -> 345 s, shuffle 0.61 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 1211 -> 1133 s, shuffle 3.67 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 33 -> 58 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 405 -> 327 s, shuffle 0.61 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -3,7 +3,7 @@
 All tokenization is done with JVM-side array expressions (``tidepool.functions.tokens``)
 followed by ``explode``; counting is a hash aggregate with a map-side partial step, so a
 very frequent word is pre-counted in every task before the shuffle and never gathers its
-occurrences in one place.
+occurrences in one place. Terms per document are counted where the document's text is.
 """
 
 from __future__ import annotations
@@ -134,22 +134,31 @@ def inverted_index(postings: DataFrame) -> DataFrame:
 
 def term_counts(docs: DataFrame, doc: str = "filename", contents: str = "contents",
                 stop_words: list[str] | tuple[str, ...] = tuple(STOP_WORDS)) -> DataFrame:
-    """``(term, doc, n)``: occurrences of each kept term in each document."""
-    terms = docs.select(F.col(doc).alias("doc"), F.explode(kept_terms(decode_utf8(contents), stop_words)).alias("term"))
-    return terms.groupBy("term", "doc").agg(F.count(F.lit(1)).alias("n"))
+    """``(term, doc, n)``: occurrences of each kept term in each document.
+
+    Each text is shuffled once, to the task of its document: the texts are smaller than rows of
+    term, document and count. One sort then counts the terms, and totals per document need no
+    further shuffle.
+    """
+    texts = docs.select(F.col(doc).alias("doc"), F.col(contents).alias("contents")).repartition("doc")
+    terms = texts.select("doc", F.explode(kept_terms(decode_utf8("contents"), stop_words)).alias("term"))
+    same = Window.partitionBy("doc", "term").orderBy("term")
+    all_same = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = terms.select("term", "doc", F.count(F.lit(1)).over(all_same).alias("n"), F.row_number().over(same).alias("_nth"))
+    return counted.where("_nth = 1").drop("_nth")
 
 
 def materialized_term_counts(docs: DataFrame, **options) -> DataFrame:
-    """Term counts written once to the session's shared checkpoint folder.
+    """Term counts with ``doc_total``, written once to the session's shared checkpoint folder.
 
-    TF-IDF reads the counts twice (per-document totals and document frequency); the
-    reliable checkpoint keeps the corpus from being tokenized twice, cuts the lineage and
-    survives the loss of executors.
+    TF-IDF reads the counts twice (for scores and document frequency); the reliable checkpoint
+    keeps the corpus from being tokenized twice, cuts the lineage and survives the loss of
+    executors. The totals are added first, while each document is still in one task.
     """
     from tidepool.session import shared_dir
 
     shared_dir(docs.sparkSession)
-    return term_counts(docs, **options).checkpoint(eager=True)
+    return document_totals(term_counts(docs, **options)).checkpoint(eager=True)
 
 
 def document_totals(counts: DataFrame) -> DataFrame:
@@ -176,7 +185,7 @@ def tf_idf(counts: DataFrame, total_docs: int) -> DataFrame:
     ``counts`` is used twice; pass a materialized table (see ``materialized_term_counts``)
     so the corpus is tokenized once.
     """
-    totals = document_totals(counts)
+    totals = counts if "doc_total" in counts.columns else document_totals(counts)
     freq = stored(document_frequency(counts), "document_frequency")
     scored = totals.join(freq, "term")
     score = (F.col("n") / F.col("doc_total")) * F.log10(F.lit(float(total_docs)) / F.col("df"))
